@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hydrant.operators import balance, demand, hourly
+from hydrant.plans import reports
 from hydrant.sources.tables import Ledger
 
 
@@ -93,3 +94,84 @@ def peak_demand(spark: SparkSession, folder: str) -> DataFrame:
 def peak_hours(spark: SparkSession, folder: str, k: int = 1) -> DataFrame:
     """Each ward's top-ranked demand hours."""
     return demand.peak_hours(peak_demand(spark, folder), k)
+
+
+# --- anomaly flag reports ------------------------------------------------------------------
+
+def anomaly_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored flags per type and overall, with mean severity."""
+    return reports.anomaly_breakdown(Ledger(spark, folder).flags)
+
+
+def severity_tier(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored flag with its severity tier."""
+    return reports.severity_tiers(Ledger(spark, folder).flags)
+
+
+def anomaly_summary_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.anomaly_summary_by_type(Ledger(spark, folder).flags)
+
+
+def anomaly_summary_by_tier(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.anomaly_summary_by_tier(Ledger(spark, folder).flags)
+
+
+def anomaly_summary_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.anomaly_summary_by_date(Ledger(spark, folder).flags)
+
+
+# --- night-leak and demand pages -----------------------------------------------------------
+
+def night_leak_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.night_leak_summary(midnight_flow(spark, folder))
+
+
+def night_leak_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.night_leak_by_status(midnight_flow(spark, folder))
+
+
+def night_leak_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.night_leak_by_date(midnight_flow(spark, folder))
+
+
+def demand_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.demand_profile(peak_demand(spark, folder))
+
+
+def explore_demand(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.explore_demand(peak_demand(spark, folder))
+
+
+# --- balance pages and explores ------------------------------------------------------------
+
+def executive_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.executive_summary(water_balance(spark, folder))
+
+
+def leakage_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.leakage_heatmap(waste_index(spark, folder))
+
+
+def explore_balance_by_ward(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.explore_balance_by_ward(balance_with_waste(spark, folder), Ledger(spark, folder).flags)
+
+
+def explore_balance_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.explore_balance_by_category(balance_with_waste(spark, folder), Ledger(spark, folder).flags)
+
+
+def balance_with_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.balance_with_anomalies(water_balance(spark, folder), Ledger(spark, folder).flags)
+
+
+def ward_anomaly_days(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.ward_anomaly_days(waste_index(spark, folder), Ledger(spark, folder).flags)
+
+
+def formatted_measures(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.formatted_measures(balance_with_waste(spark, folder))
+
+
+def ledger_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.ledger_totals(balance_with_waste(spark, folder), midnight_flow(spark, folder),
+                                 Ledger(spark, folder).flags, peak_demand(spark, folder))
