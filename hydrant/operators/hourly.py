@@ -68,12 +68,13 @@ def cyclical(hour: Column, period: int = 24) -> tuple[Column, Column]:
     return F.coalesce(F.sin(angle), F.lit(0.0)), F.coalesce(F.cos(angle), F.lit(0.0))
 
 
-def with_features(hourly: DataFrame) -> DataFrame:
+def with_features(hourly: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Add the seven unscaled model features to hourly-loss rows.
 
     Features are derived from the raw values and only then filled: NULL or
     undefined becomes 0, so an unmetered hour has loss 0.  The raw columns are
-    replaced by their filled values.
+    replaced by their filled values; the raw pumped volume stays available as
+    ``pumped_key`` and any ``keep`` columns pass through.
     """
     ratio = F.try_divide(F.col("loss"), F.col("liters_pumped") + F.lit(1.0))
     s, c = cyclical(F.col("hour"))
@@ -88,9 +89,25 @@ def with_features(hourly: DataFrame) -> DataFrame:
         c.alias("hour_cos"),
         is_night(F.col("hour")).alias("is_night"),
         F.col("liters_pumped").alias("pumped_key"),
+        *keep,
     )
 
 
+def model_frame(pumps: DataFrame, meters: DataFrame) -> DataFrame:
+    """Feature rows for the anomaly model with their raw exact units for the rule labels.
+
+    Columns: date, hour, village_ward, the seven features, ``pumped_key`` (raw
+    pumped volume, part of the row key), ``p_units`` and ``c_units``.
+    """
+    u = loss_units(pumps, meters)
+    hourly = u.select(
+        *FEATURE_KEY, "p_units", "c_units",
+        from_units(F.col("c_units")).alias("total_consumed"),
+        from_units(F.col("p_units") - F.col("c_units")).alias("loss"),
+    )
+    return with_features(hourly, keep=("p_units", "c_units"))
+
+
 def anomaly_features(pumps: DataFrame, meters: DataFrame) -> DataFrame:
     """The seven model features for every ward-hour and pumped volume, keyed like hourly loss."""
     return with_features(hourly_loss(pumps, meters)).drop("pumped_key")

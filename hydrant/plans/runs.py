@@ -11,9 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hydrant.operators import balance, demand, hourly
+from hydrant import schemas
+from hydrant.operators import anomalies, balance, demand, forest, hourly
+from hydrant.operators.hourly import FEATURES, model_frame
 from hydrant.plans import reports
-from hydrant.sources.tables import Ledger
+from hydrant.sources import store
+from hydrant.sources.tables import Ledger, read_table
 
 
 # --- balance -------------------------------------------------------------------------------
@@ -175,3 +178,50 @@ def formatted_measures(spark: SparkSession, folder: str) -> DataFrame:
 def ledger_totals(spark: SparkSession, folder: str) -> DataFrame:
     return reports.ledger_totals(balance_with_waste(spark, folder), midnight_flow(spark, folder),
                                  Ledger(spark, folder).flags, peak_demand(spark, folder))
+
+
+# --- anomaly model -------------------------------------------------------------------------
+
+def _detection(spark: SparkSession, folder: str) -> anomalies.Detection:
+    t = Ledger(spark, folder)
+    return anomalies.detect(t.pumps, t.meters)
+
+
+def forest_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """The isolation forest fitted on all ward-hour feature rows, as node rows."""
+    t = Ledger(spark, folder)
+    rows = anomalies.checkpointed(model_frame(t.pumps, t.meters))
+    fit = forest.fit_forest(rows.select(*anomalies.ROW_KEY, *FEATURES), FEATURES, anomalies.ROW_KEY)
+    return anomalies.checkpointed(fit.nodes)
+
+
+def forest_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Forest score and ml_confidence of every ward-hour feature row."""
+    return anomalies.scores_frame(_detection(spark, folder))
+
+
+def flag_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature rows in the most isolated 4 percent."""
+    return anomalies.outliers_frame(_detection(spark, folder))
+
+
+def detect_anomalies(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Detect, label and replace the stored anomaly flags; the stored flags are returned.
+
+    The flags are written under the declared six-column schema to ``target``
+    (by default ``anomaly_flags`` in the ledger folder of the session) and the
+    count per anomaly type is logged.
+    """
+    path = target or store.table_location(spark, "anomaly_flags")
+    flags = anomalies.flags_frame(_detection(spark, folder))
+    store.replace_table(flags, path, schemas.ANOMALY_FLAGS)
+    written = store.read_stored(spark, path, schemas.ANOMALY_FLAGS)
+    store.log_counts("anomaly_type", written.groupBy("anomaly_type").count())
+    return written
+
+
+def outlier_scores_lineitem(spark: SparkSession, folder: str) -> DataFrame:
+    """Isolation-forest outliers among order lines, on quantity, price, discount and tax."""
+    items = read_table(spark, folder, "lineitem")
+    return anomalies.outlier_scores(items, ["l_quantity", "l_extendedprice", "l_discount", "l_tax"],
+                                    ["l_orderkey", "l_linenumber"])
