@@ -26,22 +26,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrant.functions import bands
-from hydrant.functions.exact import from_units, pct_hundredths, round_ratio, to_units
+from hydrant.functions.exact import LITRE_SCALE, from_units, pct_hundredths, round_ratio, to_units
 from hydrant.schemas import KEY_DAY, KEY_HOUR
 
 BALANCE_COLUMNS = ["date", "village_ward", "total_pumped", "total_consumed", "non_revenue_water", "leakage_pct"]
 
 
-def pump_hours(pumps: DataFrame) -> DataFrame:
+def pump_hours(pumps: DataFrame, scale: int = LITRE_SCALE) -> DataFrame:
     """Pump rows reduced to ward-hours: exact pumped units and the number of pump rows."""
     return (
-        pumps.select(*KEY_HOUR, to_units(F.col("liters_pumped")).alias("p_units"))
+        pumps.select(*KEY_HOUR, to_units(F.col("liters_pumped"), scale).alias("p_units"))
         .groupBy(*KEY_HOUR)
         .agg(F.sum("p_units").alias("p_units"), F.count(F.lit(1)).alias("pump_rows"))
     )
 
 
-def meter_hours(meters: DataFrame, matchable_only: bool = True) -> DataFrame:
+def meter_hours(meters: DataFrame, matchable_only: bool = True, scale: int = LITRE_SCALE) -> DataFrame:
     """Meter rows reduced to ward-hours: exact consumed units and the number of readings.
 
     With ``matchable_only`` rows with a NULL key part are dropped first (they can
@@ -50,15 +50,16 @@ def meter_hours(meters: DataFrame, matchable_only: bool = True) -> DataFrame:
     if matchable_only:
         meters = meters.where(F.col("date").isNotNull() & F.col("hour").isNotNull() & F.col("village_ward").isNotNull())
     return (
-        meters.select(*KEY_HOUR, to_units(F.col("liters_consumed")).alias("c_units"))
+        meters.select(*KEY_HOUR, to_units(F.col("liters_consumed"), scale).alias("c_units"))
         .groupBy(*KEY_HOUR)
         .agg(F.sum("c_units").alias("c_units"), F.count(F.lit(1)).alias("meter_rows"))
     )
 
 
-def balance_units(pumps: DataFrame, meters: DataFrame, mode: str = "conserving") -> DataFrame:
-    """Ward-day balance in exact units: ``date, village_ward, p_units, c_units``."""
-    hours = pump_hours(pumps).join(meter_hours(meters), KEY_HOUR, "left")
+def balance_units(pumps: DataFrame, meters: DataFrame, mode: str = "conserving",
+                  scale: int = LITRE_SCALE) -> DataFrame:
+    """Ward-day balance in exact units of ``10**-scale`` litres: ``date, village_ward, p_units, c_units``."""
+    hours = pump_hours(pumps, scale).join(meter_hours(meters, scale=scale), KEY_HOUR, "left")
     if mode == "conserving":
         p, c = F.col("p_units"), F.col("c_units")
     elif mode == "as_written":
@@ -69,15 +70,15 @@ def balance_units(pumps: DataFrame, meters: DataFrame, mode: str = "conserving")
     return hours.groupBy(*KEY_DAY).agg(F.sum(p).alias("p_units"), F.sum(c).alias("c_units"))
 
 
-def finish_balance(units: DataFrame) -> DataFrame:
+def finish_balance(units: DataFrame, scale: int = LITRE_SCALE) -> DataFrame:
     """Turn exact ward-day units into the six published balance columns."""
     nrw = F.col("p_units") - F.col("c_units")
     return units.select(
         "date",
         "village_ward",
-        from_units(F.col("p_units")).alias("total_pumped"),
-        from_units(F.col("c_units")).alias("total_consumed"),
-        from_units(nrw).alias("non_revenue_water"),
+        from_units(F.col("p_units"), scale).alias("total_pumped"),
+        from_units(F.col("c_units"), scale).alias("total_consumed"),
+        from_units(nrw, scale).alias("non_revenue_water"),
         (pct_hundredths(nrw, F.col("p_units")) / F.lit(100.0)).alias("leakage_pct"),
     )
 

@@ -10,12 +10,13 @@ defaults.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hydrant import schemas
-from hydrant.operators import anomalies, balance, demand, forest, hourly
+from hydrant.operators import anomalies, approx, balance, demand, faults, forest, hourly, quality
 from hydrant.operators.hourly import FEATURES, model_frame
-from hydrant.plans import reports
-from hydrant.sources import store
+from hydrant.plans import jobs, reports
+from hydrant.sources import csv, feeds, store
 from hydrant.sources.tables import Ledger, read_table
 
 
@@ -225,3 +226,209 @@ def outlier_scores_lineitem(spark: SparkSession, folder: str) -> DataFrame:
     items = read_table(spark, folder, "lineitem")
     return anomalies.outlier_scores(items, ["l_quantity", "l_extendedprice", "l_discount", "l_tax"],
                                     ["l_orderkey", "l_linenumber"])
+
+
+# --- loads, quarantine and merges ----------------------------------------------------------
+#
+# Jobs that write keep their tables under ``<ledger folder>/<job name>/`` unless a
+# ``root`` is given, so that two jobs never overwrite each other's output.
+
+def _root(spark: SparkSession, job: str, root: str | None) -> str:
+    return root or store.table_location(spark, job)
+
+
+def load_meter_readings(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Typed meter readings from landed lines, replacing the day-partitioned table."""
+    target = _root(spark, "load_meter_readings", root) + "/household_consumption"
+    return jobs.load_readings(spark, Ledger(spark, folder).meter_feed, feeds.METER, target)
+
+
+def load_pump_readings(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Typed pump readings from landed lines, replacing the day-partitioned table."""
+    target = _root(spark, "load_pump_readings", root) + "/pump_inflow"
+    return jobs.load_readings(spark, Ledger(spark, folder).pump_feed, feeds.PUMP, target)
+
+
+def quarantine_meter_lines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Rejected meter lines with their reason, appended to the quarantine table."""
+    target = _root(spark, "quarantine", root) + "/meter_lines"
+    return jobs.quarantine(spark, Ledger(spark, folder).meter_feed, feeds.METER, target)
+
+
+def quarantine_pump_lines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Rejected pump lines with their reason, appended to the quarantine table."""
+    target = _root(spark, "quarantine", root) + "/pump_lines"
+    return jobs.quarantine(spark, Ledger(spark, folder).pump_feed, feeds.PUMP, target)
+
+
+def _merge(spark: SparkSession, folder: str, kind: feeds.FeedKind, job: str, root: str | None) -> DataFrame:
+    t = Ledger(spark, folder)
+    base = _root(spark, job, root)
+    name = "household_consumption" if kind is feeds.METER else "pump_inflow"
+    schema = schemas.HOUSEHOLD_CONSUMPTION if kind is feeds.METER else schemas.PUMP_INFLOW
+    target = f"{base}/{name}"
+    # The stored snapshot is copied into the writable, day-partitioned table first.
+    store.replace_partitioned(t.table(name), target, schema)
+    feed = t.meter_feed if kind is feeds.METER else t.pump_feed
+    return jobs.upsert_readings(spark, feed, kind, target, quarantine_target=f"{base}/quarantine")
+
+
+def upsert_meter_feed(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Meter readings after merging the landed lines (latest arrival per meter-hour wins)."""
+    return _merge(spark, folder, feeds.METER, "upsert_meter_feed", root)
+
+
+def upsert_pump_feed(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Pump readings after merging the landed lines (latest arrival per pump-hour wins)."""
+    return _merge(spark, folder, feeds.PUMP, "upsert_pump_feed", root)
+
+
+def refresh_report_tables(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Rebuild the four report relations and return their row counts."""
+    t = Ledger(spark, folder)
+    return jobs.refresh_report_tables(spark, t.pumps, t.meters, _root(spark, "refresh_report_tables", root))
+
+
+def load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count of each stored ledger table."""
+    t = Ledger(spark, folder)
+    return store.row_counts({"household_consumption": t.meters, "pump_inflow": t.pumps, "anomaly_flags": t.flags})
+
+
+def flags_rerun_dates(spark: SparkSession, folder: str, first: str = "2025-03-10", last: str = "2025-03-16",
+                      root: str | None = None) -> DataFrame:
+    """The anomaly flags after re-detecting the dates ``first`` to ``last`` only."""
+    t = Ledger(spark, folder)
+    target = _root(spark, "flags_rerun_dates", root) + "/anomaly_flags"
+    # The stored flags are copied into the writable, day-partitioned table first.
+    store.replace_partitioned(t.flags, target, schemas.ANOMALY_FLAGS)
+    return jobs.rerun_flags(spark, t.pumps, t.meters, target, first, last)
+
+
+def one_day_balance(spark: SparkSession, folder: str, day: str = "2025-03-15", root: str | None = None) -> DataFrame:
+    """The balance of one day, computed from that day's rows and written over that day's partition."""
+    t = Ledger(spark, folder)
+    target = _root(spark, "one_day_balance", root) + "/water_balance"
+    day_rows = balance.day_balance(t.pumps, t.meters, day)
+    store.overwrite_partitions(day_rows, target)
+    return store.read_partitioned(spark, target, day_rows.schema).where(F.col("date") == F.lit(day).cast("date"))
+
+
+# --- data quality --------------------------------------------------------------------------
+
+def dedup_meter_readings(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Stored meter readings without exact repeats, written as a new day-partitioned table."""
+    target = _root(spark, "dedup_meter_readings", root) + "/household_consumption"
+    store.replace_partitioned(quality.dedup_readings(Ledger(spark, folder).meters), target,
+                              schemas.HOUSEHOLD_CONSUMPTION)
+    return store.read_partitioned(spark, target, schemas.HOUSEHOLD_CONSUMPTION)
+
+
+def reading_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Dirty meter readings counted per ward."""
+    return quality.reading_quality(Ledger(spark, folder).meters)
+
+
+def hourly_grid_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Ward-hours of the hourly grid with no pump reading."""
+    return quality.grid_gaps(Ledger(spark, folder).pumps)
+
+
+def pump_energy_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Pump rows whose energy disagrees with litres times 0.0008 kWh."""
+    return quality.energy_mismatches(Ledger(spark, folder).pumps)
+
+
+def fanout_ward_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Ward-hours with several pump rows."""
+    t = Ledger(spark, folder)
+    return quality.fanout_hours(t.pumps, t.meters)
+
+
+def late_line_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrival delay of valid meter lines per reading day."""
+    lines = feeds.valid_readings(feeds.checked(Ledger(spark, folder).meter_feed, feeds.METER), feeds.METER,
+                                 with_arrival=True)
+    return quality.arrival_delays(lines)
+
+
+# --- round trips ---------------------------------------------------------------------------
+
+def csv_round_trip(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Meter readings written as CSV with a header and read back with the declared schema."""
+    target = _root(spark, "csv_round_trip", root) + "/household_consumption_csv"
+    csv.write_csv(Ledger(spark, folder).meters, target)
+    return csv.read_csv(spark, target, schemas.HOUSEHOLD_CONSUMPTION)
+
+
+def flags_round_trip(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Anomaly flags written under the declared schema and read back."""
+    target = _root(spark, "flags_round_trip", root) + "/anomaly_flags"
+    store.replace_table(Ledger(spark, folder).flags, target, schemas.ANOMALY_FLAGS)
+    return store.read_stored(spark, target, schemas.ANOMALY_FLAGS)
+
+
+def partitioned_reload(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Meter readings stored one partition per day and read back in their column order."""
+    target = _root(spark, "partitioned_reload", root) + "/household_consumption"
+    store.replace_partitioned(Ledger(spark, folder).meters, target, schemas.HOUSEHOLD_CONSUMPTION)
+    return store.read_partitioned(spark, target, schemas.HOUSEHOLD_CONSUMPTION)
+
+
+# Planted faults multiply two-place readings by factors, so their litres are summed
+# exactly in millionths.
+FAULT_SCALE = 6
+
+
+# --- planted faults ------------------------------------------------------------------------
+
+def _faulted(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    t = Ledger(spark, folder)
+    plan = t.fault_plan
+    return (faults.inject_faults(t.pumps, plan, "pump", "pump_id", "liters_pumped"),
+            faults.inject_faults(t.meters, plan, "meter", "meter_id", "liters_consumed"))
+
+
+def inject_faults_meters(spark: SparkSession, folder: str) -> DataFrame:
+    """Meter readings with the planned meter faults planted."""
+    return _faulted(spark, folder)[1]
+
+
+def inject_faults_pumps(spark: SparkSession, folder: str) -> DataFrame:
+    """Pump readings with the planned pump faults planted."""
+    return _faulted(spark, folder)[0]
+
+
+def faulted_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily balance over the readings with planned faults planted.
+
+    Planted values are not rounded, so litres are accumulated exactly at a
+    finer scale than the two places of stored readings.
+    """
+    pumps, meters = _faulted(spark, folder)
+    return balance.finish_balance(balance.balance_units(pumps, meters, scale=FAULT_SCALE), scale=FAULT_SCALE)
+
+
+def fault_detection_recall(spark: SparkSession, folder: str) -> DataFrame:
+    """Which planned faults the anomaly detection catches on the faulted readings."""
+    pumps, meters = _faulted(spark, folder)
+    flags = anomalies.detect_anomalies(pumps, meters)
+    return faults.recall(Ledger(spark, folder).fault_plan, flags)
+
+
+# --- approximate measures ------------------------------------------------------------------
+
+def approx_distinct_meters_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.distinct_meters_daily(Ledger(spark, folder).meters)
+
+
+def approx_consumption_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.consumption_quantiles(Ledger(spark, folder).meters)
+
+
+def approx_flag_cut(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_cut(Ledger(spark, folder).flags)
+
+
+def approx_flags_per_ward_day(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.heavy_ward_days(Ledger(spark, folder).flags)
