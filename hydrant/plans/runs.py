@@ -9,13 +9,15 @@ defaults.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrant import schemas
 from hydrant.operators import anomalies, approx, balance, demand, faults, forest, hourly, quality
 from hydrant.operators.hourly import FEATURES, model_frame
-from hydrant.plans import jobs, reports
+from hydrant.plans import daily, jobs, reports
 from hydrant.sources import csv, feeds, store
 from hydrant.sources.tables import Ledger, read_table
 
@@ -289,6 +291,19 @@ def refresh_report_tables(spark: SparkSession, folder: str, root: str | None = N
     return jobs.refresh_report_tables(spark, t.pumps, t.meters, _root(spark, "refresh_report_tables", root))
 
 
+def daily_ledger_run(spark: SparkSession, folder: str, root: str | None = None, run_id: str = "daily") -> DataFrame:
+    """The scheduled daily run over the folder's landed lines; restartable by ``run_id``.
+
+    The ledger folder's tables are created from the stored snapshots on first
+    use; the result lists each completed step with its row count.
+    """
+    t = Ledger(spark, folder)
+    # One ledger per source folder: runs over different folders never share recorded steps.
+    base = root or store.table_location(spark, "daily_ledger_run") + "/" + hashlib.sha1(folder.encode()).hexdigest()[:12]
+    daily.prepare(spark, base, t.meters, t.pumps, t.flags)
+    return daily.DailyRun(spark, base, run_id).run(t.meter_feed, t.pump_feed)
+
+
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Row count of each stored ledger table."""
     t = Ledger(spark, folder)
