@@ -1,7 +1,7 @@
 """Anomaly detection over ward-hours: isolation forest scores, outlier cut and rule labels.
 
-Feature rows are cut from their lineage with a reliable ``checkpoint`` (in the
-session's shared checkpoint folder) before the forest reads them several
+Feature rows are cut from their lineage by writing them as a table in the
+session's shared checkpoint folder before the forest reads them several
 times: counting, sampling, scoring and labelling then all see the same rows,
 and a lost executor costs a re-read, not a recomputation of the meter join.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hydrant.operators import forest
 from hydrant.operators.hourly import FEATURES, model_frame, rule_label
-from hydrant.session import ensure_checkpoint_dir
+from hydrant.session import materialize
 
 ROW_KEY = ["date", "hour", "village_ward", "pumped_key"]
 
@@ -37,9 +37,9 @@ class Detection:
         return self.scored.where(-F.col("score") < F.lit(self.cut))
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def checkpointed(df: DataFrame, name: str = "forest") -> DataFrame:
+    """Cut the lineage by writing ``df`` to the shared checkpoint folder."""
+    return materialize(df, name)
 
 
 def detect(

@@ -15,7 +15,7 @@ anomalous.  Spark ML has no such model, so it is built here from Spark jobs:
    so a tree is the same whichever executor grows it.  The output is one row
    per node, at most ``2**(max_depth + 1) - 1`` per tree whatever N is.
 3. **Score** with no shuffle: the node table (size-bounded) is broadcast and
-   whole Arrow batches walk all trees at once with NumPy.
+   whole Arrow batches walk the trees with NumPy, one tree at a time.
 4. **Cut** at an exact, linearly interpolated percentile of the scores,
    computed distributively: an approximate percentile brackets the rank, and
    only the distinct values inside the bracket are ranked exactly.
@@ -177,7 +177,12 @@ def fit_forest(
     assignment = spark.range(n_trees).mapInPandas(_draw_assignment(pool_size, psi, seed),
                                                    "tree_id bigint, pool_rank bigint")
     sample = assignment.join(pool.select("pool_rank", *features), "pool_rank")
-    nodes = sample.groupBy("tree_id").applyInPandas(_grow(features, seed, max_depth_for(psi)), NODE_SCHEMA)
+    # The sample is small (at most n_trees * psi rows) but growing trees is CPU
+    # work: an explicit partition count keeps adaptive execution from packing
+    # every tree into one task, and the grouping reuses this partitioning.
+    parts = max(1, min(n_trees, spark.sparkContext.defaultParallelism * 2))
+    nodes = sample.repartition(parts, "tree_id").groupBy("tree_id").applyInPandas(
+        _grow(features, seed, max_depth_for(psi)), NODE_SCHEMA)
     return ForestFit(nodes, psi, features, n)
 
 
@@ -208,23 +213,27 @@ def _scorer(model_b, features: Sequence[str], psi: int, out_cols: Sequence[str])
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         feat, thr, leaf_len, depth_cap, n_trees = model_b.value
-        t_idx = np.arange(feat.shape[0])[None, :]
         for pdf in batches:
             x = pdf[names].to_numpy(dtype=np.float64)
             n = len(x)
             if n == 0 or n_trees == 0 or psi < 2:
                 s = np.full(n, 0.5)
             else:
-                node = np.zeros((n, feat.shape[0]), dtype=np.int64)
-                r_idx = np.arange(n)[:, None]
-                for _ in range(depth_cap):
-                    f = feat[t_idx, node]
-                    inner = f >= 0
-                    val = x[r_idx, np.where(inner, f, 0)]
-                    go_right = val >= thr[t_idx, node]
-                    node = np.where(inner, 2 * node + 1 + go_right, node)
-                h = leaf_len[t_idx, node].mean(axis=1)
-                s = np.power(2.0, -h / norm)
+                rows = np.arange(n)
+                total = np.zeros(n)
+                # One tree at a time keeps the working set at a few vectors of length n.
+                for t in range(feat.shape[0]):
+                    f_t, thr_t = feat[t], thr[t]
+                    node = np.zeros(n, dtype=np.int64)
+                    for _ in range(depth_cap):
+                        f = f_t[node]
+                        inner = f >= 0
+                        if not inner.any():
+                            break
+                        go_right = x[rows, np.maximum(f, 0)] >= thr_t[node]
+                        node = np.where(inner, 2 * node + 1 + go_right, node)
+                    total += leaf_len[t][node]
+                s = np.power(2.0, -(total / feat.shape[0]) / norm)
             out = pdf[list(out_cols)].copy()
             out["score"] = s
             yield out
@@ -244,6 +253,11 @@ def score_forest(rows: DataFrame, fit: ForestFit, keep: Sequence[str]) -> DataFr
     model = _dense_model(node_rows, fit.features, 0, max(fit.psi, 1))
     model_b = spark.sparkContext.broadcast(model)
     schema = T.StructType([rows.schema[c] for c in keep] + [T.StructField("score", T.DoubleType())])
+    # Scoring is CPU-bound Python: a table stored in fewer parts than there are
+    # cores is spread out first (large tables already have many partitions).
+    cores = spark.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        rows = rows.repartition(cores)
     return rows.mapInPandas(_scorer(model_b, fit.features, fit.psi, keep), schema)
 
 

@@ -2,8 +2,8 @@
 
 Every job writes with Spark's own overwrite modes and is idempotent: running
 it again after a failure, with the same inputs, leaves the same tables.  Jobs
-that overwrite data they also read first cut the lineage with a reliable
-checkpoint in the session's shared checkpoint folder.
+that overwrite data they also read first cut the lineage by writing the new
+content as a table in the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hydrant import schemas
 from hydrant.operators import anomalies, balance, demand
-from hydrant.session import ensure_checkpoint_dir
+from hydrant.session import materialize
 from hydrant.sources import feeds, store
 
 log = logging.getLogger("hydrant")
@@ -34,8 +34,7 @@ def _table_name(kind: feeds.FeedKind) -> str:
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df, "merge")
 
 
 def load_readings(spark: SparkSession, feed: DataFrame, kind: feeds.FeedKind, target: str,

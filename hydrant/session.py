@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -60,6 +61,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or folder
 
 
+def materialize(df, name: str = "stage"):
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` does, but stays columnar: later
+    scans prune columns and push filters, and a lost executor costs a re-read
+    of durable files rather than a recomputation.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def apply_job_conf(spark: SparkSession) -> None:
     """Set the job settings that may change at run time on an existing session."""
     for k in ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled",
