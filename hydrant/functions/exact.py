@@ -68,3 +68,8 @@ def mean_hundredths(sum_units: Column, n: Column) -> Column:
 def round_double(c: Column, places: int) -> Column:
     """Round a ``double`` half away from zero on its exact decimal value."""
     return F.round(c.cast("decimal(38,18)"), places).cast("double")
+
+
+def non_negative(c: Column) -> Column:
+    """A reading clamped at 0; NULL stays NULL (``greatest`` would turn it into 0)."""
+    return F.when(c < F.lit(0), F.lit(0.0)).otherwise(c)

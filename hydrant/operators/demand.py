@@ -22,6 +22,7 @@ def midnight_flow(
     hours: tuple[int, int] = NIGHT_HOURS,
     suspected: float = 10,
     confirmed: float = 50,
+    ordered: bool = False,
 ) -> DataFrame:
     """Night-time flow per ward-day with a leak status.
 
@@ -30,7 +31,9 @@ def midnight_flow(
     counts *readings* above 0 (so one meter can count several times), repeated
     rows included.  Status: above ``confirmed`` litres CONFIRMED_LEAK, above
     ``suspected`` SUSPECTED_LEAK, else NORMAL (NULL volume included).
-    The hour filter reaches the Parquet scan.
+    The hour filter reaches the Parquet scan.  ``ordered`` lists the largest
+    night volume first (a global sort: leave it off when the result feeds
+    further aggregation).
     """
     lo, hi = hours
     units = to_units(F.col("liters_consumed"))
@@ -41,13 +44,16 @@ def midnight_flow(
              F.count_if(nan_to_null(F.col("liters_consumed")) > 0).alias("active_meters_at_night"))
     )
     vol = from_units(F.col("night_units"))
-    return night.select(
+    out = night.select(
         "date",
         "village_ward",
         vol.alias("midnight_consumption"),
         F.col("active_meters_at_night").cast("bigint").alias("active_meters_at_night"),
         bands.leak_status(F.col("night_units") / F.lit(100.0), suspected, confirmed).alias("leak_status"),
     )
+    if ordered:
+        out = out.orderBy(F.col("midnight_consumption").desc_nulls_last(), "date", "village_ward")
+    return out
 
 
 def demand_units(meters: DataFrame) -> DataFrame:

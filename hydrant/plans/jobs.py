@@ -124,6 +124,17 @@ def rerun_flags(spark: SparkSession, pumps: DataFrame, meters: DataFrame, target
 REPORT_RELATIONS = ("v_water_balance", "v_midnight_flow", "v_peak_demand", "v_waste_index")
 
 
+def register_views(spark: SparkSession, pumps: DataFrame, meters: DataFrame) -> None:
+    """Create or replace the four report relations as session views; ``v_waste_index`` reads ``v_water_balance``.
+
+    Views are lazy: each query over them plans from the base tables again.
+    """
+    balance.water_balance(pumps, meters).createOrReplaceTempView("v_water_balance")
+    demand.midnight_flow(meters).createOrReplaceTempView("v_midnight_flow")
+    demand.peak_demand(meters).createOrReplaceTempView("v_peak_demand")
+    balance.waste_index(spark.table("v_water_balance")).createOrReplaceTempView("v_waste_index")
+
+
 def refresh_report_tables(spark: SparkSession, pumps: DataFrame, meters: DataFrame, root: str,
                           namespace: str = NAMESPACE) -> DataFrame:
     """Rebuild the four report relations as stored tables and return their row counts.

@@ -48,18 +48,25 @@ def _with_tier(flags: DataFrame) -> DataFrame:
 
 # --- anomaly flags -------------------------------------------------------------------------
 
-def anomaly_breakdown(flags: DataFrame) -> DataFrame:
-    """Count and mean severity of stored flags per type, plus an ``ALL`` row over every flag."""
+def anomaly_breakdown(flags: DataFrame, ordered: bool = False) -> DataFrame:
+    """Count and mean severity of stored flags per type, plus an ``ALL`` row over every flag.
+
+    ``ordered`` lists types by count, largest first, after the ``ALL`` row.
+    """
     g = flags.rollup("anomaly_type").agg(
         F.count(F.lit(1)).alias("flag_count"),
         mean_of(F.col("severity")).alias("avg_severity"),
         F.grouping("anomaly_type").alias("is_all"),
     )
-    return g.select(
+    out = g.select(
         F.when(F.col("is_all") == 1, F.lit(ALL_TYPES)).otherwise(F.col("anomaly_type")).alias("anomaly_type"),
         F.col("flag_count").cast("bigint").alias("flag_count"),
         "avg_severity",
+        "is_all",
     )
+    if ordered:
+        out = out.orderBy(F.col("is_all").desc(), F.col("flag_count").desc(), "anomaly_type")
+    return out.drop("is_all")
 
 
 def severity_tiers(flags: DataFrame) -> DataFrame:

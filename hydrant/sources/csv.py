@@ -10,6 +10,7 @@ and NaN as ``NaN``, and both read back as they were.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hydrant.sources.tables import conform
@@ -28,6 +29,17 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read CSV files with a header under the declared ``schema``."""
-    return conform(spark.read.options(**_OPTIONS).option("mode", "FAILFAST").schema(schema).csv(path), schema)
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read CSV files with a header under the declared ``schema``.
+
+    Without a schema the types are inferred from the data (an extra pass), and
+    inferred 32-bit integers and floats are widened to ``bigint`` and
+    ``double`` so that a file of small numbers gets the same types as the tables.
+    """
+    reader = spark.read.options(**_OPTIONS)
+    if schema is not None:
+        return conform(reader.option("mode", "FAILFAST").schema(schema).csv(path), schema)
+    df = reader.option("inferSchema", "true").csv(path)
+    wide = {T.IntegerType(): "bigint", T.ShortType(): "bigint", T.ByteType(): "bigint", T.FloatType(): "double"}
+    return df.select(*[F.col(f.name).cast(wide[f.dataType]).alias(f.name) if f.dataType in wide else F.col(f.name)
+                       for f in df.schema.fields])
