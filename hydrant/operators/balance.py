@@ -195,3 +195,31 @@ def conservation_check(pumps: DataFrame, meters: DataFrame) -> DataFrame:
     ok = (F.col("pumped_input") == F.col("pumped_balance")) & (
         F.col("consumed_input") == F.col("consumed_balance") + F.col("consumed_unmatched"))
     return row.select(*[from_units(F.col(c)).alias(c) for c in names], ok.alias("ok"))
+
+
+def loss_trend(balance: DataFrame, threshold: float = 20) -> DataFrame:
+    """Per ward-day: the loss percentage, its change from the ward's previous day and the run above threshold.
+
+    ``prev_leakage_pct`` is the ward's previous ward-day with a balance row;
+    ``change_pct`` the difference (exact, 2 places); ``days_above_threshold``
+    the number of consecutive ward-days up to this one whose loss exceeds
+    ``threshold`` (0 when this one does not; a NULL percentage ends a run).
+    The window is per ward and ordered by day, so it holds one row per day.
+    """
+    keyed = balance.where(F.col("date").isNotNull() & F.col("village_ward").isNotNull()).select(
+        "date", "village_ward", "leakage_pct")
+    w = Window.partitionBy("village_ward").orderBy("date")
+    above = F.coalesce(F.col("leakage_pct") > F.lit(threshold), F.lit(False))
+    runs = (keyed.withColumn("above", above)
+            .withColumn("prev_leakage_pct", F.lag("leakage_pct").over(w))
+            .withColumn("run", F.sum(F.when(F.col("above"), 0).otherwise(1)).over(
+                w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    in_run = F.count(F.lit(1)).over(Window.partitionBy("village_ward", "run").orderBy("date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow))
+    change = (to_units(F.col("leakage_pct")) - to_units(F.col("prev_leakage_pct"))) / F.lit(100.0)
+    return runs.select(
+        "date", "village_ward", "leakage_pct", "prev_leakage_pct", change.alias("change_pct"),
+        # A run after the first is opened by the non-exceeding day that counts it, hence the minus one.
+        F.when(F.col("above"), in_run - F.when(F.col("run") > 0, 1).otherwise(0)).otherwise(0).cast("bigint")
+        .alias("days_above_threshold"),
+    )

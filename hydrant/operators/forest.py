@@ -278,15 +278,18 @@ def exact_percentile(df: DataFrame, col: str, q: float, n: int | None = None, ac
     k0 = int(math.floor(pos))
     k1 = min(k0 + 1, n - 1)
     frac = pos - k0
-    margin = 3.0 / accuracy
-    lo_p, hi_p = max(0.0, q - margin), min(1.0, q + margin)
-    bounds = vals.agg(F.percentile_approx("v", [lo_p, hi_p], accuracy).alias("b"),
-                      F.min("v").alias("mn"), F.max("v").alias("mx")).first()
-    lo, hi = bounds["b"][0], bounds["b"][1]
-    counts = vals.agg(F.count_if(F.col("v") < lo).alias("below"), F.count_if(F.col("v") <= hi).alias("upto")).first()
-    below, upto = counts["below"], counts["upto"]
-    if below > k0 or upto < k1 + 1:
-        lo, hi, below = bounds["mn"], bounds["mx"], 0
+    bounds = vals.agg(F.min("v").alias("mn"), F.max("v").alias("mx")).first()
+    lo, hi, below = bounds["mn"], bounds["mx"], 0
+    # Widen the bracket until it provably holds both order statistics; the last
+    # step is the whole range, reached only if the sketch missed its guarantee.
+    for margin in (3.0 / accuracy, 30.0 / accuracy, 300.0 / accuracy):
+        lo_p, hi_p = max(0.0, q - margin), min(1.0, q + margin)
+        b = vals.agg(F.percentile_approx("v", [lo_p, hi_p], accuracy).alias("b")).first()["b"]
+        counts = vals.agg(F.count_if(F.col("v") < b[0]).alias("below"),
+                          F.count_if(F.col("v") <= b[1]).alias("upto")).first()
+        if counts["below"] <= k0 and counts["upto"] >= k1 + 1:
+            lo, hi, below = b[0], b[1], counts["below"]
+            break
     inside = vals.where((F.col("v") >= lo) & (F.col("v") <= hi)).groupBy("v").count()
     w = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = inside.withColumn("cum", F.sum("count").over(w) + F.lit(below))

@@ -122,3 +122,53 @@ def arrival_delays(valid_lines: DataFrame, late_after_hours: int = 24) -> DataFr
         F.count_if(F.col("delay_us") > F.lit(late_after_hours * 3_600_000_000)).cast("bigint").alias("late_lines"),
         (F.max("delay_us") / F.lit(3_600_000_000.0)).alias("max_delay_hours"),
     )
+
+
+def meter_coverage(meters: DataFrame) -> DataFrame:
+    """Per ward-day: meters with a usable reading against the meters known for the ward.
+
+    ``meters_reporting`` counts distinct meters with at least one non-NULL,
+    non-NaN reading that day; ``meters_known`` distinct meters seen in the ward
+    on any day; ``coverage_pct`` their ratio in percent, 2 places.  Readings
+    are first reduced to one row per (ward, day, meter), so both distinct
+    counts are plain counts of a small relation.
+    """
+    keyed = meters.where(F.col("date").isNotNull() & F.col("village_ward").isNotNull() & F.col("meter_id").isNotNull())
+    per_meter = keyed.groupBy("village_ward", "date", "meter_id").agg(
+        F.max(nan_to_null(F.col("liters_consumed")).isNotNull().cast("int")).alias("usable"))
+    daily = per_meter.groupBy("village_ward", "date").agg(F.sum("usable").alias("meters_reporting"))
+    known = per_meter.groupBy("village_ward").agg(F.countDistinct("meter_id").alias("meters_known"))
+    j = daily.join(known, "village_ward")
+    return j.select(
+        "date", "village_ward",
+        F.col("meters_reporting").cast("bigint").alias("meters_reporting"),
+        F.col("meters_known").cast("bigint").alias("meters_known"),
+        (round_ratio(F.col("meters_reporting") * F.lit(10000), F.col("meters_known")) / F.lit(100.0))
+        .alias("coverage_pct"),
+    )
+
+
+def energy_intensity(pumps: DataFrame) -> DataFrame:
+    """Per pump-day: litres, kWh and kWh per cubic metre, with the ward-day's own figure for comparison.
+
+    Litres are summed in exact hundredths and energy in exact ten-thousandths
+    of a kWh; intensities are rounded half away from zero to 4 places and are
+    NULL when no positive volume was pumped.
+    """
+    keyed = pumps.where(F.col("date").isNotNull() & F.col("village_ward").isNotNull() & F.col("pump_id").isNotNull())
+    per_pump = keyed.groupBy("date", "village_ward", "pump_id").agg(
+        F.sum(to_units(F.col("liters_pumped"))).alias("l_units"),
+        F.sum(to_units(F.col("power_kwh"), 4)).alias("k_units"))
+    ward = per_pump.groupBy("date", "village_ward").agg(F.sum("l_units").alias("wl"), F.sum("k_units").alias("wk"))
+
+    def intensity(k: Column, litres: Column) -> Column:
+        # kWh / m3 = (k / 1e4) / (l / 1e5) = 10 k / l, kept to 4 places.
+        return F.when(litres > 0, round_ratio(k * F.lit(100000), litres) / F.lit(10000.0))
+
+    return per_pump.join(ward, ["date", "village_ward"]).select(
+        "date", "village_ward", "pump_id",
+        (F.col("l_units") / F.lit(100.0)).alias("liters_pumped"),
+        (F.col("k_units") / F.lit(10000.0)).alias("power_kwh"),
+        intensity(F.col("k_units"), F.col("l_units")).alias("kwh_per_m3"),
+        intensity(F.col("wk"), F.col("wl")).alias("ward_kwh_per_m3"),
+    )

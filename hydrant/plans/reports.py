@@ -16,7 +16,7 @@ Measures follow two rules:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydrant.functions import bands
@@ -85,11 +85,10 @@ def _flag_measures() -> list[Column]:
 def anomaly_summary_by_type(flags: DataFrame) -> DataFrame:
     """Per anomaly type: count, share of all flags (percent, 2 places), mean severity and confidence.
 
-    The share's denominator is a window over the per-type rows, whose number is
-    the number of distinct types, not the number of flags.
+    The share's denominator is one scalar count of all flags.
     """
     g = flags.groupBy("anomaly_type").agg(*_flag_measures())
-    total = F.sum("total_anomalies").over(Window.partitionBy())
+    total = F.lit(flags.count()).cast("bigint")
     share = round_ratio(F.col("total_anomalies") * F.lit(10000), total) / F.lit(100.0)
     return g.select("anomaly_type", "total_anomalies", share.alias("share_pct"), "avg_severity", "avg_ml_confidence")
 

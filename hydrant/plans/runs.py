@@ -447,3 +447,20 @@ def approx_flag_cut(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_flags_per_ward_day(spark: SparkSession, folder: str) -> DataFrame:
     return approx.heavy_ward_days(Ledger(spark, folder).flags)
+
+
+# --- trends, coverage and energy -----------------------------------------------------------
+
+def ward_loss_trend(spark: SparkSession, folder: str, threshold: float = 20) -> DataFrame:
+    """Day-over-day change of each ward's loss and its run of days above the alert threshold."""
+    return balance.loss_trend(water_balance(spark, folder), threshold)
+
+
+def meter_coverage_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Meters reporting per ward-day against the meters known for the ward."""
+    return quality.meter_coverage(Ledger(spark, folder).meters)
+
+
+def pump_energy_intensity(spark: SparkSession, folder: str) -> DataFrame:
+    """kWh per cubic metre per pump-day, next to its ward-day's figure."""
+    return quality.energy_intensity(Ledger(spark, folder).pumps)

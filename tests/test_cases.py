@@ -133,3 +133,12 @@ def test_as_written_join_matches_plain_join(spark):
     ours = by_ward(balance.water_balance(pumps, meters, mode="as_written"), "total_pumped", "total_consumed")
     assert ours["A"] == pytest.approx(plain["A"]) == (95.0, 12.0)
     assert ours["B"] == plain["B"] == (None, 4.0)
+
+
+def test_loss_trend_runs(spark):
+    days = [dt.date(2024, 6, i) for i in range(1, 7)]
+    pct = [25.0, 30.0, 5.0, 21.0, 22.5, None]
+    bal = spark.createDataFrame([(d, "A", p) for d, p in zip(days, pct)],
+                                "date date, village_ward string, leakage_pct double")
+    got = [(r.days_above_threshold, r.change_pct) for r in balance.loss_trend(bal).orderBy("date").collect()]
+    assert got == [(1, None), (2, 5.0), (0, -25.0), (1, 16.0), (2, 1.5), (0, None)]
