@@ -137,3 +137,24 @@ def test_conserving_balance_keeps_every_litre(spark, pumps, meters):
     assert row.pumped_input == pytest.approx(sum(v for *_, v in pumps if v is not None), abs=1e-9)
     again = balance.water_balance(p.repartition(3), m.repartition(5)).collect()
     assert sorted(map(str, again)) == sorted(map(str, balance.water_balance(p, m).collect()))
+
+
+def test_daily_run_resumes_after_a_failed_step(spark, folder, tmp_path):
+    from hydrant.plans import daily
+
+    t = Ledger(spark, folder)
+    clean_root, broken_root = str(tmp_path / "clean"), str(tmp_path / "broken")
+    for root in (clean_root, broken_root):
+        daily.prepare(spark, root, t.meters, t.pumps, t.flags)
+    clean = daily.DailyRun(spark, clean_root, "r").run(t.meter_feed, t.pump_feed)
+    # A pump feed without its litres column makes the pump merge fail after the meter merge is recorded.
+    broken = daily.DailyRun(spark, broken_root, "r")
+    with pytest.raises(Exception):
+        broken.run(t.meter_feed, t.pump_feed.drop("liters_pumped"))
+    assert broken.done("merge_meters") and not broken.done("merge_pumps")
+    resumed = broken.run(t.meter_feed, t.pump_feed)
+    assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, clean.collect()))
+    for table in ("household_consumption", "pump_inflow", "anomaly_flags"):
+        a = spark.read.parquet(f"{clean_root}/{table}")
+        b = spark.read.parquet(f"{broken_root}/{table}")
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
