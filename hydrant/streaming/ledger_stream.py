@@ -113,20 +113,67 @@ def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         raise
 
 
+def _base_path(layout: StreamLayout, kind: feeds.FeedKind) -> str:
+    return f"{layout.readings(kind)}_base"
+
+
+def _latest_base(spark: SparkSession, layout: StreamLayout, kind: feeds.FeedKind) -> tuple[DataFrame | None, int]:
+    """The newest compacted snapshot and the last batch it covers (-1 when there is none)."""
+    schema = T.StructType(_readings_schema(kind).fields + [T.StructField("upto", T.LongType())])
+    try:
+        bases = spark.read.schema(schema).parquet(_base_path(layout, kind))
+        upto = bases.agg(F.max("upto")).first()[0]
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None, -1
+        raise
+    if upto is None:
+        return None, -1
+    return bases.where(F.col("upto") == F.lit(upto)).drop("upto"), int(upto)
+
+
 def current_readings(spark: SparkSession, layout: StreamLayout, kind: feeds.FeedKind,
                      days: DataFrame | None = None) -> DataFrame:
-    """The latest valid reading per device-hour over every batch (merge on read).
+    """The latest valid reading per device-hour (merge on read).
 
-    ``days`` (a one-column ``date`` frame) restricts the scan to those date
-    partitions.
+    Reads the newest compacted snapshot, if any, plus the batch folders after
+    it (batch partitions are pruned by the filter).  ``days`` (a one-column
+    ``date`` frame) restricts the scan to those date partitions.
     """
+    base, upto = _latest_base(spark, layout, kind)
     raw = _read_batches(spark, layout.readings(kind), _readings_schema(kind))
+    raw = raw.where(F.col("batch") > F.lit(upto)).drop("batch")
+    if base is not None:
+        raw = base.unionByName(raw)
     if days is not None:
         raw = raw.join(F.broadcast(days), "date", "left_semi")
-    latest = feeds.latest_per_key(raw.drop("batch"), kind)
+    latest = feeds.latest_per_key(raw, kind)
     return latest.select(*kind.table_columns, "received_at")
 
 
+def compact(spark: SparkSession, layout: StreamLayout, kind: feeds.FeedKind) -> int:
+    """Write the current readings as a new snapshot covering every batch so far; returns that batch id.
+
+    Later reads start from the snapshot and merge only newer batch folders, so
+    their cost stops growing with the stream's age.  Nothing is deleted: older
+    snapshots and batch folders are simply no longer read.  Run it between
+    micro-batches (for example from a scheduled job), not concurrently with one.
+    """
+    batches = _read_batches(spark, layout.readings(kind), _readings_schema(kind))
+    last = batches.agg(F.max("batch")).first()[0]
+    if last is None:
+        return -1
+    base, upto = _latest_base(spark, layout, kind)
+    if upto >= last:
+        return upto
+    raw = batches.where(F.col("batch") <= F.lit(last)).where(F.col("batch") > F.lit(upto)).drop("batch")
+    if base is not None:
+        raw = base.unionByName(raw)
+    snapshot = feeds.latest_per_key(raw, kind)
+    snapshot.write.mode("overwrite").partitionBy("date").parquet(f"{_base_path(layout, kind)}/upto={int(last)}")
+    return int(last)
+
+
 def quarantined_lines(spark: SparkSession, layout: StreamLayout) -> DataFrame:
     """Every rejected line once: ``feed, source_file, line_no, reason, raw_value``."""
     schema = T.StructType([
