@@ -53,15 +53,15 @@ def load_readings(spark: SparkSession, feed: DataFrame, kind: feeds.FeedKind, ta
 
 
 def quarantine(spark: SparkSession, feed: DataFrame, kind: feeds.FeedKind, target: str | None = None,
-               batch_id: str | None = None) -> DataFrame:
+               batch_id: str | None = None, checked: DataFrame | None = None) -> DataFrame:
     """The landed lines the load rejects, each with its first broken rule.
 
     When ``target`` is given the lines are appended to the quarantine table
     there, one folder per ``batch_id`` written in overwrite mode, so a retried
     batch replaces its own output instead of appending twice.  Counts per
-    reason are logged.
+    reason are logged.  ``checked`` reuses lines already checked by the caller.
     """
-    bad = feeds.rejected_lines(feeds.checked(feed, kind))
+    bad = feeds.rejected_lines(checked if checked is not None else feeds.checked(feed, kind))
     if target is not None:
         batch = batch_id or _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         bad.write.mode("overwrite").parquet(f"{target}/batch={batch}")
@@ -81,20 +81,26 @@ def upsert_readings(spark: SparkSession, feed: DataFrame, kind: feeds.FeedKind,
     rewritten.  Merging the same lines twice gives the same table.
     """
     schema = _table_schema(kind)
-    checked = feeds.checked(feed, kind)
-    quarantine(spark, feed, kind, quarantine_target)
+    # Lines are checked once; quarantine and merge both read the checked table.
+    checked = _cut(feeds.checked(feed, kind))
+    quarantine(spark, feed, kind, quarantine_target, checked=checked)
     latest = _cut(feeds.latest_per_key(feeds.valid_readings(checked, kind, with_arrival=True), kind))
     key = ["date", "hour", kind.device]
     days = latest.select("date").distinct()
     stored = store.read_partitioned(spark, target, schema)
     affected = stored.join(F.broadcast(days), "date", "left_semi") if days.count() <= 100_000 else \
         stored.join(days, "date", "left_semi")
-    kept = affected.join(latest.select(*key), key, "left_anti")
-    replaced = affected.join(latest.select(*key), key, "left_semi").count()
-    fresh = latest.join(affected.select(*key).distinct(), key, "left_anti").count()
-    new_partitions = _cut(kept.unionByName(latest.select(*kind.table_columns)))
+    tagged = affected.join(latest.select(*key, F.lit(True).alias("_hit")), key, "left")
+    new_partitions = _cut(tagged.where(F.col("_hit").isNull()).drop("_hit")
+                          .unionByName(latest.select(*kind.table_columns)))
+    # One pass over the touched keys gives both counts.
+    per_key = affected.groupBy(*key).agg(F.count(F.lit(1)).alias("_stored"))
+    counts = latest.select(*key).join(per_key, key, "left").agg(
+        F.coalesce(F.sum("_stored"), F.lit(0)).alias("replaced"),
+        F.count_if(F.col("_stored").isNull()).alias("inserted")).first()
     store.overwrite_partitions(new_partitions, target, schema)
-    log.info("%s merge: %d inserted, %d stored rows replaced", _table_name(kind), fresh, replaced)
+    log.info("%s merge: %d inserted, %d stored rows replaced", _table_name(kind), counts["inserted"],
+             counts["replaced"])
     return store.read_partitioned(spark, target, schema)
 
 
