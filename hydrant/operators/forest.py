@@ -186,7 +186,7 @@ def fit_forest(
     return ForestFit(nodes, psi, features, n)
 
 
-def _dense_model(node_rows: list, features: Sequence[str], n_trees_hint: int, psi: int):
+def _dense_model(node_rows: list, features: Sequence[str], psi: int):
     """Node rows as dense per-tree arrays indexed by node id."""
     depth_cap = max_depth_for(psi)
     width = 2 ** (depth_cap + 1) - 1
@@ -250,7 +250,7 @@ def score_forest(rows: DataFrame, fit: ForestFit, keep: Sequence[str]) -> DataFr
     """
     spark: SparkSession = rows.sparkSession
     node_rows = [r.asDict() for r in fit.nodes.collect()] if fit.psi >= 2 else []
-    model = _dense_model(node_rows, fit.features, 0, max(fit.psi, 1))
+    model = _dense_model(node_rows, fit.features, max(fit.psi, 1))
     model_b = spark.sparkContext.broadcast(model)
     schema = T.StructType([rows.schema[c] for c in keep] + [T.StructField("score", T.DoubleType())])
     # Scoring is CPU-bound Python: a table stored in fewer parts than there are

@@ -1,13 +1,14 @@
 """Isolation forest laws, checked on small frames built here."""
 
+import datetime as dt
 import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from hydrant.operators import forest
-from hydrant.operators.anomalies import outlier_scores
+from hydrant import schemas
+from hydrant.operators import faults, forest
+from hydrant.operators.anomalies import detect, outlier_scores
 
 
 def _frame(spark, n=600, seed=0, outliers=6):
@@ -93,3 +94,36 @@ def test_outlier_share_near_contamination(spark):
     flagged = out.where("is_outlier").count()
     assert 0 < flagged <= 0.04 * 2000 + 1
     assert flagged >= 0.04 * 2000 - 5
+
+
+def test_hand_built_tree_path_lengths(spark):
+    # One tree on psi = 4 rows: the root splits a < 0; the right child splits b < 5.
+    nodes = spark.createDataFrame(
+        [(0, 0, 0, "a", 0.0, 4), (0, 1, 1, None, None, 1), (0, 2, 1, "b", 5.0, 3),
+         (0, 5, 2, None, None, 2), (0, 6, 2, None, None, 1)], forest.NODE_SCHEMA)
+    fit = forest.ForestFit(nodes, psi=4, features=["a", "b"], n_rows=4)
+    rows = spark.createDataFrame([(1, -1.0, 9.0), (2, 1.0, 1.0), (3, 1.0, 7.0)], "id bigint, a double, b double")
+    got = {r.id: r.score for r in forest.score_forest(rows, fit, ["id"]).collect()}
+    c4 = float(forest.average_path(np.array([4]))[0])
+    # Row 1 stops at depth 1 (leaf of 1), row 2 at depth 2 in a leaf of 2 (+ c(2) = 1), row 3 at depth 2.
+    expected = {1: 2 ** (-1 / c4), 2: 2 ** (-(2 + 1) / c4), 3: 2 ** (-2 / c4)}
+    assert got == pytest.approx(expected)
+
+
+def test_planted_faults_are_flagged(spark):
+    rng = np.random.default_rng(3)
+    day = dt.date(2025, 3, 1)
+    pumps = [(day + dt.timedelta(d), h, w, f"P{w}", float(round(rng.normal(100, 5), 2)), None)
+             for d in range(10) for h in range(24) for w in "ABC"]
+    meters = [(day + dt.timedelta(d), h, w, f"M{w}", f"H{w}", float(round(rng.normal(80, 5), 2)))
+              for d in range(10) for h in range(24) for w in "ABC"]
+    # Planted incidents: a huge night flow in ward B on day 3, hours 1 to 3.
+    plan = spark.createDataFrame([(1, "meter", "B", None, day + dt.timedelta(3), 1, 3, "set", 5000.0)],
+                                 "fault_id bigint, target string, village_ward string, device_id string, "
+                                 "fault_date date, hour_from bigint, hour_to bigint, action string, value double")
+    p = spark.createDataFrame(pumps, schemas.PUMP_INFLOW)
+    m = faults.inject_faults(spark.createDataFrame(meters, schemas.HOUSEHOLD_CONSUMPTION), plan, "meter", "meter_id",
+                             "liters_consumed")
+    d = detect(p, m, n_trees=100)
+    flagged = {(r.date, r.hour, r.village_ward) for r in d.flagged().collect()}
+    assert {(day + dt.timedelta(3), h, "B") for h in (1, 2, 3)} <= flagged
