@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrant.functions import bands
-from hydrant.functions.exact import LITRE_SCALE, from_units, pct_hundredths, round_ratio, to_units
+from hydrant.functions.exact import LITRE_SCALE, from_units, nan_to_null, pct_hundredths, round_ratio, to_units
 from hydrant.schemas import KEY_DAY, KEY_HOUR
 
 BALANCE_COLUMNS = ["date", "village_ward", "total_pumped", "total_consumed", "non_revenue_water", "leakage_pct"]
@@ -223,3 +223,30 @@ def loss_trend(balance: DataFrame, threshold: float = 20) -> DataFrame:
         F.when(F.col("above"), in_run - F.when(F.col("run") > 0, 1).otherwise(0)).otherwise(0).cast("bigint")
         .alias("days_above_threshold"),
     )
+
+
+def meter_hour_stats(meters: DataFrame) -> DataFrame:
+    """One pass over the meter rows: per (date, hour, village_ward), NULL keys kept as their own groups.
+
+    ``c_units`` (exact sum), ``n_values`` (readings with a value), ``meter_rows``
+    (all readings) and ``positive`` (readings above 0).  The balance, the night
+    flow and the demand ranking can all be derived from this small relation, so
+    jobs that need all three read the meter table once.
+    """
+    litres = nan_to_null(F.col("liters_consumed"))
+    units = to_units(F.col("liters_consumed"))
+    return meters.groupBy(*KEY_HOUR).agg(
+        F.sum(units).alias("c_units"), F.count(units).alias("n_values"),
+        F.count(F.lit(1)).alias("meter_rows"), F.count_if(litres > 0).alias("positive"))
+
+
+def balance_from_stats(pumps: DataFrame, stats: DataFrame, mode: str = "conserving") -> DataFrame:
+    """The water balance from pump rows and :func:`meter_hour_stats`."""
+    matchable = stats.where(F.col("date").isNotNull() & F.col("hour").isNotNull() & F.col("village_ward").isNotNull())
+    hours = pump_hours(pumps).join(matchable.select(*KEY_HOUR, "c_units", "meter_rows"), KEY_HOUR, "left")
+    if mode == "conserving":
+        p, c = F.col("p_units"), F.col("c_units")
+    else:
+        p = F.col("p_units") * F.coalesce(F.col("meter_rows"), F.lit(1))
+        c = F.col("c_units") * F.col("pump_rows")
+    return finish_balance(hours.groupBy(*KEY_DAY).agg(F.sum(p).alias("p_units"), F.sum(c).alias("c_units")))

@@ -72,13 +72,16 @@ def peak_demand(meters: DataFrame) -> DataFrame:
     ties sharing a rank with a gap and NULL means last.  A ward has at most one
     row per hour of day, so the window sorts a bounded number of rows per ward.
     """
-    mean = F.col("sum_units") / F.col("n")
+    return _rank_demand(demand_units(meters))
+
+
+def _rank_demand(units: DataFrame) -> DataFrame:
+    mean = F.when(F.col("n") > 0, F.col("sum_units") / F.col("n"))
     w = Window.partitionBy("village_ward").orderBy(F.col("mean").desc_nulls_last())
     return (
-        demand_units(meters)
-        .select("hour", "village_ward",
-                (mean_hundredths(F.col("sum_units"), F.col("n")) / F.lit(100.0)).alias("avg_consumption"),
-                mean.alias("mean"))
+        units.select("hour", "village_ward",
+                     (mean_hundredths(F.col("sum_units"), F.col("n")) / F.lit(100.0)).alias("avg_consumption"),
+                     mean.alias("mean"))
         .withColumn("demand_rank", F.rank().over(w).cast("bigint"))
         .select("hour", "village_ward", "avg_consumption", "demand_rank")
     )
@@ -87,3 +90,24 @@ def peak_demand(meters: DataFrame) -> DataFrame:
 def peak_hours(demand: DataFrame, k: int = 1) -> DataFrame:
     """Each ward's top ``k`` ranked demand hours, ties at the cut kept."""
     return demand.where(F.col("demand_rank") <= k)
+
+
+def night_from_stats(stats: DataFrame, hours: tuple[int, int] = NIGHT_HOURS, suspected: float = 10,
+                     confirmed: float = 50) -> DataFrame:
+    """:func:`midnight_flow` from the per ward-hour meter summary of ``balance.meter_hour_stats``."""
+    lo, hi = hours
+    night = stats.where(F.col("hour").between(lo, hi)).groupBy("date", "village_ward").agg(
+        F.sum("c_units").alias("night_units"), F.sum("positive").alias("active_meters_at_night"))
+    return night.select(
+        "date", "village_ward",
+        from_units(F.col("night_units")).alias("midnight_consumption"),
+        F.col("active_meters_at_night").cast("bigint").alias("active_meters_at_night"),
+        bands.leak_status(F.col("night_units") / F.lit(100.0), suspected, confirmed).alias("leak_status"),
+    )
+
+
+def demand_from_stats(stats: DataFrame) -> DataFrame:
+    """:func:`peak_demand` from the per ward-hour meter summary of ``balance.meter_hour_stats``."""
+    units = stats.groupBy("hour", "village_ward").agg(F.sum("c_units").alias("sum_units"),
+                                                      F.sum("n_values").alias("n"))
+    return _rank_demand(units)

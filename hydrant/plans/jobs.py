@@ -149,10 +149,12 @@ def refresh_report_tables(spark: SparkSession, pumps: DataFrame, meters: DataFra
     relation is registered in ``namespace`` and as a temporary view.
     """
     store.ensure_namespace(spark, namespace)
+    # The meter table is read once; all three relations derive from its ward-hour summary.
+    stats = materialize(balance.meter_hour_stats(meters), "meter_hours")
     built = {
-        "v_water_balance": balance.water_balance(pumps, meters),
-        "v_midnight_flow": demand.midnight_flow(meters),
-        "v_peak_demand": demand.peak_demand(meters),
+        "v_water_balance": balance.balance_from_stats(pumps, stats),
+        "v_midnight_flow": demand.night_from_stats(stats),
+        "v_peak_demand": demand.demand_from_stats(stats),
     }
     counts = {}
     for name, df in built.items():

@@ -18,6 +18,7 @@ from hydrant import schemas
 from hydrant.operators import anomalies, approx, balance, demand, faults, forest, hourly, quality
 from hydrant.operators.hourly import FEATURES, model_frame
 from hydrant.plans import daily, jobs, reports
+from hydrant.session import materialize
 from hydrant.sources import csv, feeds, store
 from hydrant.sources.tables import Ledger, read_table
 
@@ -179,8 +180,12 @@ def formatted_measures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ledger_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.ledger_totals(balance_with_waste(spark, folder), midnight_flow(spark, folder),
-                                 Ledger(spark, folder).flags, peak_demand(spark, folder))
+    """Every headline measure in one row; the meter table is read once for all of them."""
+    t = Ledger(spark, folder)
+    # Written once: each branch would otherwise push its own filter below the aggregate and rescan.
+    stats = materialize(balance.meter_hour_stats(t.meters), "meter_hours")
+    return reports.ledger_totals(balance.with_waste(balance.balance_from_stats(t.pumps, stats)),
+                                 demand.night_from_stats(stats), t.flags, demand.demand_from_stats(stats))
 
 
 # --- anomaly model -------------------------------------------------------------------------
