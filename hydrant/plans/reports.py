@@ -16,7 +16,7 @@ Measures follow two rules:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrant.functions import bands
@@ -321,3 +321,60 @@ def ledger_totals(balance_waste: DataFrame, night: DataFrame, flags: DataFrame,
              "total_midnight_consumption", "confirmed_leak_days", "total_anomalies", "avg_severity",
              "avg_ml_confidence", "avg_demand"]
     return stacked.agg(*[F.max(n).alias(n) for n in names])
+
+
+# --- night flow against the ward's usual nights ---------------------------------------------
+
+def night_against_usual(night: DataFrame, nights: int = 14) -> DataFrame:
+    """Each ward-night's flow against the median of the ward's previous ``nights`` nights.
+
+    The usual night is the median (mean of the middle two for an even count) of
+    the ward's night volumes on the ``nights`` calendar days before, over the
+    nights that have a value; NULL when there are none.  The window is per ward and ordered by day number, so it
+    holds one row per night of that ward.
+    """
+    day_no = F.datediff(F.col("date"), F.lit("1970-01-01").cast("date"))
+    w = Window.partitionBy("village_ward").orderBy("day_no").rangeBetween(-nights, -1)
+    rows = night.where(F.col("date").isNotNull() & F.col("village_ward").isNotNull()).select(
+        "date", "village_ward", "midnight_consumption", day_no.alias("day_no"))
+    # The frame holds at most ``nights`` values: its sorted list gives the median directly.
+    vals = F.array_sort(F.collect_list("midnight_consumption").over(w))
+    n = F.size(vals)
+    mid = F.element_at(vals, ((n + 1) / 2).cast("int"))
+    pair = (F.element_at(vals, (n / 2).cast("int")) + F.element_at(vals, (n / 2 + 1).cast("int"))) / F.lit(2.0)
+    usual = F.when(n == 0, F.lit(None).cast("double")).when(n % 2 == 1, mid).otherwise(pair)
+    counted = n
+    return rows.select(
+        "date", "village_ward", "midnight_consumption",
+        usual.alias("usual_night"),
+        counted.cast("bigint").alias("nights_in_baseline"),
+        (F.col("midnight_consumption") - usual).alias("excess_litres"),
+    )
+
+
+def flag_persistence(flags: DataFrame) -> DataFrame:
+    """Per ward: flagged ward-hours, runs of consecutive flagged hours, and the longest run.
+
+    Repeated flags of one ward-hour count once; hours outside 0 to 23 and NULL
+    keys are left out.  Runs are found by the gaps-and-islands rule (hour index
+    minus its rank is constant within a run) in a per-ward window.
+    """
+    hours = (flags.where(F.col("date").isNotNull() & F.col("village_ward").isNotNull()
+                         & F.col("hour").between(0, 23))
+             .select("village_ward", (F.datediff(F.col("date"), F.lit("1970-01-01").cast("date")) * 24
+                                      + F.col("hour")).alias("t"))
+             .distinct())
+    w = Window.partitionBy("village_ward").orderBy("t")
+    runs = (hours.withColumn("grp", F.col("t") - F.row_number().over(w))
+            .groupBy("village_ward", "grp").agg(F.count(F.lit(1)).alias("len"), F.min("t").alias("start")))
+    per_ward = runs.groupBy("village_ward").agg(
+        F.sum("len").cast("bigint").alias("flagged_hours"),
+        F.count(F.lit(1)).cast("bigint").alias("runs"),
+        F.max(F.struct("len", (-F.col("start")).alias("neg_start"))).alias("best"),
+    )
+    start = -F.col("best.neg_start")
+    start_ts = F.to_timestamp_ntz(F.date_add(F.lit("1970-01-01").cast("date"), F.floor(start / 24).cast("int"))) \
+        + F.make_dt_interval(hours=F.pmod(start, F.lit(24)))
+    return per_ward.select("village_ward", "flagged_hours", "runs",
+                           F.col("best.len").cast("bigint").alias("longest_run_hours"),
+                           start_ts.alias("longest_run_start"))

@@ -469,3 +469,13 @@ def meter_coverage_daily(spark: SparkSession, folder: str) -> DataFrame:
 def pump_energy_intensity(spark: SparkSession, folder: str) -> DataFrame:
     """kWh per cubic metre per pump-day, next to its ward-day's figure."""
     return quality.energy_intensity(Ledger(spark, folder).pumps)
+
+
+def night_flow_against_usual(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ward-night's flow against the median of the ward's previous 14 nights."""
+    return reports.night_against_usual(midnight_flow(spark, folder))
+
+
+def flag_persistence(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of consecutive flagged hours per ward and the longest of them."""
+    return reports.flag_persistence(Ledger(spark, folder).flags)
