@@ -46,7 +46,7 @@ def load_readings(spark: SparkSession, feed: DataFrame, kind: feeds.FeedKind, ta
     """
     rows = feeds.valid_readings(feeds.checked(feed, kind), kind)
     store.replace_partitioned(rows, target, _table_schema(kind))
-    store.register_table(spark, namespace, _table_name(kind), target)
+    store.register_table(spark, namespace, _table_name(kind), target, _table_schema(kind), "date")
     written = store.read_partitioned(spark, target, _table_schema(kind))
     log.info("%s rows written: %d", _table_name(kind), written.count())
     return written

@@ -40,11 +40,23 @@ def ensure_namespace(spark: SparkSession, namespace: str) -> None:
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
 
 
-def register_table(spark: SparkSession, namespace: str, name: str, path: str) -> None:
-    """Point ``namespace.name`` at the Parquet dataset at ``path`` and refresh its file listing."""
+def register_table(spark: SparkSession, namespace: str, name: str, path: str,
+                   schema: T.StructType | None = None, partition_by: str | None = None) -> None:
+    """Point ``namespace.name`` at the Parquet dataset at ``path`` and refresh its listing.
+
+    With a ``schema`` the table is declared rather than inferred, so an empty
+    dataset registers too; a ``partition_by`` table has its partitions recovered.
+    """
     ensure_namespace(spark, namespace)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{name}` USING parquet LOCATION '{path}'")
-    spark.sql(f"REFRESH TABLE `{namespace}`.`{name}`")
+    table = f"`{namespace}`.`{name}`"
+    columns = ""
+    if schema is not None:
+        columns = "(" + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + ")"
+    partitioned = f" PARTITIONED BY (`{partition_by}`)" if partition_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {columns} USING parquet{partitioned} LOCATION '{path}'")
+    if partition_by:
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    spark.sql(f"REFRESH TABLE {table}")
 
 
 def replace_table(df: DataFrame, path: str, schema: T.StructType | None = None) -> None:
