@@ -44,7 +44,8 @@ def load_readings(spark: SparkSession, feed: DataFrame, kind: feeds.FeedKind, ta
     Returns the written table.  The namespace is created when missing and the
     table registered in it; the number of rows written is logged.
     """
-    rows = feeds.valid_readings(feeds.checked(feed, kind), kind)
+    # Parsed once: the range-clustered write samples its input before writing it.
+    rows = _cut(feeds.valid_readings(feeds.checked(feed, kind), kind))
     store.replace_partitioned(rows, target, _table_schema(kind))
     store.register_table(spark, namespace, _table_name(kind), target, _table_schema(kind), "date")
     written = store.read_partitioned(spark, target, _table_schema(kind))

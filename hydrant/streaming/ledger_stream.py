@@ -276,9 +276,12 @@ def _process(spark: SparkSession, layout: StreamLayout, kinds: Sequence[feeds.Fe
     def run(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         touched = []
+        cached = [batch]
         for kind in kinds:
             lines = _from_common(batch, kind)
-            checked = feeds.checked(lines, kind)
+            # Both writes below read the checked lines; a lost executor recomputes them from the batch.
+            checked = feeds.checked(lines, kind).persist()
+            cached.append(checked)
             bad = feeds.rejected_lines(checked)
             bad.write.mode("overwrite").parquet(f"{layout.quarantine}/feed={kind.name}/batch={batch_id}")
             good = feeds.valid_readings(checked, kind, with_arrival=True)
@@ -301,7 +304,8 @@ def _process(spark: SparkSession, layout: StreamLayout, kinds: Sequence[feeds.Fe
                     _refresh_night_flow(spark, layout, night_days)
         if hook is not None:
             hook(batch_id, "derived")
-        batch.unpersist()
+        for df in cached:
+            df.unpersist()
 
     return run
 
