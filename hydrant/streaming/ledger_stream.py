@@ -275,37 +275,39 @@ def _process(spark: SparkSession, layout: StreamLayout, kinds: Sequence[feeds.Fe
              hook: BatchHook | None):
     def run(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        touched = []
         cached = [batch]
-        for kind in kinds:
-            lines = _from_common(batch, kind)
-            # Both writes below read the checked lines; a lost executor recomputes them from the batch.
-            checked = feeds.checked(lines, kind).persist()
-            cached.append(checked)
-            bad = feeds.rejected_lines(checked)
-            bad.write.mode("overwrite").parquet(f"{layout.quarantine}/feed={kind.name}/batch={batch_id}")
-            good = feeds.valid_readings(checked, kind, with_arrival=True)
-            (good.write.mode("overwrite").partitionBy("date")
-             .parquet(f"{layout.readings(kind)}/batch={batch_id}"))
-            touched.append(good.select("date", "hour"))
-        if hook is not None:
-            hook(batch_id, "ingested")
-        if touched and outputs:
-            hours = touched[0]
-            for t in touched[1:]:
-                hours = hours.unionByName(t)
-            # The touched hours of one micro-batch are bounded by its calendar span (days x 24).
-            hours = spark.createDataFrame(hours.distinct().collect(), "date date, hour bigint")
-            if HOURLY_LOSS in outputs and hours.count() > 0:
-                _refresh_hourly_loss(spark, layout, hours)
-            if NIGHT_FLOW in outputs:
-                night_days = hours.where(F.col("hour").between(*demand.NIGHT_HOURS)).select("date").distinct()
-                if night_days.count() > 0:
-                    _refresh_night_flow(spark, layout, night_days)
-        if hook is not None:
-            hook(batch_id, "derived")
-        for df in cached:
-            df.unpersist()
+        try:
+            touched = []
+            for kind in kinds:
+                lines = _from_common(batch, kind)
+                # Both writes below read the checked lines; a lost executor recomputes them from the batch.
+                checked = feeds.checked(lines, kind).persist()
+                cached.append(checked)
+                bad = feeds.rejected_lines(checked)
+                bad.write.mode("overwrite").parquet(f"{layout.quarantine}/feed={kind.name}/batch={batch_id}")
+                good = feeds.valid_readings(checked, kind, with_arrival=True)
+                (good.write.mode("overwrite").partitionBy("date")
+                 .parquet(f"{layout.readings(kind)}/batch={batch_id}"))
+                touched.append(good.select("date", "hour"))
+            if hook is not None:
+                hook(batch_id, "ingested")
+            if touched and outputs:
+                hours = touched[0]
+                for t in touched[1:]:
+                    hours = hours.unionByName(t)
+                # The touched hours of one micro-batch are bounded by its calendar span (days x 24).
+                hours = spark.createDataFrame(hours.distinct().collect(), "date date, hour bigint")
+                if HOURLY_LOSS in outputs and hours.count() > 0:
+                    _refresh_hourly_loss(spark, layout, hours)
+                if NIGHT_FLOW in outputs:
+                    night_days = hours.where(F.col("hour").between(*demand.NIGHT_HOURS)).select("date").distinct()
+                    if night_days.count() > 0:
+                        _refresh_night_flow(spark, layout, night_days)
+            if hook is not None:
+                hook(batch_id, "derived")
+        finally:
+            for df in cached:
+                df.unpersist()
 
     return run
 
