@@ -116,66 +116,81 @@ def severity_tier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def anomaly_summary_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored flags per anomaly type: count, share of all flags, mean severity and confidence."""
     return reports.anomaly_summary_by_type(Ledger(spark, folder).flags)
 
 
 def anomaly_summary_by_tier(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored flags per severity tier: count, mean severity and confidence."""
     return reports.anomaly_summary_by_tier(Ledger(spark, folder).flags)
 
 
 def anomaly_summary_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored flags per day: count, distinct flagged wards, mean severity and confidence."""
     return reports.anomaly_summary_by_date(Ledger(spark, folder).flags)
 
 
 # --- night-leak and demand pages -----------------------------------------------------------
 
 def night_leak_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ward: night litres, confirmed and suspected leak days, and night days."""
     return reports.night_leak_summary(midnight_flow(spark, folder))
 
 
 def night_leak_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Ward-days and night litres per leak status across the network."""
     return reports.night_leak_by_status(midnight_flow(spark, folder))
 
 
 def night_leak_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day: night litres across wards and ward-days with a confirmed leak."""
     return reports.night_leak_by_date(midnight_flow(spark, folder))
 
 
 def demand_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Demand by hour of day: each ward's ranked hours and the cross-ward mean."""
     return reports.demand_profile(peak_demand(spark, folder))
 
 
 def explore_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean rounded demand and number of ward-hours per rank position."""
     return reports.explore_demand(peak_demand(spark, folder))
 
 
 # --- balance pages and explores ------------------------------------------------------------
 
 def executive_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Network totals per day and overall: litres pumped, consumed, lost and mean loss percentage."""
     return reports.executive_summary(water_balance(spark, folder))
 
 
 def leakage_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ward: mean loss percentage and waste score, and the days in each waste band."""
     return reports.leakage_heatmap(waste_index(spark, folder))
 
 
 def explore_balance_by_ward(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ward: supply, consumption, loss, waste score and flag measures, each ward-day counted once."""
     return reports.explore_balance_by_ward(balance_with_waste(spark, folder), Ledger(spark, folder).flags)
 
 
 def explore_balance_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Per waste band: ward-days, supply, loss and the flags on those ward-days."""
     return reports.explore_balance_by_category(balance_with_waste(spark, folder), Ledger(spark, folder).flags)
 
 
 def balance_with_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ward-day's balance next to every flag of that ward-day; days without flags kept."""
     return reports.balance_with_anomalies(water_balance(spark, folder), Ledger(spark, folder).flags)
 
 
 def ward_anomaly_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ward: ward-days, flagged ward-days, flagged critical ward-days and the worst severity."""
     return reports.ward_anomaly_days(waste_index(spark, folder), Ledger(spark, folder).flags)
 
 
 def formatted_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ward, the balance explore's measures as display text."""
     return reports.formatted_measures(balance_with_waste(spark, folder))
 
 
@@ -439,18 +454,22 @@ def fault_detection_recall(spark: SparkSession, folder: str) -> DataFrame:
 # --- approximate measures ------------------------------------------------------------------
 
 def approx_distinct_meters_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ward-day: estimated distinct meters (HyperLogLog++) and the exact number of readings."""
     return approx.distinct_meters_daily(Ledger(spark, folder).meters)
 
 
 def approx_consumption_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ward: approximate median and 95th percentile of the readings."""
     return approx.consumption_quantiles(Ledger(spark, folder).meters)
 
 
 def approx_flag_cut(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored flags below an approximate 4th-percentile cut of ml_confidence."""
     return approx.approx_cut(Ledger(spark, folder).flags)
 
 
 def approx_flags_per_ward_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Ward-days holding more than 0.2 percent of all stored flags."""
     return approx.heavy_ward_days(Ledger(spark, folder).flags)
 
 
