@@ -117,6 +117,7 @@ def rerun_flags(spark: SparkSession, pumps: DataFrame, meters: DataFrame, target
     d = anomalies.detect(pumps.where(F.col("date").between(lo, hi)), meters.where(F.col("date").between(lo, hi)))
     new = _cut(anomalies.flags_frame(d))
     store.overwrite_partitions(new, target, schemas.ANOMALY_FLAGS)
+    # At most one row per day of the range.
     present = {r[0] for r in new.select("date").distinct().collect()}
     day = _dt.date.fromisoformat(str(first))
     end = _dt.date.fromisoformat(str(last))
