@@ -9,6 +9,7 @@ defaults.
 
 from __future__ import annotations
 
+import datetime as _dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -311,12 +312,16 @@ def refresh_report_tables(spark: SparkSession, folder: str, root: str | None = N
     return jobs.refresh_report_tables(spark, t.pumps, t.meters, _root(spark, "refresh_report_tables", root))
 
 
-def daily_ledger_run(spark: SparkSession, folder: str, root: str | None = None, run_id: str = "daily") -> DataFrame:
+def daily_ledger_run(spark: SparkSession, folder: str, root: str | None = None,
+                     run_id: str | None = None) -> DataFrame:
     """The scheduled daily run over the folder's landed lines; restartable by ``run_id``.
 
-    The ledger folder's tables are created from the stored snapshots on first
-    use; the result lists each completed step with its row count.
+    ``run_id`` defaults to the current UTC date, so a restart on the same day
+    resumes the day's run and the next day starts a new one.  The ledger
+    folder's tables are created from the stored snapshots on first use; the
+    result lists each completed step with its row count.
     """
+    run_id = run_id or _dt.datetime.now(_dt.timezone.utc).date().isoformat()
     t = Ledger(spark, folder)
     # One ledger per source folder: runs over different folders never share recorded steps.
     base = root or store.table_location(spark, "daily_ledger_run") + "/" + hashlib.sha1(folder.encode()).hexdigest()[:12]
