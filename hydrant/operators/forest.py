@@ -32,6 +32,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hydrant.session import materialize
+
 EULER_GAMMA = 0.5772156649
 
 NODE_SCHEMA = T.StructType([
@@ -83,7 +85,9 @@ def sample_pool(rows: DataFrame, n_rows: int, pool_size: int, seed: int, order_c
     if pool_size < n_rows:
         frac = min(1.0, (pool_size + 6.0 * math.sqrt(pool_size) + 100.0) / n_rows)
         cut = int(frac * float(2**53))
-        survivors = hashed.where(F.col("_h") < F.lit(cut))
+        # The survivors are few (bounded by the pool size): written once, the
+        # large input is hashed in a single pass for both the count and the ranking.
+        survivors = materialize(hashed.where(F.col("_h") < F.lit(cut)), "forest_pool")
         if survivors.count() < pool_size:
             survivors = hashed
     else:
