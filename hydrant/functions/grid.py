@@ -8,6 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def as_date(c: Column) -> Column:
+    """A calendar date from a date, a timestamp (its local day) or ``yyyy-mm-dd`` text."""
+    return F.to_date(c)
+
+
 def device_id(prefix: str, ward: Column, n: Column) -> Column:
     """``<prefix>_<last character of the ward><n, zero-padded to 2 digits>``, e.g. ``PUMP_A01``."""
     return F.format_string(f"{prefix}_%s%02d", F.substring(ward, -1, 1), n.cast("int"))

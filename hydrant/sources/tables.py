@@ -37,6 +37,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return conform(df, schema) if schema is not None else df
 
 
+def read_named(spark: SparkSession, name: str, table: str | None = None) -> DataFrame:
+    """Scan a catalog table or view by ``name`` (e.g. ``ledger.household_consumption``).
+
+    ``table`` names the ledger table it holds, to conform it to that table's
+    declared schema.
+    """
+    df = spark.table(name)
+    schema = schemas.TABLES.get(table or name.split(".")[-1])
+    return conform(df, schema) if schema is not None else df
+
+
 class Ledger:
     """The tables of one ledger folder, scanned lazily on first use."""
 

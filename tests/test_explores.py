@@ -76,3 +76,15 @@ def test_views_chain(spark):
     t = Ledger(spark, folder)
     jobs.register_views(spark, t.pumps, t.meters)
     assert spark.table("v_waste_index").count() == spark.table("v_water_balance").count()
+
+
+def test_named_scan_and_as_date(spark):
+    from hydrant.functions.grid import as_date
+    from hydrant.sources.tables import read_named
+
+    folder = str(data_root() / "sf0.001")
+    Ledger(spark, folder).flags.createOrReplaceTempView("stored_flags")
+    assert read_named(spark, "stored_flags", "anomaly_flags").columns == [
+        "date", "hour", "village_ward", "anomaly_type", "severity", "ml_confidence"]
+    got = spark.createDataFrame([("2025-03-05",)], "d string").select(as_date(F.col("d"))).first()[0]
+    assert got == dt.date(2025, 3, 5)
