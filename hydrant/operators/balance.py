@@ -152,7 +152,12 @@ def with_waste(balance: DataFrame, waste: DataFrame | None = None) -> DataFrame:
 
 
 def worst_wards(balance: DataFrame, k: int = 3) -> DataFrame:
-    """Per day, the wards with the highest loss percentage; ties share a rank and are kept."""
+    """Per day, the wards with the highest loss percentage; ties share a rank and are kept.
+
+    Spark plans the rank filter as a partial top-k on each partition before
+    the shuffle by day, so a day's task receives at most about k rows per
+    upstream partition however many wards there are.
+    """
     w = Window.partitionBy("date").orderBy(F.col("leakage_pct").desc())
     ranked = (
         balance.where(F.col("date").isNotNull() & F.col("village_ward").isNotNull() & F.col("leakage_pct").isNotNull())

@@ -57,3 +57,11 @@ def test_balance_aggregates_meters_before_the_join(spark, folder):
     join_at = next(i for i, line in enumerate(lines) if "Join" in line)
     below = "\n".join(lines[join_at:])
     assert below.count("HashAggregate") >= 4  # partial and final aggregate on both sides of the join
+
+
+def test_worst_wards_limits_before_the_shuffle(spark, folder):
+    text = plan(runs.worst_wards_daily(spark, folder))
+    lines = text.splitlines()
+    partial = next(i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line)
+    by_day = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(date#" in line and "," in line)
+    assert by_day < partial  # the partial limit sits below (runs before) the exchange by day
