@@ -172,3 +172,26 @@ def energy_intensity(pumps: DataFrame) -> DataFrame:
         intensity(F.col("k_units"), F.col("l_units")).alias("kwh_per_m3"),
         intensity(F.col("wk"), F.col("wl")).alias("ward_kwh_per_m3"),
     )
+
+
+def runtime_profile(pumps: DataFrame) -> DataFrame:
+    """Per pump and hour of day: days with a reading, days with zero output, and their share.
+
+    A pump-day counts once per hour however many rows it has; a day is a zero
+    day when every reading of that pump-hour with a value is 0.  Rows with NULL
+    keys or hours outside 0 to 23 are left out.  Shares are percentages to 2
+    places, half away from zero.
+    """
+    keyed = pumps.where(F.col("date").isNotNull() & F.col("pump_id").isNotNull() & F.col("hour").between(0, 23))
+    v = nan_to_null(F.col("liters_pumped"))
+    days = keyed.groupBy("pump_id", "hour", "date").agg(
+        F.count(v).alias("values"), F.count_if(v == 0).alias("zeros"))
+    prof = days.where(F.col("values") > 0).groupBy("pump_id", "hour").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.count_if(F.col("zeros") == F.col("values")).alias("zero_days"))
+    return prof.select(
+        "pump_id", "hour",
+        F.col("days").cast("bigint").alias("days"),
+        F.col("zero_days").cast("bigint").alias("zero_days"),
+        (round_ratio(F.col("zero_days") * F.lit(10000), F.col("days")) / F.lit(100.0)).alias("zero_share_pct"),
+    )

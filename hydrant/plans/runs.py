@@ -503,3 +503,8 @@ def night_flow_against_usual(spark: SparkSession, folder: str) -> DataFrame:
 def flag_persistence(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of consecutive flagged hours per ward and the longest of them."""
     return reports.flag_persistence(Ledger(spark, folder).flags)
+
+
+def pump_runtime_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pump and hour of day, the share of days with zero output."""
+    return quality.runtime_profile(Ledger(spark, folder).pumps)
