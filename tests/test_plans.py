@@ -65,3 +65,14 @@ def test_worst_wards_limits_before_the_shuffle(spark, folder):
     partial = next(i for i, line in enumerate(lines) if "WindowGroupLimit" in line and "Partial" in line)
     by_day = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(date#" in line and "," in line)
     assert by_day < partial  # the partial limit sits below (runs before) the exchange by day
+
+
+def test_explore_reduces_flags_before_the_join(spark, folder):
+    text = plan(runs.explore_balance_by_ward(spark, folder))
+    lines = text.splitlines()
+    flag_scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "anomaly_flags" in line)
+    # Walking up from the flag scan, an aggregate over the flags comes before any join with the balance.
+    above = lines[:flag_scan][::-1]
+    first_agg = next(i for i, line in enumerate(above) if "HashAggregate" in line)
+    first_join = next(i for i, line in enumerate(above) if "Join" in line)
+    assert first_agg < first_join
