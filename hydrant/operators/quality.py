@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hydrant.functions.exact import nan_to_null, round_ratio, to_units
 from hydrant.functions.grid import hourly_grid
+from hydrant.functions.text import conform_ward
 from hydrant.operators.balance import meter_hours
 from hydrant.schemas import HOUSEHOLD_CONSUMPTION, KEY_HOUR
 
@@ -195,3 +196,21 @@ def runtime_profile(pumps: DataFrame) -> DataFrame:
         F.col("zero_days").cast("bigint").alias("zero_days"),
         (round_ratio(F.col("zero_days") * F.lit(10000), F.col("days")) / F.lit(100.0)).alias("zero_share_pct"),
     )
+
+
+def ward_name_variants(meters: DataFrame, pumps: DataFrame) -> DataFrame:
+    """Stored ward spellings that differ from their conformed form, per table, with row counts.
+
+    The conformed form is the one the loads write (trimmed, NFKC-normalised,
+    ``Ward_`` plus a capitalised rest).  Each table is reduced to its distinct
+    spellings first, so the normalisation runs once per spelling.
+    """
+    parts = []
+    for name, df in (("household_consumption", meters), ("pump_inflow", pumps)):
+        spellings = df.where(F.col("village_ward").isNotNull()).groupBy("village_ward").agg(
+            F.count(F.lit(1)).alias("rows"))
+        parts.append(spellings.select(F.lit(name).alias("table_name"), F.col("village_ward").alias("stored_ward"),
+                                      conform_ward(F.col("village_ward")).alias("conformed_ward"),
+                                      F.col("rows").cast("bigint").alias("rows")))
+    out = parts[0].unionByName(parts[1])
+    return out.where(F.col("stored_ward") != F.col("conformed_ward"))

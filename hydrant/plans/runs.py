@@ -508,3 +508,9 @@ def flag_persistence(spark: SparkSession, folder: str) -> DataFrame:
 def pump_runtime_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per pump and hour of day, the share of days with zero output."""
     return quality.runtime_profile(Ledger(spark, folder).pumps)
+
+
+def ward_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored ward spellings that differ from the conformed name, with row counts per table."""
+    t = Ledger(spark, folder)
+    return quality.ward_name_variants(t.meters, t.pumps)
