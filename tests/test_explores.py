@@ -88,3 +88,20 @@ def test_named_scan_and_as_date(spark):
         "date", "hour", "village_ward", "anomaly_type", "severity", "ml_confidence"]
     got = spark.createDataFrame([("2025-03-05",)], "d string").select(as_date(F.col("d"))).first()[0]
     assert got == dt.date(2025, 3, 5)
+
+
+def test_ordering_options_and_grouped_decimals(spark):
+    from hydrant.operators import demand
+
+    folder = str(data_root() / "sf0.01")
+    t = Ledger(spark, folder)
+    night = demand.midnight_flow(t.meters, ordered=True).collect()
+    vols = [r.midnight_consumption for r in night if r.midnight_consumption is not None]
+    assert vols == sorted(vols, reverse=True)
+    breakdown = reports.anomaly_breakdown(t.flags, ordered=True).collect()
+    assert breakdown[0].anomaly_type == "ALL"
+    counts = [r.flag_count for r in breakdown[1:]]
+    assert counts == sorted(counts, reverse=True)
+    df = spark.createDataFrame([(1234567.005,), (-0.125,)], "v double")
+    got = [r[0] for r in df.select(format_measure(F.col("v"), "#,##0.00")).collect()]
+    assert got == ["1,234,567.01", "-0.13"]
