@@ -19,13 +19,13 @@ from hydrant.session import materialize
 from .texts import read_table
 
 #: White space stripped from both ends of a line before lines are compared.
-EDGE_SPACE = r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$"
+EDGE_SPACE = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 HASH = ["hash_a", "hash_b"]
 
 
 def line_key(line: Column) -> Column:
-    return F.translate(F.regexp_replace(line, EDGE_SPACE, ""), UPPER, LOWER)
+    return F.translate(F.btrim(line, F.lit(EDGE_SPACE)), UPPER, LOWER)
 
 
 class LineRuns:
@@ -65,16 +65,12 @@ class LineRuns:
 
 
 def id_ranges(docs: DataFrame, doc_id: str, batches: int) -> list[Column]:
-    """Conditions that cut ``docs`` into about equal batches of ascending ids, nulls first."""
+    """Conditions on ``owner`` that cut the rows of ``docs`` into about equal batches of ascending ids."""
     shares = [i / batches for i in range(1, batches)]
-    cuts = docs.agg(F.percentile_approx(doc_id, shares, 10_000)).first()[0] if shares else None
-    cuts = sorted(set(cuts or []))
-    column, conditions = F.col(doc_id), []
-    for low, high in zip([None, *cuts], [*cuts, None]):
-        above = F.lit(True) if low is None else column > low
-        below = F.lit(True) if high is None else column <= high
-        conditions.append((above & below) | column.isNull() if low is None else above & below)
-    return conditions
+    cuts = docs.agg(F.percentile_approx(owner_of(doc_id), shares, 10_000)).first()[0] if shares else None
+    cuts, owner = sorted(set(cuts or [])), F.col("owner")
+    return [(F.lit(True) if low is None else owner > low) & (F.lit(True) if high is None else owner <= high)
+            for low, high in zip([None, *cuts], [*cuts, None])]
 
 
 def find_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
@@ -84,18 +80,20 @@ def find_repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_
     ``owner`` is the id (the smallest long for a null id) and ``print`` a hash of
     the text, which together name a row of ``docs`` up to exact repeats.
     """
-    runs, found = LineRuns(fanout), []
     body = F.coalesce(text, F.lit(""))
+    # The texts are read once; the batches read only the hashes of their lines.
+    lines = materialize(
+        docs.select(owner_of(doc_id).alias("owner"), F.xxhash64(body).alias("print"),
+                    F.posexplode(F.split(body, "\n", -1)).alias("line", "words"))
+        .select("owner", "print", "line", line_key(F.col("words")).alias("key"))
+        .where(F.char_length("key") >= min_chars)
+        .select("owner", "print", "line", F.xxhash64("key").alias("hash_a"),
+                F.xxhash64(F.lit(7), "key").alias("hash_b")), "lines")
+    runs, found = LineRuns(fanout), []
     for wanted in id_ranges(docs, doc_id, batches):
-        lines = (docs.where(wanted)
-                 .select(owner_of(doc_id).alias("owner"), F.xxhash64(body).alias("print"),
-                         F.posexplode(F.split(body, "\n", -1)).alias("line", "words"))
-                 .select("owner", "print", "line", line_key(F.col("words")).alias("key"))
-                 .where(F.char_length("key") >= min_chars)
-                 .select("owner", "print", "line", F.xxhash64("key").alias("hash_a"),
-                         F.xxhash64(F.lit(7), "key").alias("hash_b")))
-        first = runs.add(lines.select(*HASH, "owner")).withColumnRenamed("owner", "first")
-        found.append(lines.join(first, HASH).where("owner > first").select("owner", "print", "line"))
+        batch = lines.where(wanted)
+        first = runs.add(batch.select(*HASH, "owner")).withColumnRenamed("owner", "first")
+        found.append(batch.join(first, HASH).where("owner > first").select("owner", "print", "line"))
     return (reduce(DataFrame.unionByName, found).groupBy("owner", "print")
             .agg(F.sort_array(F.collect_set("line")).alias("dropped")))
 
