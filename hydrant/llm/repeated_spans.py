@@ -8,7 +8,7 @@ This is deduplication with a suffix array, kept sparse so that it fits a shuffle
    one.  Segments with a gram of their own are done, and of wholly equal segments
    all but the first are repeats.
 2. The suffixes that start in the remaining segments are range-partitioned by the
-   text at their anchor, with splitters sampled from it.  Every bucket sorts its
+   text that neighbouring suffixes share, with splitters sampled from it.  Every bucket sorts its
    suffixes with multikey quicksort, eight bytes at a time, and equal neighbours are
    repeats of the first.
 3. A text may be so common that it spans buckets.  What a bucket holds of the texts
@@ -18,6 +18,7 @@ This is deduplication with a suffix array, kept sparse so that it fits a shuffle
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,10 @@ BLOCK = 1 << 19
 #: A single text longer than this is hashed in overlapping parts.
 PART = 1 << 23
 _PLACE_BITS = np.uint64(24)
-#: Segments that a bucket sorts at once, unless more share one anchor text.
-SORTED = 4096
+#: Neighbouring spans that are compared together, by the text that all of them share.
+TOGETHER = 8
+#: Rows of such spans that a bucket sorts at once, unless more share one text.
+SORTED = 1 << 14
 
 _SEGMENTS = pa.schema([("gram", pa.int64()), ("content", pa.int64()), ("owner", pa.int64()),
                        ("start", pa.int64()), ("number", pa.int32()), ("anchor", pa.int32())])
@@ -82,19 +85,44 @@ def segments(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
             numbers, at - starts]
 
 
+def _mark_copies(columns: list[np.ndarray]) -> None:
+    """Decide on segments whose content comes earlier in the same task.
+
+    They get the anchor -1 and a gram of their own, so that a very common text
+    doesn't gather in one task.
+    """
+    gram, content, owner, start, _, anchor = columns
+    order = np.argsort(content, kind="stable")
+    same = content[order][1:] == content[order][:-1]
+    some = order[np.r_[False, same] | np.r_[same, False]] if len(order) else order
+    some = some[np.lexsort((start[some], owner[some], content[some]))]
+    new = np.r_[True, content[some][1:] != content[some][:-1]] if len(some) else np.zeros(0, bool)
+    lead = some[np.flatnonzero(new)][np.cumsum(new) - 1] if len(some) else some
+    later = (owner[some] != owner[lead]) | (start[some] != start[lead])
+    copies = some[later]
+    anchor[copies] = -1
+    gram[copies] = mix(content[copies].view(np.uint64),
+                       mix(owner[copies].view(np.uint64), start[copies].view(np.uint64))).view(np.int64)
+
+
 def _find_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        owners = np.asarray(batch.column(0))
+        owners, found = np.asarray(batch.column(0)), []
         data, offsets = text_bytes(batch.column(1))
         for a, b in row_blocks(offsets, BLOCK):
             low, high = int(offsets[a]), int(offsets[b])
-            for part in range(low, max(high - SPAN + 1, low + 1), PART):
-                end = min(part + PART + SPAN - 1, high) if high - low > PART else high
-                at = offsets[a:b + 1] - low if high - low <= PART else np.array([0, end - part])
-                gram, content, rows, start, number, anchor = segments(data[part:end], at)
-                yield arrow_rows(_SEGMENTS, [gram, content, owners[a:b][rows], start + (part - low), number, anchor])
-                if high - low <= PART:
-                    break
+            if high - low <= PART:
+                parts = [(low, high, offsets[a:b + 1] - low)]
+            else:
+                ends = [(at, min(at + PART + SPAN - 1, high)) for at in range(low, high - SPAN + 1, PART)]
+                parts = [(at, end, np.array([0, end - at])) for at, end in ends]
+            for at, end, rows_at in parts:
+                gram, content, rows, start, number, anchor = segments(data[at:end], rows_at)
+                found.append([gram, content, owners[a:b][rows], start + (at - low), number, anchor])
+        if found:
+            columns = [np.concatenate(c) for c in zip(*found)]
+            _mark_copies(columns)
+            yield arrow_rows(_SEGMENTS, columns)
 
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,7 +148,7 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.full(len(gram), first[0])
         first_start = np.where(run >= 0, start[leads[run]], first[1] if first else 0) if len(leads) else \
             np.full(len(gram), first[1])
-        repeat = ~new & ((owner != first_owner) | (start != first_start))
+        repeat = (~new & ((owner != first_owner) | (start != first_start))) | (anchor < 0)
         shared = ~new_gram[leads]
         shared[:-1] |= ~new_gram[leads[1:]]
         out = [[c[repeat] for c in (owner, start, number)] + [np.full(repeat.sum(), -1)]]
@@ -141,15 +169,29 @@ _BODIES = pa.schema([("lead", pa.binary()), ("owner", pa.int64()), ("start", pa.
 
 
 def _cut_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of each listed segment, with the text at its anchor in front."""
+    """The bytes of up to ``TOGETHER`` spans in a row of each listed segment.
+
+    Spans are put together by their distance to the anchor, so equal spans fall into
+    equal places.  The text that all spans of such a place share comes first, short:
+    its beginning and a checksum of the rest.
+    """
+    shared = SPAN - TOGETHER + 1
     for batch in batches:
         for row in (batch.slice(i, 1) for i in range(batch.num_rows)):
             data, _ = text_bytes(row.column(1))
             whole, owner = data.tobytes(), row.column(0)[0].as_py()
-            starts, numbers, anchors = (np.asarray(c) for c in row.column(2)[0].values.flatten())
-            yield arrow_rows(_BODIES, [
-                [whole[s + a:s + a + GRAM] for s, a in zip(starts, anchors)], [owner] * len(starts), starts,
-                [whole[s:s + n + SPAN - 1] for s, n in zip(starts, numbers)]])
+            leads, starts, bodies = [], [], []
+            for segment in row.column(2)[0].as_py():
+                start, end = segment["start"], segment["start"] + segment["number"]
+                anchor = start + segment["anchor"]
+                for place in range((anchor - end + 1) // TOGETHER, (anchor - start) // TOGETHER + 1):
+                    last = anchor - place * TOGETHER
+                    common = whole[last:last + shared]
+                    first = max(start, last - TOGETHER + 1)
+                    leads.append(common[:12] + crc32(common).to_bytes(4, "big"))
+                    starts.append(first)
+                    bodies.append(whole[first:min(end - 1, last) + SPAN])
+            yield arrow_rows(_BODIES, [leads, [owner] * len(starts), starts, bodies])
 
 
 def multikey_groups(text: np.ndarray, places: np.ndarray, length: int = SPAN) -> np.ndarray:
