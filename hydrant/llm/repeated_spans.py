@@ -85,13 +85,13 @@ def segments(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
             numbers, at - starts]
 
 
-def _mark_copies(columns: list[np.ndarray]) -> None:
+def _mark_copies(columns: list[np.ndarray]) -> list[np.ndarray]:
     """Decide on segments whose content comes earlier in the same task.
 
     They get the anchor -1 and a gram of their own, so that a very common text
-    doesn't gather in one task.
+    doesn't gather in one task.  Those that follow each other become one row.
     """
-    gram, content, owner, start, _, anchor = columns
+    gram, content, owner, start, number, anchor = columns
     order = np.argsort(content, kind="stable")
     same = content[order][1:] == content[order][:-1]
     some = order[np.r_[False, same] | np.r_[same, False]] if len(order) else order
@@ -103,6 +103,12 @@ def _mark_copies(columns: list[np.ndarray]) -> None:
     anchor[copies] = -1
     gram[copies] = mix(content[copies].view(np.uint64),
                        mix(owner[copies].view(np.uint64), start[copies].view(np.uint64))).view(np.int64)
+    if not len(copies):
+        return columns
+    follows = np.r_[False, (anchor[1:] < 0) & (anchor[:-1] < 0) & (owner[1:] == owner[:-1])
+                    & (start[1:] == start[:-1] + number[:-1])]
+    first = np.flatnonzero(~follows)
+    return [gram[first], content[first], owner[first], start[first], np.add.reduceat(number, first), anchor[first]]
 
 
 def _find_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,9 +126,7 @@ def _find_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 gram, content, rows, start, number, anchor = segments(data[at:end], rows_at)
                 found.append([gram, content, owners[a:b][rows], start + (at - low), number, anchor])
         if found:
-            columns = [np.concatenate(c) for c in zip(*found)]
-            _mark_copies(columns)
-            yield arrow_rows(_SEGMENTS, columns)
+            yield arrow_rows(_SEGMENTS, _mark_copies([np.concatenate(c) for c in zip(*found)]))
 
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
