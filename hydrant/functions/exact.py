@@ -35,19 +35,19 @@ def from_units(c: Column, scale: int = LITRE_SCALE) -> Column:
     return c.cast("double") / F.lit(float(10**scale))
 
 
-def _floor_div(a: Column, b: Column) -> Column:
-    """Exact floor of ``a / b`` for non-negative ``bigint`` a and positive ``bigint`` b."""
-    return ((a - F.pmod(a, b)) / b).cast("bigint")
+def wide(c: Column) -> Column:
+    """A whole number with room for 38 digits, so that products of network totals don't overflow."""
+    return c.cast("decimal(38,0)")
 
 
 def round_ratio(num: Column, den: Column) -> Column:
     """``num / den`` rounded half away from zero to a whole number, exactly.
 
-    Both arguments are ``bigint``.  NULL when either is NULL or ``den`` is 0.
+    Both arguments are whole numbers.  NULL when either is NULL or ``den`` is 0.
     """
-    a = F.abs(num)
-    b = F.abs(den)
-    q = _floor_div(a * 2 + b, b * 2)
+    a = F.abs(wide(num))
+    b = F.nullif(F.abs(wide(den)), F.lit(0))
+    q = F.call_function("div", a * 2 + b, b * 2)
     sign = F.signum(num) * F.signum(den)
     return F.when(den == 0, F.lit(None).cast("bigint")).otherwise((q * sign.cast("bigint")).cast("bigint"))
 
@@ -57,7 +57,7 @@ def pct_hundredths(part_units: Column, whole_units: Column) -> Column:
 
     NULL when ``whole`` is 0 or NULL (the safe divide of the ledger views).
     """
-    return round_ratio(part_units * F.lit(10000), whole_units)
+    return round_ratio(wide(part_units) * F.lit(10000), whole_units)
 
 
 def mean_hundredths(sum_units: Column, n: Column) -> Column:
@@ -65,11 +65,6 @@ def mean_hundredths(sum_units: Column, n: Column) -> Column:
     return round_ratio(sum_units, n)
 
 
-def round_double(c: Column, places: int) -> Column:
-    """Round a ``double`` half away from zero on its exact decimal value."""
-    return F.round(c.cast("decimal(38,18)"), places).cast("double")
-
-
 def non_negative(c: Column) -> Column:
     """A reading clamped at 0; NULL stays NULL (``greatest`` would turn it into 0)."""
     return F.when(c < F.lit(0), F.lit(0.0)).otherwise(c)

@@ -37,8 +37,8 @@ def conform_ward(raw: Column) -> Column:
     lower-case (``ward central`` -> ``Ward_Central``); other names are kept.
     """
     w = nfkc(F.trim(raw))
-    rest = F.substring(w, 6, 1 << 20)
-    fixed = F.concat(F.lit("Ward_"), F.upper(F.substring(rest, 1, 1)), F.lower(F.substring(rest, 2, 1 << 20)))
+    rest = F.substr(w, F.lit(6))
+    fixed = F.concat(F.lit("Ward_"), F.upper(F.substring(rest, 1, 1)), F.lower(F.substr(rest, F.lit(2))))
     return F.when(F.lower(F.substring(w, 1, 5)).isin("ward_", "ward "), fixed).otherwise(w)
 
 
@@ -68,7 +68,7 @@ def parse_date(raw: Column) -> Column:
 def parse_hour(raw: Column) -> Column:
     """An hour 0 to 23 written as an integer (leading zeros, a trailing ``.0`` allowed); else NULL."""
     t = F.trim(raw)
-    digits = F.regexp_extract(t, r"^([0-9]{1,9})(\.0)?$", 1)
+    digits = F.regexp_extract(t, r"^0*([0-9]{1,2})(\.0)?$", 1)
     h = F.when(digits != "", digits.cast("bigint"))
     return F.when(h.between(0, 23), h)
 

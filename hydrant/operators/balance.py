@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrant.functions import bands
-from hydrant.functions.exact import LITRE_SCALE, from_units, nan_to_null, pct_hundredths, round_ratio, to_units
+from hydrant.functions.exact import LITRE_SCALE, from_units, nan_to_null, pct_hundredths, round_ratio, to_units, wide
 from hydrant.schemas import KEY_DAY, KEY_HOUR
 
 BALANCE_COLUMNS = ["date", "village_ward", "total_pumped", "total_consumed", "non_revenue_water", "leakage_pct"]
@@ -63,8 +63,8 @@ def balance_units(pumps: DataFrame, meters: DataFrame, mode: str = "conserving",
     if mode == "conserving":
         p, c = F.col("p_units"), F.col("c_units")
     elif mode == "as_written":
-        p = F.col("p_units") * F.coalesce(F.col("meter_rows"), F.lit(1))
-        c = F.col("c_units") * F.col("pump_rows")
+        p = wide(F.col("p_units")) * F.coalesce(F.col("meter_rows"), F.lit(1))
+        c = wide(F.col("c_units")) * F.col("pump_rows")
     else:
         raise ValueError(f"unknown balance mode {mode!r}; use 'conserving' or 'as_written'")
     return hours.groupBy(*KEY_DAY).agg(F.sum(p).alias("p_units"), F.sum(c).alias("c_units"))
@@ -205,10 +205,11 @@ def conservation_check(pumps: DataFrame, meters: DataFrame) -> DataFrame:
 def loss_trend(balance: DataFrame, threshold: float = 20) -> DataFrame:
     """Per ward-day: the loss percentage, its change from the ward's previous day and the run above threshold.
 
-    ``prev_leakage_pct`` is the ward's previous ward-day with a balance row;
-    ``change_pct`` the difference (exact, 2 places); ``days_above_threshold``
-    the number of consecutive ward-days up to this one whose loss exceeds
-    ``threshold`` (0 when this one does not; a NULL percentage ends a run).
+    ``prev_leakage_pct`` is the percentage of the calendar day before, NULL when
+    the ward has no row for it; ``change_pct`` the difference (exact, 2 places);
+    ``days_above_threshold`` the number of calendar days in a row up to this one
+    whose loss exceeds ``threshold`` (0 when this one does not; a missing day or
+    a NULL percentage ends a run).
     The window is per ward and ordered by day, so it holds one row per day.
     """
     keyed = balance.where(F.col("date").isNotNull() & F.col("village_ward").isNotNull()).select(
@@ -216,17 +217,17 @@ def loss_trend(balance: DataFrame, threshold: float = 20) -> DataFrame:
     w = Window.partitionBy("village_ward").orderBy("date")
     above = F.coalesce(F.col("leakage_pct") > F.lit(threshold), F.lit(False))
     runs = (keyed.withColumn("above", above)
-            .withColumn("prev_leakage_pct", F.lag("leakage_pct").over(w))
-            .withColumn("run", F.sum(F.when(F.col("above"), 0).otherwise(1)).over(
+            .withColumn("adjacent", F.lag("date").over(w).eqNullSafe(F.date_sub("date", 1)))
+            .withColumn("prev_leakage_pct", F.when(F.col("adjacent"), F.lag("leakage_pct").over(w)))
+            .withColumn("starts", ~F.col("adjacent") | ~F.coalesce(F.lag("above").over(w), F.lit(False)))
+            .withColumn("run", F.sum(F.col("starts").cast("int")).over(
                 w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
     in_run = F.count(F.lit(1)).over(Window.partitionBy("village_ward", "run").orderBy("date").rowsBetween(
         Window.unboundedPreceding, Window.currentRow))
     change = (to_units(F.col("leakage_pct")) - to_units(F.col("prev_leakage_pct"))) / F.lit(100.0)
     return runs.select(
         "date", "village_ward", "leakage_pct", "prev_leakage_pct", change.alias("change_pct"),
-        # A run after the first is opened by the non-exceeding day that counts it, hence the minus one.
-        F.when(F.col("above"), in_run - F.when(F.col("run") > 0, 1).otherwise(0)).otherwise(0).cast("bigint")
-        .alias("days_above_threshold"),
+        F.when(F.col("above"), in_run).otherwise(0).cast("bigint").alias("days_above_threshold"),
     )
 
 
@@ -252,6 +253,6 @@ def balance_from_stats(pumps: DataFrame, stats: DataFrame, mode: str = "conservi
     if mode == "conserving":
         p, c = F.col("p_units"), F.col("c_units")
     else:
-        p = F.col("p_units") * F.coalesce(F.col("meter_rows"), F.lit(1))
-        c = F.col("c_units") * F.col("pump_rows")
+        p = wide(F.col("p_units")) * F.coalesce(F.col("meter_rows"), F.lit(1))
+        c = wide(F.col("c_units")) * F.col("pump_rows")
     return finish_balance(hours.groupBy(*KEY_DAY).agg(F.sum(p).alias("p_units"), F.sum(c).alias("c_units")))

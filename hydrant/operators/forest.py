@@ -78,21 +78,18 @@ def sample_pool(rows: DataFrame, n_rows: int, pool_size: int, seed: int, order_c
     """The ``pool_size`` rows with the smallest hash, numbered 0.. by hash as ``pool_rank``.
 
     A threshold on the hash keeps about ``pool_size + 6 sqrt(pool_size)`` rows
-    in a single narrow pass; the exact top-K runs on those only.  Should the
-    filter keep too few rows (a six-sigma event) the whole table is used.
+    in a single narrow pass, and is raised while it keeps too few.  Each task then
+    ranks its own rows and passes on at most ``pool_size`` of them.
     """
     hashed = rows.withColumn("_h", _row_hash(seed, order_cols))
-    if pool_size < n_rows:
-        frac = min(1.0, (pool_size + 6.0 * math.sqrt(pool_size) + 100.0) / n_rows)
-        cut = int(frac * float(2**53))
-        # The survivors are few (bounded by the pool size): written once, the
-        # large input is hashed in a single pass for both the count and the ranking.
-        survivors = materialize(hashed.where(F.col("_h") < F.lit(cut)), "forest_pool")
-        if survivors.count() < pool_size:
-            survivors = hashed
-    else:
-        survivors = hashed
-    # The window sorts at most pool_size + a few sigma rows: a bounded single task.
+    share = min(1.0, (pool_size + 6.0 * math.sqrt(pool_size) + 100.0) / max(n_rows, 1))
+    while True:
+        survivors = materialize(hashed.where(F.col("_h") < F.lit(int(share * float(2**53)))), "forest_pool")
+        if share >= 1.0 or survivors.count() >= pool_size:
+            break
+        share = min(1.0, 4 * share)
+    # Repeated rows share a hash, so many rows may pass: the limit bounds what the window sorts.
+    survivors = survivors.orderBy("_h", *order_cols).limit(pool_size)
     w = Window.orderBy("_h", *order_cols)
     return (survivors.withColumn("pool_rank", F.row_number().over(w) - 1)
             .where(F.col("pool_rank") < pool_size).drop("_h"))

@@ -8,6 +8,7 @@ WITH m AS (
 ),
 d AS (SELECT village_ward, date, SUM(usable) AS r FROM m GROUP BY ALL),
 k AS (SELECT village_ward, COUNT(DISTINCT meter_id) AS n FROM m GROUP BY ALL)
-SELECT d.date, d.village_ward, CAST(d.r AS BIGINT) AS meters_reporting, CAST(k.n AS BIGINT) AS meters_known,
-       ((2 * d.r * 10000 + k.n) // (2 * k.n)) / 100.0 AS coverage_pct
-FROM d JOIN k ON d.village_ward = k.village_ward
+SELECT a.date, k.village_ward, CAST(COALESCE(d.r, 0) AS BIGINT) AS meters_reporting, CAST(k.n AS BIGINT) AS meters_known,
+       ((2 * COALESCE(d.r, 0) * 10000 + k.n) // (2 * k.n)) / 100.0 AS coverage_pct
+FROM k CROSS JOIN (SELECT DISTINCT date FROM m) AS a
+LEFT JOIN d ON d.village_ward = k.village_ward AND d.date = a.date

@@ -9,6 +9,7 @@ from hydrant.functions.exact import nan_to_null, round_ratio, to_units
 from hydrant.functions.grid import hourly_grid
 from hydrant.functions.text import conform_ward
 from hydrant.operators.balance import meter_hours
+from hydrant.session import materialize
 from hydrant.schemas import HOUSEHOLD_CONSUMPTION, KEY_HOUR
 
 METER_COLUMNS = [f.name for f in HOUSEHOLD_CONSUMPTION.fields]
@@ -126,7 +127,9 @@ def arrival_delays(valid_lines: DataFrame, late_after_hours: int = 24) -> DataFr
 
 
 def meter_coverage(meters: DataFrame) -> DataFrame:
-    """Per ward-day: meters with a usable reading against the meters known for the ward.
+    """Per ward and day with any reading in the network: usable meters against those known for the ward.
+
+    A ward that is silent on a day has a row with no reporting meters.
 
     ``meters_reporting`` counts distinct meters with at least one non-NULL,
     non-NaN reading that day; ``meters_known`` distinct meters seen in the ward
@@ -135,11 +138,14 @@ def meter_coverage(meters: DataFrame) -> DataFrame:
     counts are plain counts of a small relation.
     """
     keyed = meters.where(F.col("date").isNotNull() & F.col("village_ward").isNotNull() & F.col("meter_id").isNotNull())
-    per_meter = keyed.groupBy("village_ward", "date", "meter_id").agg(
-        F.max(nan_to_null(F.col("liters_consumed")).isNotNull().cast("int")).alias("usable"))
+    per_meter = materialize(keyed.groupBy("village_ward", "date", "meter_id").agg(
+        F.max(nan_to_null(F.col("liters_consumed")).isNotNull().cast("int")).alias("usable")), "meter-days")
+    days = [row.date for row in per_meter.select("date").distinct().collect()]  # one for each day of the history
     daily = per_meter.groupBy("village_ward", "date").agg(F.sum("usable").alias("meters_reporting"))
     known = per_meter.groupBy("village_ward").agg(F.countDistinct("meter_id").alias("meters_known"))
-    j = daily.join(known, "village_ward")
+    every_day = known.withColumn("date", F.explode(F.lit(days).cast("array<date>") if days else F.array().cast("array<date>")))
+    j = every_day.join(daily, ["village_ward", "date"], "left").withColumn(
+        "meters_reporting", F.coalesce("meters_reporting", F.lit(0)))
     return j.select(
         "date", "village_ward",
         F.col("meters_reporting").cast("bigint").alias("meters_reporting"),
@@ -154,13 +160,17 @@ def energy_intensity(pumps: DataFrame) -> DataFrame:
 
     Litres are summed in exact hundredths and energy in exact ten-thousandths
     of a kWh; intensities are rounded half away from zero to 4 places and are
-    NULL when no positive volume was pumped.
+    NULL when no positive volume was pumped.  Only readings that have both litres
+    and energy count towards an intensity.
     """
     keyed = pumps.where(F.col("date").isNotNull() & F.col("village_ward").isNotNull() & F.col("pump_id").isNotNull())
+    both = nan_to_null(F.col("liters_pumped")).isNotNull() & nan_to_null(F.col("power_kwh")).isNotNull()
     per_pump = keyed.groupBy("date", "village_ward", "pump_id").agg(
         F.sum(to_units(F.col("liters_pumped"))).alias("l_units"),
-        F.sum(to_units(F.col("power_kwh"), 4)).alias("k_units"))
-    ward = per_pump.groupBy("date", "village_ward").agg(F.sum("l_units").alias("wl"), F.sum("k_units").alias("wk"))
+        F.sum(to_units(F.col("power_kwh"), 4)).alias("k_units"),
+        F.sum(F.when(both, to_units(F.col("liters_pumped")))).alias("l_both"),
+        F.sum(F.when(both, to_units(F.col("power_kwh"), 4))).alias("k_both"))
+    ward = per_pump.groupBy("date", "village_ward").agg(F.sum("l_both").alias("wl"), F.sum("k_both").alias("wk"))
 
     def intensity(k: Column, litres: Column) -> Column:
         # kWh / m3 = (k / 1e4) / (l / 1e5) = 10 k / l, kept to 4 places.
@@ -170,7 +180,7 @@ def energy_intensity(pumps: DataFrame) -> DataFrame:
         "date", "village_ward", "pump_id",
         (F.col("l_units") / F.lit(100.0)).alias("liters_pumped"),
         (F.col("k_units") / F.lit(10000.0)).alias("power_kwh"),
-        intensity(F.col("k_units"), F.col("l_units")).alias("kwh_per_m3"),
+        intensity(F.col("k_both"), F.col("l_both")).alias("kwh_per_m3"),
         intensity(F.col("wk"), F.col("wl")).alias("ward_kwh_per_m3"),
     )
 

@@ -1,5 +1,9 @@
 -- Balance explore by waste band; flags counted per matching ward-day.
-WITH d AS (SELECT * FROM {{balance_with_waste}} AS bw),
+WITH d AS (
+  SELECT b.*, w.waste_category
+  FROM {{water_balance}} AS b
+  JOIN {{waste_index}} AS w ON b.date IS NOT DISTINCT FROM w.date AND b.village_ward IS NOT DISTINCT FROM w.village_ward
+),
 per_cat AS (
   SELECT waste_category, CAST(COUNT(*) AS BIGINT) AS ward_days,
          SUM(CAST(round(total_pumped * 100) AS BIGINT)) / 100.0 AS total_pumped,

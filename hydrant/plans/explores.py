@@ -44,7 +44,8 @@ BALANCE_MEASURES: dict[str, Measure] = {
     "water_balance.avg_leakage_pct": Measure(lambda: exact_mean(F.col("leakage_pct"))),
     "water_balance.total_non_revenue_water": Measure(lambda: exact_sum(F.col("non_revenue_water"))),
     "waste_index.waste_index_score": Measure(lambda: exact_mean(F.col("waste_index_score"))),
-    "waste_index.avg_leakage_pct": Measure(lambda: exact_mean(F.col("leakage_pct"))),
+    "waste_index.avg_leakage_pct": Measure(
+        lambda: exact_mean(F.when(F.col("waste_category").isNotNull(), F.col("leakage_pct")))),
     "water_balance.ward_days": Measure(lambda: F.count(F.lit(1)).cast("bigint")),
     "anomaly_flags.total_anomalies": Measure(_flag_count, needs_flags=True),
     "anomaly_flags.avg_severity": Measure(lambda: F.sum("sev_sum") / F.sum("sev_n"), needs_flags=True),
@@ -73,8 +74,12 @@ FLAG_DIMENSIONS: dict[str, Callable[[], Column]] = {
 }
 
 
+#: Measures whose own name another view uses too.
+_RENAMED = {"waste_index.avg_leakage_pct": "waste_avg_leakage_pct"}
+
+
 def _short(name: str) -> str:
-    return name.split(".", 1)[1]
+    return _RENAMED.get(name, name.split(".", 1)[1])
 
 
 def flags_by_ward_day(flags: DataFrame, dims: Sequence[str] = ()) -> DataFrame:
@@ -90,9 +95,13 @@ def flags_by_ward_day(flags: DataFrame, dims: Sequence[str] = ()) -> DataFrame:
 
 
 def explore_balance(balance_waste: DataFrame, flags: DataFrame | None, by: Sequence[str],
-                    measures: Sequence[str] | None = None, where: Column | None = None) -> DataFrame:
+                    measures: Sequence[str] | None = None, where: Column | None = None,
+                    threshold: float = 20) -> DataFrame:
     """Balance measures grouped by ``by`` (balance, waste or flag dimensions).
 
+    The dimension ``leakage_alert_status`` tells days above ``threshold`` percent
+    loss from the others.
+
     ``balance_waste`` has one row per ward-day with its waste grade.  ``where``
     filters the ward-days before grouping.  Each output row holds ``by`` and
     the requested measures under their short names.
@@ -100,7 +109,9 @@ def explore_balance(balance_waste: DataFrame, flags: DataFrame | None, by: Seque
     names = list(measures or BALANCE_MEASURES)
     flag_dims = [d for d in by if d in FLAG_DIMENSIONS]
     need_flags = bool(flag_dims) or any(BALANCE_MEASURES[m].needs_flags for m in names)
-    days = balance_waste if where is None else balance_waste.where(where)
+    days = balance_waste.withColumn("leakage_alert_status",
+                                    bands.leakage_alert_status(F.col("leakage_pct"), threshold))
+    days = days if where is None else days.where(where)
     if need_flags:
         if flags is None:
             raise ValueError("flag measures or dimensions need the anomaly flags")

@@ -53,17 +53,10 @@ def anomaly_breakdown(flags: DataFrame, ordered: bool = False) -> DataFrame:
 
     ``ordered`` lists types by count, largest first, after the ``ALL`` row.
     """
-    g = flags.rollup("anomaly_type").agg(
-        F.count(F.lit(1)).alias("flag_count"),
-        mean_of(F.col("severity")).alias("avg_severity"),
-        F.grouping("anomaly_type").alias("is_all"),
-    )
-    out = g.select(
-        F.when(F.col("is_all") == 1, F.lit(ALL_TYPES)).otherwise(F.col("anomaly_type")).alias("anomaly_type"),
-        F.col("flag_count").cast("bigint").alias("flag_count"),
-        "avg_severity",
-        "is_all",
-    )
+    measures = [F.count(F.lit(1)).cast("bigint").alias("flag_count"), mean_of(F.col("severity")).alias("avg_severity")]
+    # A rollup has no total row when there are no flags; an aggregate without keys always has.
+    out = flags.groupBy("anomaly_type").agg(*measures, F.lit(0).alias("is_all")).unionByName(
+        flags.agg(*measures, F.lit(1).alias("is_all"), F.lit(ALL_TYPES).alias("anomaly_type")))
     if ordered:
         out = out.orderBy(F.col("is_all").desc(), F.col("flag_count").desc(), "anomaly_type")
     return out.drop("is_all")
@@ -187,14 +180,13 @@ def _balance_measures() -> list[Column]:
 
 def executive_summary(balance: DataFrame) -> DataFrame:
     """Network totals per day (``is_total`` false) and over all ward-days (``is_total`` true)."""
-    g = balance.rollup("date").agg(
-        F.count(F.lit(1)).cast("bigint").alias("ward_days"),
-        *_balance_measures(),
-        exact_mean(F.col("leakage_pct")).alias("avg_leakage_pct"),
-        F.grouping("date").alias("g"),
-    )
-    return g.select("date", (F.col("g") == 1).alias("is_total"), "ward_days", "total_pumped", "total_consumed",
-                    "total_non_revenue_water", "avg_leakage_pct")
+    measures = [F.count(F.lit(1)).cast("bigint").alias("ward_days"), *_balance_measures(),
+                exact_mean(F.col("leakage_pct")).alias("avg_leakage_pct")]
+    # A rollup has no total row when there are no ward-days; an aggregate without keys always has.
+    both = balance.groupBy("date").agg(*measures, F.lit(False).alias("is_total")).unionByName(
+        balance.agg(*measures, F.lit(True).alias("is_total"), F.lit(None).cast("date").alias("date")))
+    return both.select("date", "is_total", "ward_days", "total_pumped", "total_consumed",
+                       "total_non_revenue_water", "avg_leakage_pct")
 
 
 def leakage_heatmap(waste: DataFrame) -> DataFrame:

@@ -11,14 +11,16 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrant import schemas
+from hydrant.functions import bands
 from hydrant.operators import anomalies, approx, balance, demand, faults, forest, hourly, quality
 from hydrant.operators.hourly import FEATURES, model_frame
-from hydrant.plans import daily, jobs, reports
+from hydrant.plans import daily, explores, jobs, reports
 from hydrant.session import materialize
 from hydrant.sources import csv, feeds, store
 from hydrant.sources.tables import Ledger, read_table
@@ -177,7 +179,25 @@ def explore_balance_by_ward(spark: SparkSession, folder: str) -> DataFrame:
 
 def explore_balance_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Per waste band: ward-days, supply, loss and the flags on those ward-days."""
-    return reports.explore_balance_by_category(balance_with_waste(spark, folder), Ledger(spark, folder).flags)
+    days = water_balance(spark, folder)
+    # Graded from its own percentage, a ward-day without a ward still has its band.
+    graded = days.withColumn("waste_category", bands.waste_category(F.col("leakage_pct"))).withColumn(
+        "waste_index_score", balance.waste_score(F.col("leakage_pct")))
+    return reports.explore_balance_by_category(graded, Ledger(spark, folder).flags)
+
+
+def explore_balance(spark: SparkSession, folder: str,
+                    dimensions: tuple[str, ...] = ("leakage_alert_status", "anomaly_type"),
+                    measures: tuple[str, ...] = (
+                        "water_balance.total_pumped", "water_balance.total_consumed",
+                        "water_balance.total_non_revenue_water", "water_balance.avg_leakage_pct",
+                        "waste_index.avg_leakage_pct", "waste_index.waste_index_score",
+                        "anomaly_flags.total_anomalies", "anomaly_flags.avg_severity",
+                        "anomaly_flags.avg_ml_confidence"),
+                    where: str | None = None, threshold: float = 20) -> DataFrame:
+    """Chosen balance, waste and flag measures by chosen dimensions, each ward-day counted once."""
+    return explores.explore_balance(balance_with_waste(spark, folder), Ledger(spark, folder).flags, dimensions,
+                                    measures, F.expr(where) if where else None, threshold)
 
 
 def balance_with_anomalies(spark: SparkSession, folder: str) -> DataFrame:
@@ -254,39 +274,39 @@ def outlier_scores_lineitem(spark: SparkSession, folder: str) -> DataFrame:
 # --- loads, quarantine and merges ----------------------------------------------------------
 #
 # Jobs that write keep their tables under ``<ledger folder>/<job name>/`` unless a
-# ``root`` is given, so that two jobs never overwrite each other's output.
+# ``root`` is given, one for each source folder, so that no job overwrites the output of another.
 
-def _root(spark: SparkSession, job: str, root: str | None) -> str:
-    return root or store.table_location(spark, job)
+def _root(spark: SparkSession, job: str, root: str | None, folder: str) -> str:
+    return root or f"{store.table_location(spark, job)}/{zlib.crc32(folder.encode()):08x}"
 
 
 def load_meter_readings(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Typed meter readings from landed lines, replacing the day-partitioned table."""
-    target = _root(spark, "load_meter_readings", root) + "/household_consumption"
+    target = _root(spark, "load_meter_readings", root, folder) + "/household_consumption"
     return jobs.load_readings(spark, Ledger(spark, folder).meter_feed, feeds.METER, target)
 
 
 def load_pump_readings(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Typed pump readings from landed lines, replacing the day-partitioned table."""
-    target = _root(spark, "load_pump_readings", root) + "/pump_inflow"
+    target = _root(spark, "load_pump_readings", root, folder) + "/pump_inflow"
     return jobs.load_readings(spark, Ledger(spark, folder).pump_feed, feeds.PUMP, target)
 
 
 def quarantine_meter_lines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Rejected meter lines with their reason, appended to the quarantine table."""
-    target = _root(spark, "quarantine", root) + "/meter_lines"
+    target = _root(spark, "quarantine", root, folder) + "/meter_lines"
     return jobs.quarantine(spark, Ledger(spark, folder).meter_feed, feeds.METER, target)
 
 
 def quarantine_pump_lines(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Rejected pump lines with their reason, appended to the quarantine table."""
-    target = _root(spark, "quarantine", root) + "/pump_lines"
+    target = _root(spark, "quarantine", root, folder) + "/pump_lines"
     return jobs.quarantine(spark, Ledger(spark, folder).pump_feed, feeds.PUMP, target)
 
 
 def _merge(spark: SparkSession, folder: str, kind: feeds.FeedKind, job: str, root: str | None) -> DataFrame:
     t = Ledger(spark, folder)
-    base = _root(spark, job, root)
+    base = _root(spark, job, root, folder)
     name = "household_consumption" if kind is feeds.METER else "pump_inflow"
     schema = schemas.HOUSEHOLD_CONSUMPTION if kind is feeds.METER else schemas.PUMP_INFLOW
     target = f"{base}/{name}"
@@ -309,7 +329,7 @@ def upsert_pump_feed(spark: SparkSession, folder: str, root: str | None = None)
 def refresh_report_tables(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Rebuild the four report relations and return their row counts."""
     t = Ledger(spark, folder)
-    return jobs.refresh_report_tables(spark, t.pumps, t.meters, _root(spark, "refresh_report_tables", root))
+    return jobs.refresh_report_tables(spark, t.pumps, t.meters, _root(spark, "refresh_report_tables", root, folder))
 
 
 def daily_ledger_run(spark: SparkSession, folder: str, root: str | None = None,
@@ -339,7 +359,7 @@ def flags_rerun_dates(spark: SparkSession, folder: str, first: str = "2025-03-10
                       root: str | None = None) -> DataFrame:
     """The anomaly flags after re-detecting the dates ``first`` to ``last`` only."""
     t = Ledger(spark, folder)
-    target = _root(spark, "flags_rerun_dates", root) + "/anomaly_flags"
+    target = _root(spark, "flags_rerun_dates", root, folder) + "/anomaly_flags"
     # The stored flags are copied into the writable, day-partitioned table first.
     store.replace_partitioned(t.flags, target, schemas.ANOMALY_FLAGS)
     return jobs.rerun_flags(spark, t.pumps, t.meters, target, first, last)
@@ -348,9 +368,10 @@ def flags_rerun_dates(spark: SparkSession, folder: str, first: str = "2025-03-10
 def one_day_balance(spark: SparkSession, folder: str, day: str = "2025-03-15", root: str | None = None) -> DataFrame:
     """The balance of one day, computed from that day's rows and written over that day's partition."""
     t = Ledger(spark, folder)
-    target = _root(spark, "one_day_balance", root) + "/water_balance"
+    target = _root(spark, "one_day_balance", root, folder) + "/water_balance"
     day_rows = balance.day_balance(t.pumps, t.meters, day)
-    store.overwrite_partitions(day_rows, target)
+    # The day's folder is replaced as a whole, so a day that lost all its rows ends up empty.
+    store.replace_table(day_rows.drop("date"), f"{target}/date={day}")
     return store.read_partitioned(spark, target, day_rows.schema).where(F.col("date") == F.lit(day).cast("date"))
 
 
@@ -358,7 +379,7 @@ def one_day_balance(spark: SparkSession, folder: str, day: str = "2025-03-15", r
 
 def dedup_meter_readings(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Stored meter readings without exact repeats, written as a new day-partitioned table."""
-    target = _root(spark, "dedup_meter_readings", root) + "/household_consumption"
+    target = _root(spark, "dedup_meter_readings", root, folder) + "/household_consumption"
     store.replace_partitioned(quality.dedup_readings(Ledger(spark, folder).meters), target,
                               schemas.HOUSEHOLD_CONSUMPTION)
     return store.read_partitioned(spark, target, schemas.HOUSEHOLD_CONSUMPTION)
@@ -396,21 +417,21 @@ def late_line_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_round_trip(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Meter readings written as CSV with a header and read back with the declared schema."""
-    target = _root(spark, "csv_round_trip", root) + "/household_consumption_csv"
+    target = _root(spark, "csv_round_trip", root, folder) + "/household_consumption_csv"
     csv.write_csv(Ledger(spark, folder).meters, target)
     return csv.read_csv(spark, target, schemas.HOUSEHOLD_CONSUMPTION)
 
 
 def flags_round_trip(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Anomaly flags written under the declared schema and read back."""
-    target = _root(spark, "flags_round_trip", root) + "/anomaly_flags"
+    target = _root(spark, "flags_round_trip", root, folder) + "/anomaly_flags"
     store.replace_table(Ledger(spark, folder).flags, target, schemas.ANOMALY_FLAGS)
     return store.read_stored(spark, target, schemas.ANOMALY_FLAGS)
 
 
 def partitioned_reload(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Meter readings stored one partition per day and read back in their column order."""
-    target = _root(spark, "partitioned_reload", root) + "/household_consumption"
+    target = _root(spark, "partitioned_reload", root, folder) + "/household_consumption"
     store.replace_partitioned(Ledger(spark, folder).meters, target, schemas.HOUSEHOLD_CONSUMPTION)
     return store.read_partitioned(spark, target, schemas.HOUSEHOLD_CONSUMPTION)
 

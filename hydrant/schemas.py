@@ -80,8 +80,3 @@ TABLES = {
     "pump_feed": PUMP_FEED,
     "fault_plan": FAULT_PLAN,
 }
-
-
-def ddl(schema: T.StructType) -> str:
-    """The schema as a DDL string, for ``applyInPandas`` and readers."""
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)

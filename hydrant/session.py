@@ -7,6 +7,7 @@ runs and tests.
 
 from __future__ import annotations
 
+import atexit
 import os
 import tempfile
 import uuid
@@ -56,26 +57,36 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="hydrant-checkpoint-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder
 
 
+#: Intermediate tables of this process, removed when it ends.
+_written: list[tuple[SparkSession, str]] = []
+
+
+def _remove_written() -> None:
+    for spark, path in _written:
+        if spark.sparkContext._jsc is not None:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def materialize(df, name: str = "stage"):
     """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
     This cuts the lineage like ``checkpoint()`` does, but stays columnar: later
     scans prune columns and push filters, and a lost executor costs a re-read
-    of durable files rather than a recomputation.
+    of durable files rather than a recomputation.  The table is removed when this
+    process ends, as lazy results may read it until then.
     """
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tables/{name}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
+    if not _written:
+        atexit.register(_remove_written)
+    _written.append((spark, path))
     return spark.read.schema(df.schema).parquet(path)
-
-
-def apply_job_conf(spark: SparkSession) -> None:
-    """Set the job settings that may change at run time on an existing session."""
-    for k in ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled",
-              "spark.sql.adaptive.skewJoin.enabled", "spark.sql.sources.partitionOverwriteMode"):
-        spark.conf.set(k, JOB_CONF[k])

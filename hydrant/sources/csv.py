@@ -3,8 +3,10 @@
 Written with one header line and no index column; read back with a declared
 schema, never an inferred one.  Spark's CSV writer trims leading and trailing
 spaces by default, which would change ward names such as ``" Ward_1 "``, so
-both directions keep white space as it is.  NULL is written as an empty field
-and NaN as ``NaN``, and both read back as they were.
+both directions keep white space as it is.  NULL is written as an empty field,
+an empty text as a quoted one and NaN as ``NaN``; all read back as they were.
+A text may hold line breaks.  Files with them can't be split for reading, so the
+writer bounds the rows of a file.
 """
 
 from __future__ import annotations
@@ -24,9 +26,14 @@ _OPTIONS = {
 }
 
 
+# Without a null value of their own, empty texts would read back as NULL.
+_READ_OPTIONS = {**_OPTIONS, "nullValue": "\u0001", "multiLine": "true"}
+ROWS_PER_FILE = 1_000_000
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV files with a header to the folder ``path``, replacing it."""
-    df.write.mode("overwrite").options(**_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -36,7 +43,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     inferred 32-bit integers and floats are widened to ``bigint`` and
     ``double`` so that a file of small numbers gets the same types as the tables.
     """
-    reader = spark.read.options(**_OPTIONS)
+    reader = spark.read.options(**_READ_OPTIONS)
     if schema is not None:
         return conform(reader.option("mode", "FAILFAST").schema(schema).csv(path), schema)
     df = reader.option("inferSchema", "true").csv(path)

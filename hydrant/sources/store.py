@@ -53,7 +53,11 @@ def register_table(spark: SparkSession, namespace: str, name: str, path: str,
     if schema is not None:
         columns = "(" + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + ")"
     partitioned = f" PARTITIONED BY (`{partition_by}`)" if partition_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {columns} USING parquet{partitioned} LOCATION '{path}'")
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} holds data of its own and is not replaced")
+        spark.sql(f"DROP TABLE {table}")  # only the entry: the data of an external table stays
+    spark.sql(f"CREATE TABLE {table} {columns} USING parquet{partitioned} LOCATION '{path}'")
     if partition_by:
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     spark.sql(f"REFRESH TABLE {table}")
@@ -104,10 +108,6 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def empty_counts(spark: SparkSession, names: list[str]) -> DataFrame:
-    return spark.createDataFrame([(n, 0) for n in names], "table_name string, row_count bigint")
-
-
 def log_counts(title: str, counts: DataFrame) -> dict[str, int]:
     """Collect a small per-group count table and log it (one line per group)."""
     rows = {r[0]: int(r[1]) for r in counts.collect()}

@@ -24,8 +24,3 @@ def check_sql(name: str, _files: dict[str, pathlib.Path] | None = None) -> str:
     files = _files if _files is not None else sql_files()
     text = files[name].read_text()
     return _PLACEHOLDER.sub(lambda m: "(\n" + check_sql(m.group(1), files) + "\n)", text).strip()
-
-
-def all_check_sql() -> dict[str, str]:
-    files = sql_files()
-    return {name: check_sql(name, files) for name in files}
