@@ -5,8 +5,8 @@ counted over all documents in a hashed table of fixed size.  Each of ``SAMPLES``
 consistent samples of two texts is equal with a probability that is their weighted
 Jaccard similarity.  Samples are banded: texts that agree in a whole band share a
 bucket, and longer runs of samples cut crowded buckets into closer ones.  Every
-member of a bucket is compared with the bucket's first member only, by their full
-weighted similarity, and the links that hold are joined to groups.
+member of a bucket is compared with the bucket's first and last members only, by their
+full weighted similarity, and the links that hold are joined to groups.
 """
 
 from __future__ import annotations
@@ -32,6 +32,11 @@ DEPTHS = (ROWS, 2 * ROWS, 4 * ROWS)
 #: Counters of document frequencies; a shingle's share of the documents is off by at
 #: most the mean number of shingles in a document divided by this.
 COUNTERS = 1 << 20
+#: How much more a shingle of one text weighs than one of all texts.  A large share
+#: would part copies in large groups, whose shared shingles are common for that reason.
+RARITY = 0.05
+#: How much a shingle gains with the logarithm of its occurrences in a text.
+REPEATS = 0.05
 SLOTS = 64
 BLOCK = 1 << 20
 _LEVELS = 4096
@@ -132,7 +137,7 @@ def _add_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def shingle_weights(texts: DataFrame) -> np.ndarray:
-    """The smoothed inverse document frequency of every counter, from 1 (in all texts) to 2."""
+    """The smoothed inverse document frequency of every counter, from 1 (in all texts) up to 1 + RARITY."""
     rows = (texts.mapInArrow(_count_shingles, "slot int, counts binary").repartition("slot")
             .mapInArrow(_add_slots, "slot int, counts binary").collect())
     found = {row.slot: np.frombuffer(row.counts, np.int64) for row in rows}
@@ -140,7 +145,12 @@ def shingle_weights(texts: DataFrame) -> np.ndarray:
         return np.ones(COUNTERS, np.float32)
     number = found[-1][0]
     frequency = np.concatenate([found[slot] for slot in range(SLOTS)])
-    return (1 + np.log1p(number / np.maximum(frequency, 1)) / np.log1p(number)).astype(np.float32)
+    return (1 + RARITY * np.log1p(number / np.maximum(frequency, 1)) / np.log1p(number)).astype(np.float32)
+
+
+def tf_idf(hashes: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """Weights of shingles that occur ``counts`` times; repeats add ever less."""
+    return ((1 + REPEATS * np.log(counts)) * idf[(hashes % np.uint64(COUNTERS)).astype(np.int64)]).astype(np.float32)
 
 
 def signatures(rows: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
@@ -176,8 +186,7 @@ def _buckets(idf) -> Callable:
         for batch in batches:
             for start, end, data, offsets in _blocks(batch.column(1)):
                 rows, hashes, counts = shingles(data, offsets)
-                weights = counts * idf.value[(hashes % np.uint64(COUNTERS)).astype(np.int64)]
-                samples = signatures(rows, hashes, weights.astype(np.float32), end - start)
+                samples = signatures(rows, hashes, tf_idf(hashes, counts, idf.value), end - start)
                 filled = np.flatnonzero(samples.any(axis=1))
                 samples = samples[filled]
                 keys = []
@@ -206,7 +215,7 @@ def _verifier(idf, similarity: float) -> Callable:
     def weighted(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for start, end, data, offsets in _blocks(column):
             rows, hashes, counts = shingles(data, offsets)
-            weights = counts * idf.value[(hashes % np.uint64(COUNTERS)).astype(np.int64)]
+            weights = tf_idf(hashes, counts, idf.value)
             cuts = np.searchsorted(rows, np.arange(end - start + 1))
             for a, b in zip(cuts[:-1], cuts[1:]):
                 yield hashes[a:b], weights[a:b]
@@ -234,8 +243,10 @@ def find_links(docs: DataFrame, text: str = "text", similarity: float = SIMILARI
     rows = materialize(texts.mapInArrow(_buckets(idf), "node binary, keys array<long>"), "samples")
     members = rows.select("node", F.explode("keys").alias("key"))
     first = (members.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"))
-             .where("first < last").select("key", "first"))
-    pairs = materialize(members.join(first, "key").where("node <> first").select("node", "first").distinct(), "pairs")
+             .where("first < last"))
+    pairs = materialize(members.join(first, "key").select("node", F.explode(F.array("first", "last")).alias("other"))
+                        .where("node <> other").select(F.greatest("node", "other").alias("node"),
+                                                       F.least("node", "other").alias("first")).distinct(), "pairs")
     involved = pairs.select("node").union(pairs.select("first")).distinct()
     bodies = materialize(texts.join(involved, "node", "left_semi").dropDuplicates(["node"]), "texts")
     sides = (pairs.join(bodies, "node").withColumnRenamed("text", "text_a")
