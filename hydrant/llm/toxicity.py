@@ -1,10 +1,11 @@
 """Toxicity scores from class-conditional Kneser-Ney character models.
 
 One model is fitted on toxic documents and one on ordinary ones, over all labelled
-documents.  Both back off to the same continuation counts of shorter contexts, so an
-expression that is rare in one class is judged by what both have seen.  A document
-is scored by comparing the two log-likelihoods per character, over the whole text
-and over its most suspicious words, as a few toxic words make a long text toxic.
+documents.  Both judge a character after the whole beginning of its word, and back off
+to the same continuation counts of shorter contexts, so an expression that is rare in
+one class is judged by what both have seen.  A document is scored by comparing the two
+log-likelihoods, per character over the whole text and over its most suspicious words,
+as a few toxic words make a long text toxic.
 """
 
 from __future__ import annotations
@@ -16,17 +17,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .texts import arrow_rows, fold, read_table, row_blocks, text_bytes
+from .texts import arrow_rows, fold, mix, read_table, row_blocks, text_bytes
 
 #: Characters are told apart as 32 symbols: break, a to z, digit, and four kinds of
-#: bytes beyond ASCII.  A model of ``ORDER`` symbols is a table of 32 ** ORDER entries.
+#: bytes beyond ASCII.  The shared counts are of grams of ``ORDER`` symbols.
 ORDER = 4
-CELLS = 32**ORDER
+GRAMS = 32**ORDER
+#: Buckets of word beginnings; each class counts every symbol after each of them.
+BEGINNINGS = 1 << 16
+CELLS = 32 * BEGINNINGS
+#: Counters of one half of the folds: ordinary, toxic, then the grams of both.
+TABLE = 2 * CELLS + GRAMS
 DISCOUNT = 0.75
 SLOTS = 32
 #: Labelled documents that the two decision weights are fitted on, the training bound.
 CALIBRATED = 20_000
 TOP_WORDS = 3
+#: A random value for each symbol at each place of a word; their sum names a beginning.
+_PLACES = np.random.default_rng(20250303).integers(0, 2**63, (64, 32), dtype=np.uint64)
 _SYMBOLS = np.zeros(256, np.int64)
 for _b in range(128):
     if chr(_b).isalpha():
@@ -53,20 +61,34 @@ def grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return found, symbols == 0
 
 
+def after_beginnings(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The cell of each byte: its symbol after the beginning of its word."""
+    symbols, at = _SYMBOLS[data], np.arange(len(data))
+    first = np.r_[True, symbols[:-1] == 0]
+    first[offsets[:-1][offsets[:-1] < len(data)]] = True
+    start = np.maximum.accumulate(np.where(first, at, 0))
+    sums = np.r_[np.uint64(0), np.cumsum(_PLACES[(at - start) % len(_PLACES), symbols], dtype=np.uint64)]
+    bucket = mix(sums[:-1] - sums[start], np.uint64(0)) % np.uint64(BEGINNINGS)
+    return bucket.astype(np.int64) * 32 + symbols
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gram counts of a task for each half of the folds and each class, as slots of the table."""
-    counts = np.zeros((2, 2, CELLS), np.int64)
+    """Counters of a task for each half of the folds, as slots of the table."""
+    counts = np.zeros(2 * TABLE, np.int64)
     seen = False
     for batch in batches:
-        half, toxic = (np.asarray(batch.column(i)) for i in (0, 1))
+        half, toxic = (np.asarray(batch.column(i)).astype(np.int64) for i in (0, 1))
         data, offsets = text_bytes(batch.column(2))
         for a, b in row_blocks(offsets, 1 << 20):
-            found, _ = grams(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-            kind = np.repeat(half[a:b] * 2 + toxic[a:b], np.diff(offsets[a:b + 1]))
-            counts += np.bincount(kind * CELLS + found, minlength=4 * CELLS).reshape(2, 2, CELLS)
+            part, at = data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
+            if len(part):
+                sizes = np.diff(at)
+                table = np.repeat(half[a:b] * TABLE, sizes)
+                np.add.at(counts, table + np.repeat(toxic[a:b] * CELLS, sizes) + after_beginnings(part, at), 1)
+                np.add.at(counts, table + 2 * CELLS + grams(part, at)[0], 1)
             seen = True
     if seen:
-        parts = np.split(counts, SLOTS, axis=2)
+        parts = np.split(counts.reshape(2, TABLE), SLOTS, axis=1)
         yield arrow_rows(pa.schema([("slot", pa.int32()), ("counts", pa.binary())]),
                          [range(SLOTS), [np.ascontiguousarray(part).tobytes() for part in parts]])
 
@@ -81,18 +103,18 @@ def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                      [list(totals), [part.tobytes() for part in totals.values()]])
 
 
-def gram_counts(labelled: DataFrame) -> np.ndarray:
-    """Counts by half, class and gram over all rows ``half, toxic, text``."""
+def count_labelled(labelled: DataFrame) -> np.ndarray:
+    """The counters of both halves over all rows ``half, toxic, text``."""
     rows = (labelled.mapInArrow(_count, "slot int, counts binary").repartition("slot")
             .mapInArrow(_add, "slot int, counts binary").collect())
     if not rows:
-        return np.zeros((2, 2, CELLS), np.int64)
-    return np.concatenate([np.frombuffer(r.counts, np.int64).reshape(2, 2, -1)
-                           for r in sorted(rows, key=lambda r: r.slot)], axis=2)
+        return np.zeros((2, TABLE), np.int64)
+    return np.concatenate([np.frombuffer(r.counts, np.int64).reshape(2, -1)
+                           for r in sorted(rows, key=lambda r: r.slot)], axis=1)
 
 
 def shared_backoff(counts: np.ndarray) -> np.ndarray:
-    """The probability of a symbol after ``ORDER - 1`` others, from continuation counts of both classes."""
+    """The probability of the last of ``ORDER - 1`` symbols, from continuation counts of both classes."""
     found = np.full(32, 1 / 32)
     kinds = counts.reshape((32,) * ORDER) > 0
     for n in range(1, ORDER):
@@ -105,50 +127,61 @@ def shared_backoff(counts: np.ndarray) -> np.ndarray:
     return found
 
 
-def log_ratios(counts: np.ndarray) -> np.ndarray:
-    """For every gram, the log-likelihood of its last symbol under the toxic less the ordinary model."""
-    backoff = shared_backoff(counts.sum(axis=0))
-    logs = []
-    for own in counts.reshape(2, *(32,) * ORDER).astype(float):
-        total = own.sum(axis=-1, keepdims=True)
-        spread = DISCOUNT * (own > 0).sum(axis=-1, keepdims=True)
-        logs.append(np.log(np.where(total > 0, (np.maximum(own - DISCOUNT, 0) + spread * backoff)
-                                    / np.maximum(total, 1), backoff)))
-    return (logs[1] - logs[0]).astype(np.float32).reshape(-1)
+class ClassModels:
+    """The ordinary and the toxic model of ``counts``, one half's counters or the sum of both."""
+
+    def __init__(self, counts: np.ndarray):
+        self.backoff = shared_backoff(counts[2 * CELLS:]).astype(np.float32).reshape(-1)
+        self.direct, self.spread = [], []
+        for own in counts[:2 * CELLS].reshape(2, BEGINNINGS, 32):
+            total = own.sum(axis=1)
+            self.direct.append((np.maximum(own - DISCOUNT, 0) / np.maximum(total, 1)[:, None])
+                               .astype(np.float32).reshape(-1))
+            self.spread.append(np.where(total > 0, DISCOUNT * (own > 0).sum(axis=1) / np.maximum(total, 1), 1)
+                               .astype(np.float32))
+
+    def log_ratios(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each byte its log-likelihood under the toxic less the ordinary model, and whether it is a break."""
+        cells = after_beginnings(data, offsets)
+        codes, breaks = grams(data, offsets)
+        shorter = self.backoff[codes % len(self.backoff)]
+        ordinary, toxic = (direct[cells] + spread[cells // 32] * shorter
+                           for direct, spread in zip(self.direct, self.spread))
+        return np.log(toxic / ordinary).astype(float), breaks
 
 
-def evidence(data: np.ndarray, offsets: np.ndarray, ratios: np.ndarray) -> np.ndarray:
-    """For each text: the mean log ratio per character, and those of its most toxic words, descending."""
+def evidence(data: np.ndarray, offsets: np.ndarray, models: ClassModels) -> np.ndarray:
+    """For each text: the mean log ratio per character, and the weight of its most toxic words, descending."""
     n = len(offsets) - 1
     found = np.zeros((n, 1 + TOP_WORDS))
     if not len(data):
         return found
-    codes, breaks = grams(data, offsets)
-    values = ratios[codes].astype(float)
+    values, breaks = models.log_ratios(data, offsets)
     rows = np.repeat(np.arange(n), np.diff(offsets))
     lengths = np.diff(offsets)
     found[:, 0] = np.bincount(rows, values, n) / np.maximum(lengths, 1)
     # A word ends with the break after it; further breaks are words of their own and count little.
     starts = np.flatnonzero(np.r_[True, breaks[:-1]] | np.r_[True, rows[1:] != rows[:-1]])
     sizes = np.diff(np.r_[starts, len(data)])
-    means = np.add.reduceat(values, starts) / np.maximum(sizes, 6)
-    order = np.lexsort((-means, rows[starts]))
+    # Between sum and mean: long words gather chance evidence, short ones have little.
+    weights = np.add.reduceat(values, starts) / np.sqrt(np.maximum(sizes, 4))
+    order = np.lexsort((-weights, rows[starts]))
     first = np.searchsorted(rows[starts][order], np.arange(n))
     number = np.bincount(rows[starts], minlength=n)
     for k in range(TOP_WORDS):
         has = number > k
-        found[has, 1 + k] = means[order[first[has] + k]]
+        found[has, 1 + k] = weights[order[first[has] + k]]
     return found
 
 
 class ToxicityModel:
-    """Log ratios of all grams, and the weights that turn evidence into a score."""
+    """The models of both classes, and the weights that turn evidence into a score."""
 
-    def __init__(self, ratios: np.ndarray, weights: np.ndarray):
-        self.ratios, self.weights = ratios, weights
+    def __init__(self, models: ClassModels, weights: np.ndarray):
+        self.models, self.weights = models, weights
 
     def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        x = evidence(data, offsets, self.ratios)
+        x = evidence(data, offsets, self.models)
         return 1 / (1 + np.exp(-np.clip(x @ self.weights[:-1] + self.weights[-1], -30, 30)))
 
 
@@ -165,15 +198,15 @@ def fit_weights(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return weights
 
 
-def _evidence_with(ratios) -> Callable:
+def _evidence_with(halves) -> Callable:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             half, toxic = (np.asarray(batch.column(i)) for i in (0, 1))
             data, offsets = text_bytes(batch.column(2))
             for a, b in row_blocks(offsets, 1 << 20):
                 part, at = data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
-                # The half of a document never helped to count the ratios that it is judged by here.
-                both = np.stack([evidence(part, at, r) for r in ratios.value])
+                # The half of a document never helped to count the models that it is judged by here.
+                both = np.stack([evidence(part, at, models) for models in halves.value])
                 own = both[1 - half[a:b], np.arange(b - a)]
                 yield pa.RecordBatch.from_arrays([pa.array(toxic[a:b]), pa.array(list(own))], names=["toxic", "x"])
     return score
@@ -186,14 +219,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id:
     labelled = docs.join(known, docs[doc_id] == known["__id"]).select(
         F.pmod(F.xxhash64(docs[doc_id]), F.lit(2)).cast("int").alias("half"), known["toxic"],
         docs[text].alias("text"))
-    counts = gram_counts(labelled)
-    halves = docs.sparkSession.sparkContext.broadcast([log_ratios(counts[i]) for i in (0, 1)])
+    counts = count_labelled(labelled)
+    halves = docs.sparkSession.sparkContext.broadcast([ClassModels(own) for own in counts])
     number = max(known.count(), 1)
     share = F.pmod(F.xxhash64("text", F.lit(3)), F.lit(1_000_000)) < int(1_000_000 * min(1, CALIBRATED / number))
     frame = (labelled.where(share).mapInArrow(_evidence_with(halves), "toxic int, x array<double>")
                            .limit(2 * CALIBRATED).toPandas())
     x = np.stack(frame.x) if len(frame) else np.zeros((0, 1 + TOP_WORDS))
-    return ToxicityModel(log_ratios(counts.sum(axis=0)), fit_weights(x, frame.toxic.to_numpy(float)))
+    return ToxicityModel(ClassModels(counts.sum(axis=0)), fit_weights(x, frame.toxic.to_numpy(float)))
 
 
 def _scorer(model) -> Callable:
