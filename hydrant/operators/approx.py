@@ -1,9 +1,9 @@
-"""Approximate measures for very large ledgers.
+"""Cheap measures for very large ledgers.
 
-Each estimate comes from a mergeable sketch computed with partial
-aggregation (HyperLogLog++ for distinct counts, the Greenwald-Khanna summary
-behind ``percentile_approx`` for quantiles), so its cost per group does not
-grow with the number of readings.
+Quantiles come from a mergeable sketch computed with partial aggregation (the
+Greenwald-Khanna summary behind ``percentile_approx``), so their cost per group
+does not grow with the number of readings.  Ward-days have few meters each, so
+these are counted exactly: a count for each meter is smaller than a sketch.
 """
 
 from __future__ import annotations
@@ -13,17 +13,19 @@ from pyspark.sql import functions as F
 
 from hydrant.functions.exact import nan_to_null
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
 # Rank accuracy of quantile sketches: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def distinct_meters_daily(meters: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per ward-day: estimated distinct meters (HyperLogLog++) and the exact number of readings."""
-    return meters.groupBy("date", "village_ward").agg(
-        F.approx_count_distinct("meter_id", rsd).cast("bigint").alias("meters_estimate"),
-        F.count(F.lit(1)).cast("bigint").alias("readings"),
+def distinct_meters_daily(meters: DataFrame) -> DataFrame:
+    """Per ward-day: the number of distinct meters and of readings.
+
+    Readings are reduced to one row per meter and day before they are shuffled.
+    """
+    per_meter = meters.groupBy("date", "village_ward", "meter_id").agg(F.count(F.lit(1)).alias("readings"))
+    return per_meter.groupBy("date", "village_ward").agg(
+        F.count("meter_id").cast("bigint").alias("meters_estimate"),
+        F.sum("readings").cast("bigint").alias("readings"),
     )
 
 

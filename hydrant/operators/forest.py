@@ -262,12 +262,18 @@ def score_forest(rows: DataFrame, fit: ForestFit, keep: Sequence[str]) -> DataFr
     return rows.mapInPandas(_scorer(model_b, fit.features, fit.psi, keep), schema)
 
 
-def exact_percentile(df: DataFrame, col: str, q: float, n: int | None = None, accuracy: int = 100_000) -> float | None:
+#: Distinct values that one task may rank.
+RANKED = 100_000
+
+
+def exact_percentile(df: DataFrame, col: str, q: float, n: int | None = None, accuracy: int = 100_000,
+                     ranked: int = RANKED) -> float | None:
     """The linearly interpolated ``q`` quantile of ``col`` (non-NULL, non-NaN), exactly.
 
     ``percentile_approx`` (rank error at most n / accuracy) brackets the two
-    order statistics needed; only the distinct values inside the bracket are
-    ranked, in one bounded task, so no task ever holds the whole column.
+    order statistics needed.  While the bracket holds more than ``ranked``
+    distinct values, it is cut at quantiles of these and the rows of each cut are
+    counted; only the values left are ranked, in one task.
     """
     v = F.nanvl(F.col(col), F.lit(None).cast("double"))
     vals = df.select(v.alias("v")).where(F.col("v").isNotNull())
@@ -279,23 +285,35 @@ def exact_percentile(df: DataFrame, col: str, q: float, n: int | None = None, ac
     k0 = int(math.floor(pos))
     k1 = min(k0 + 1, n - 1)
     frac = pos - k0
-    bounds = vals.agg(F.min("v").alias("mn"), F.max("v").alias("mx")).first()
-    lo, hi, below = bounds["mn"], bounds["mx"], 0
-    # Widen the bracket until it provably holds both order statistics; the last
-    # step is the whole range, reached only if the sketch missed its guarantee.
-    for margin in (3.0 / accuracy, 30.0 / accuracy, 300.0 / accuracy):
-        lo_p, hi_p = max(0.0, q - margin), min(1.0, q + margin)
-        b = vals.agg(F.percentile_approx("v", [lo_p, hi_p], accuracy).alias("b")).first()["b"]
-        counts = vals.agg(F.count_if(F.col("v") < b[0]).alias("below"),
-                          F.count_if(F.col("v") <= b[1]).alias("upto")).first()
-        if counts["below"] <= k0 and counts["upto"] >= k1 + 1:
-            lo, hi, below = b[0], b[1], counts["below"]
+    margin = 3.0 / accuracy
+    ends = vals.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.percentile_approx(
+        "v", [max(0.0, q - margin), min(1.0, q + margin)], accuracy).alias("near")).first()
+    lo, hi, below = ends["lo"], ends["hi"], 0
+    counts = vals.agg(F.count_if(F.col("v") < ends["near"][0]).alias("below"),
+                      F.count_if(F.col("v") <= ends["near"][1]).alias("upto")).first()
+    if counts["below"] <= k0 and counts["upto"] > k1:
+        (lo, hi), below = ends["near"], counts["below"]
+    while True:
+        distinct = vals.where(F.col("v").between(lo, hi)).groupBy("v").count()
+        cuts = distinct.agg(F.count("v").alias("n"), F.percentile_approx(
+            "v", [i / 50 for i in range(1, 50)], 1000).alias("at")).first()
+        if cuts["n"] <= max(ranked, 100):
             break
-    inside = vals.where((F.col("v") >= lo) & (F.col("v") <= hi)).groupBy("v").count()
+        at = sorted(set(cuts["at"]))
+        upto = distinct.agg(*[F.coalesce(F.sum(F.when(F.col("v") < x, F.col("count"))), F.lit(0)) for x in at]).first()
+        start = 0
+        # The last cut with at most k0 rows before it, and the first with more than k1.
+        for x, before in zip(at, upto):
+            if below + before <= k0:
+                lo, start = x, before
+            elif below + before > k1:
+                hi = x
+                break
+        below += start
     w = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = inside.withColumn("cum", F.sum("count").over(w) + F.lit(below))
+    cumulated = distinct.withColumn("cum", F.sum("count").over(w) + F.lit(below))
     # Order statistic k (0-based) is the smallest value whose cumulative count exceeds k.
-    picks = ranked.agg(
+    picks = cumulated.agg(
         F.min(F.when(F.col("cum") > k0, F.col("v"))).alias("v0"),
         F.min(F.when(F.col("cum") > k1, F.col("v"))).alias("v1"),
     ).first()

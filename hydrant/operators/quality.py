@@ -30,31 +30,32 @@ def dedup_readings(meters: DataFrame) -> DataFrame:
 def reading_quality(meters: DataFrame) -> DataFrame:
     """Per ward: rows, NULL / NaN / negative litres, bad hours, extra copies and conflicting re-sends.
 
-    Rows are first reduced to distinct rows with their copy count; every
-    measure is then computed from that one reduced relation.
+    Rows are reduced to distinct rows with their copy count, those to meter-hours,
+    and those to wards, so the table is read once and each step combines before it
+    shuffles.
     """
+    litres, copies = F.col("liters_consumed"), F.col("copies")
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, copies).otherwise(0))
+
     rows = meters.groupBy(*METER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    litres = F.col("liters_consumed")
-    copies = F.col("copies")
-    per_ward = rows.groupBy("village_ward").agg(
+    meter_hours = rows.groupBy("village_ward", "date", "hour", "meter_id").agg(
         F.sum(copies).alias("rows"),
-        F.sum(F.when(litres.isNull(), copies).otherwise(0)).alias("null_liters"),
-        F.sum(F.when(F.isnan(litres), copies).otherwise(0)).alias("nan_liters"),
-        F.sum(F.when(nan_to_null(litres) < 0, copies).otherwise(0)).alias("negative_liters"),
-        F.sum(F.when(~F.col("hour").between(0, 23) | F.col("hour").isNull(), copies).otherwise(0)).alias("bad_hour"),
-        F.count(F.lit(1)).alias("distinct_rows"),
+        rows_where(litres.isNull()).alias("null_liters"),
+        rows_where(F.isnan(litres)).alias("nan_liters"),
+        rows_where(nan_to_null(litres) < 0).alias("negative_liters"),
+        rows_where(~F.col("hour").between(0, 23) | F.col("hour").isNull()).alias("bad_hour"),
+        F.sum(copies - 1).alias("extra_copies"),
+        # At least two values: the extremes differ, or some are missing and some are not.
+        (F.coalesce(F.min(litres) != F.max(litres), F.lit(False))
+         | (F.count(litres).between(1, F.count(F.lit(1)) - 1))).alias("differ"),
     )
-    keyed = rows.where(F.col("date").isNotNull() & F.col("hour").isNotNull() & F.col("meter_id").isNotNull())
-    values = keyed.groupBy("village_ward", "date", "hour", "meter_id").agg(
-        (F.countDistinct(litres) + F.max(litres.isNull().cast("int"))).alias("values"))
-    conflicts = values.where(F.col("values") >= 2).groupBy("village_ward").agg(
-        F.count(F.lit(1)).alias("conflicting_meter_hours"))
-    joined = per_ward.join(conflicts, per_ward["village_ward"].eqNullSafe(conflicts["village_ward"]), "left")
-    return joined.select(
-        per_ward["village_ward"],
-        *[F.col(c).cast("bigint").alias(c) for c in ("rows", "null_liters", "nan_liters", "negative_liters", "bad_hour")],
-        (F.col("rows") - F.col("distinct_rows")).cast("bigint").alias("extra_copies"),
-        F.coalesce(F.col("conflicting_meter_hours"), F.lit(0)).cast("bigint").alias("conflicting_meter_hours"),
+    keyed = F.col("date").isNotNull() & F.col("hour").isNotNull() & F.col("meter_id").isNotNull()
+    return meter_hours.groupBy("village_ward").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in
+          ("rows", "null_liters", "nan_liters", "negative_liters", "bad_hour", "extra_copies")],
+        F.count_if(keyed & F.col("differ")).cast("bigint").alias("conflicting_meter_hours"),
     )
 
 

@@ -76,17 +76,35 @@ class DailyRun:
     def table(self, name: str, schema) -> DataFrame:
         return store.read_partitioned(self.spark, self.path(name), schema)
 
+    def _merge(self, step: str, kind: feeds.FeedKind, name: str, schema, feed: DataFrame) -> None:
+        """Merge one feed; the merged partitions are stored and recorded before any stored one is replaced.
+
+        A run stopped while partitions are replaced publishes the stored ones
+        again, rather than merging into a table that is half replaced.
+        """
+        merged = self._marker(f"{step}_partitions")
+        if not self.done(f"{step}_ready"):
+            new = jobs.merged_partitions(self.spark, feed, kind, self.path(name), self.path(f"quarantine/{kind.name}"),
+                                         self.run_id)
+            store.replace_table(new, merged, schema)
+            self._record(f"{step}_ready", 0)
+        store.overwrite_partitions(store.read_stored(self.spark, merged, schema), self.path(name), schema)
+        self._record(step, self.table(name, schema).count())
+
     def run(self, meter_feed: DataFrame, pump_feed: DataFrame, first_day: str | None = None,
             last_day: str | None = None) -> DataFrame:
-        """Run the steps not yet recorded; returns the recorded steps with their row counts."""
+        """Run the steps not yet recorded; returns the recorded steps with their row counts.
+
+        Detection covers the dates of the landed lines, from ``first_day`` to
+        ``last_day`` where these are given.
+        """
         spark = self.spark
         for step, kind, name, schema, feed in (
             ("merge_meters", feeds.METER, "household_consumption", schemas.HOUSEHOLD_CONSUMPTION, meter_feed),
             ("merge_pumps", feeds.PUMP, "pump_inflow", schemas.PUMP_INFLOW, pump_feed),
         ):
             if not self.done(step):
-                merged = jobs.upsert_readings(spark, feed, kind, self.path(name), self.path(f"quarantine/{kind.name}"))
-                self._record(step, merged.count())
+                self._merge(step, kind, name, schema, feed)
         meters = self.table("household_consumption", schemas.HOUSEHOLD_CONSUMPTION)
         pumps = self.table("pump_inflow", schemas.PUMP_INFLOW)
         if not self.done("report_relations"):
@@ -95,13 +113,12 @@ class DailyRun:
         if not self.done("detection"):
             touched = feeds.valid_readings(feeds.checked(meter_feed, feeds.METER), feeds.METER).select("date") \
                 .unionByName(feeds.valid_readings(feeds.checked(pump_feed, feeds.PUMP), feeds.PUMP).select("date"))
-            span = touched.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
-            lo, hi = first_day or span["lo"], last_day or span["hi"]
-            if lo is not None:
-                flags = jobs.rerun_flags(spark, pumps, meters, self.path("anomaly_flags"), str(lo), str(hi))
-                self._record("detection", flags.count())
-            else:
-                self._record("detection", 0)
+            if first_day is not None:
+                touched = touched.where(F.col("date") >= F.lit(first_day).cast("date"))
+            if last_day is not None:
+                touched = touched.where(F.col("date") <= F.lit(last_day).cast("date"))
+            flags = jobs.replace_flags(spark, pumps, meters, self.path("anomaly_flags"), touched)
+            self._record("detection", flags.count())
         if not self.done("report_tables"):
             bal = spark.read.parquet(self.path("relations/v_water_balance"))
             waste = spark.read.parquet(self.path("relations/v_waste_index"))

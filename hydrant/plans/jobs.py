@@ -71,64 +71,77 @@ def quarantine(spark: SparkSession, feed: DataFrame, kind: feeds.FeedKind, targe
     return bad
 
 
-def upsert_readings(spark: SparkSession, feed: DataFrame, kind: feeds.FeedKind, target: str,
-                    quarantine_target: str | None = None) -> DataFrame:
-    """Merge landed lines into a day-partitioned readings table; the latest arrival per device-hour wins.
+def merged_partitions(spark: SparkSession, feed: DataFrame, kind: feeds.FeedKind, target: str,
+                      quarantine_target: str | None = None, batch_id: str | None = None) -> DataFrame:
+    """The new content of every date partition of ``target`` that landed lines touch; nothing is replaced yet.
 
     For each (date, hour, device) of the valid lines the line with the greatest
     (received_at, source_file, line_no) is kept.  Stored rows with that key are
-    removed (repeats included) and the kept line added; all other stored rows
-    stay exactly as they were.  Only the date partitions holding kept lines are
-    rewritten.  Merging the same lines twice gives the same table.
+    left out (repeats included) and the kept line added; the other stored rows
+    of those dates stay exactly as they are.  Rejected lines go to
+    ``quarantine_target`` under ``batch_id``.
     """
     schema = _table_schema(kind)
     # Lines are checked once; quarantine and merge both read the checked table.
     checked = _cut(feeds.checked(feed, kind))
-    quarantine(spark, feed, kind, quarantine_target, checked=checked)
+    quarantine(spark, feed, kind, quarantine_target, batch_id, checked)
     latest = _cut(feeds.latest_per_key(feeds.valid_readings(checked, kind, with_arrival=True), kind))
     key = ["date", "hour", kind.device]
-    days = latest.select("date").distinct()
-    stored = store.read_partitioned(spark, target, schema)
-    affected = stored.join(F.broadcast(days), "date", "left_semi") if days.count() <= 100_000 else \
-        stored.join(days, "date", "left_semi")
-    tagged = affected.join(latest.select(*key, F.lit(True).alias("_hit")), key, "left")
-    new_partitions = _cut(tagged.where(F.col("_hit").isNull()).drop("_hit")
-                          .unionByName(latest.select(*kind.table_columns)))
+    affected = store.read_partitioned(spark, target, schema).join(latest.select("date").distinct(), "date", "left_semi")
     # One pass over the touched keys gives both counts.
     per_key = affected.groupBy(*key).agg(F.count(F.lit(1)).alias("_stored"))
     counts = latest.select(*key).join(per_key, key, "left").agg(
         F.coalesce(F.sum("_stored"), F.lit(0)).alias("replaced"),
         F.count_if(F.col("_stored").isNull()).alias("inserted")).first()
-    store.overwrite_partitions(new_partitions, target, schema)
-    log.info("%s merge: %d inserted, %d stored rows replaced", _table_name(kind), counts["inserted"],
+    log.info("%s merge: %d to insert, %d stored rows to replace", _table_name(kind), counts["inserted"],
              counts["replaced"])
+    return affected.join(latest.select(*key), key, "left_anti").unionByName(latest.select(*kind.table_columns))
+
+
+def upsert_readings(spark: SparkSession, feed: DataFrame, kind: feeds.FeedKind, target: str,
+                    quarantine_target: str | None = None, batch_id: str | None = None) -> DataFrame:
+    """Merge landed lines into a day-partitioned readings table; the latest arrival per device-hour wins.
+
+    Only the date partitions holding kept lines are rewritten.  Merging the same
+    lines twice gives the same table.  A run that must survive a stop while
+    partitions are replaced stores :func:`merged_partitions` first, as the daily
+    run does.
+    """
+    schema = _table_schema(kind)
+    store.overwrite_partitions(_cut(merged_partitions(spark, feed, kind, target, quarantine_target, batch_id)),
+                               target, schema)
     return store.read_partitioned(spark, target, schema)
 
 
-def rerun_flags(spark: SparkSession, pumps: DataFrame, meters: DataFrame, target: str,
-                first: _dt.date | str, last: _dt.date | str) -> DataFrame:
-    """Re-detect anomalies for the dates ``first`` to ``last`` and replace only those date partitions.
+def replace_flags(spark: SparkSession, pumps: DataFrame, meters: DataFrame, target: str, days: DataFrame) -> DataFrame:
+    """Re-detect anomalies for the dates in ``days`` (one ``date`` column) and replace only those partitions.
 
-    Detection runs on the feature rows of those dates only.  Partitions of
-    other dates (and the NULL-date partition) are not touched; a date in the
-    range that gets no flag is overwritten with an empty partition.
+    Detection runs on the feature rows of those dates only.  Partitions of other
+    dates (and the NULL-date partition) are not touched; a stored date that gets
+    no flag any more is overwritten with an empty partition.
     """
-    lo, hi = F.lit(first).cast("date"), F.lit(last).cast("date")
-    d = anomalies.detect(pumps.where(F.col("date").between(lo, hi)), meters.where(F.col("date").between(lo, hi)))
+    days = days.where(F.col("date").isNotNull()).distinct()
+    d = anomalies.detect(pumps.join(days, "date", "left_semi"), meters.join(days, "date", "left_semi"))
     new = _cut(anomalies.flags_frame(d))
+    # At most one row per stored day that lost all its flags.
+    cleared = (store.read_partitioned(spark, target, schemas.ANOMALY_FLAGS).select("date").distinct()
+               .join(days, "date", "left_semi").join(new.select("date").distinct(), "date", "left_anti").collect())
     store.overwrite_partitions(new, target, schemas.ANOMALY_FLAGS)
-    # At most one row per day of the range.
-    present = {r[0] for r in new.select("date").distinct().collect()}
-    day = _dt.date.fromisoformat(str(first))
-    end = _dt.date.fromisoformat(str(last))
     empty = spark.createDataFrame([], schemas.ANOMALY_FLAGS).drop("date")
-    while day <= end:
-        if day not in present:
-            empty.write.mode("overwrite").parquet(f"{target}/date={day.isoformat()}")
-        day += _dt.timedelta(days=1)
+    for row in cleared:
+        empty.write.mode("overwrite").parquet(f"{target}/date={row['date'].isoformat()}")
     return store.read_partitioned(spark, target, schemas.ANOMALY_FLAGS)
 
 
+def rerun_flags(spark: SparkSession, pumps: DataFrame, meters: DataFrame, target: str,
+                first: _dt.date | str, last: _dt.date | str) -> DataFrame:
+    """:func:`replace_flags` for every date from ``first`` to ``last``."""
+    days = spark.range(1).select(F.explode(F.sequence(
+        F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("interval 1 day"))).alias("date"))
+    inside = F.col("date").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    return replace_flags(spark, pumps.where(inside), meters.where(inside), target, days)
+
+
 REPORT_RELATIONS = ("v_water_balance", "v_midnight_flow", "v_peak_demand", "v_waste_index")
 
 

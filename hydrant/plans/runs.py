@@ -480,7 +480,7 @@ def fault_detection_recall(spark: SparkSession, folder: str) -> DataFrame:
 # --- approximate measures ------------------------------------------------------------------
 
 def approx_distinct_meters_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """Per ward-day: estimated distinct meters (HyperLogLog++) and the exact number of readings."""
+    """Per ward-day: the number of distinct meters and of readings."""
     return approx.distinct_meters_daily(Ledger(spark, folder).meters)
 
 

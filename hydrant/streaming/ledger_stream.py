@@ -118,18 +118,18 @@ def _base_path(layout: StreamLayout, kind: feeds.FeedKind) -> str:
 
 
 def _latest_base(spark: SparkSession, layout: StreamLayout, kind: feeds.FeedKind) -> tuple[DataFrame | None, int]:
-    """The newest compacted snapshot and the last batch it covers (-1 when there is none)."""
-    schema = T.StructType(_readings_schema(kind).fields + [T.StructField("upto", T.LongType())])
+    """The newest finished snapshot and the last batch it covers (-1 when there is none)."""
     try:
-        bases = spark.read.schema(schema).parquet(_base_path(layout, kind))
-        upto = bases.agg(F.max("upto")).first()[0]
+        finished = spark.read.schema("upto bigint").parquet(f"{_base_path(layout, kind)}/finished")
+        upto = finished.agg(F.max("upto")).first()[0]
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None, -1
         raise
     if upto is None:
         return None, -1
-    return bases.where(F.col("upto") == F.lit(upto)).drop("upto"), int(upto)
+    base = spark.read.schema(_readings_schema(kind)).parquet(f"{_base_path(layout, kind)}/upto={int(upto)}")
+    return base, int(upto)
 
 
 def current_readings(spark: SparkSession, layout: StreamLayout, kind: feeds.FeedKind,
@@ -146,7 +146,7 @@ def current_readings(spark: SparkSession, layout: StreamLayout, kind: feeds.Feed
     if base is not None:
         raw = base.unionByName(raw)
     if days is not None:
-        raw = raw.join(F.broadcast(days), "date", "left_semi")
+        raw = raw.join(days, "date", "left_semi")
     latest = feeds.latest_per_key(raw, kind)
     return latest.select(*kind.table_columns, "received_at")
 
@@ -156,8 +156,10 @@ def compact(spark: SparkSession, layout: StreamLayout, kind: feeds.FeedKind) ->
 
     Later reads start from the snapshot and merge only newer batch folders, so
     their cost stops growing with the stream's age.  Nothing is deleted: older
-    snapshots and batch folders are simply no longer read.  Run it between
-    micro-batches (for example from a scheduled job), not concurrently with one.
+    snapshots and batch folders are simply no longer read.  A snapshot counts only
+    once its end is recorded, so one that was stopped half-way is written again.
+    ``start(compact_every=...)`` runs it after every so many micro-batches; a
+    scheduled job may run it between two, but not beside one.
     """
     batches = _read_batches(spark, layout.readings(kind), _readings_schema(kind))
     last = batches.agg(F.max("batch")).first()[0]
@@ -171,6 +173,8 @@ def compact(spark: SparkSession, layout: StreamLayout, kind: feeds.FeedKind) ->
         raw = base.unionByName(raw)
     snapshot = feeds.latest_per_key(raw, kind)
     snapshot.write.mode("overwrite").partitionBy("date").parquet(f"{_base_path(layout, kind)}/upto={int(last)}")
+    spark.createDataFrame([(int(last),)], "upto bigint").coalesce(1).write.mode("append").parquet(
+        f"{_base_path(layout, kind)}/finished")
     return int(last)
 
 
@@ -251,9 +255,8 @@ def hourly_loss_of(pumps: DataFrame, meters: DataFrame) -> DataFrame:
 
 def _refresh_hourly_loss(spark: SparkSession, layout: StreamLayout, hours: DataFrame) -> None:
     days = hours.select("date").distinct()
-    pumps = current_readings(spark, layout, feeds.PUMP, days).join(F.broadcast(hours), ["date", "hour"], "left_semi")
-    meters = current_readings(spark, layout, feeds.METER, days).join(F.broadcast(hours), ["date", "hour"],
-                                                                     "left_semi")
+    pumps = current_readings(spark, layout, feeds.PUMP, days).join(hours, ["date", "hour"], "left_semi")
+    meters = current_readings(spark, layout, feeds.METER, days).join(hours, ["date", "hour"], "left_semi")
     loss = hourly_loss_of(pumps, meters)
     (loss.repartition("date", "hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date", "hour").parquet(layout.derived(HOURLY_LOSS)))
@@ -272,7 +275,7 @@ BatchHook = Callable[[int, str], None]
 
 
 def _process(spark: SparkSession, layout: StreamLayout, kinds: Sequence[feeds.FeedKind], outputs: Sequence[str],
-             hook: BatchHook | None):
+             hook: BatchHook | None, compact_every: int | None):
     def run(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         cached = [batch]
@@ -303,6 +306,9 @@ def _process(spark: SparkSession, layout: StreamLayout, kinds: Sequence[feeds.Fe
                     night_days = hours.where(F.col("hour").between(*demand.NIGHT_HOURS)).select("date").distinct()
                     if night_days.count() > 0:
                         _refresh_night_flow(spark, layout, night_days)
+            if compact_every and (batch_id + 1) % compact_every == 0:
+                for kind in kinds:
+                    compact(spark, layout, kind)
             if hook is not None:
                 hook(batch_id, "derived")
         finally:
@@ -323,13 +329,15 @@ def start(
     processing_time: str | None = None,
     hook: BatchHook | None = None,
     name: str | None = None,
+    compact_every: int | None = 50,
 ) -> StreamingQuery:
     """Start a ledger stream over the landing folders given.
 
     ``available_now`` processes every landed file and stops (scheduled runs);
     otherwise ``processing_time`` sets the trigger interval of a continuous
     run.  ``hook(batch_id, stage)`` is called after the ingest writes and after
-    the derived refresh of each micro-batch.
+    the derived refresh of each micro-batch.  After every ``compact_every``
+    micro-batches the current readings are written as one snapshot.
     """
     kinds, parts = [], []
     for kind, landing in ((feeds.METER, meter_landing), (feeds.PUMP, pump_landing)):
@@ -345,7 +353,7 @@ def start(
     lines = parts[0]
     for p in parts[1:]:
         lines = lines.unionByName(p)
-    writer = lines.writeStream.foreachBatch(_process(spark, layout, kinds, outputs, hook)).option(
+    writer = lines.writeStream.foreachBatch(_process(spark, layout, kinds, outputs, hook, compact_every)).option(
         "checkpointLocation", layout.checkpoint)
     if name:
         writer = writer.queryName(name)

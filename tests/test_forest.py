@@ -86,6 +86,9 @@ def test_exact_percentile_matches_numpy(spark, q):
     df = spark.createDataFrame([(float(v),) for v in vals] + [(None,), (float("nan"),)], "v double")
     got = forest.exact_percentile(df, "v", q, accuracy=200)
     assert math.isclose(got, float(np.quantile(vals, q)), rel_tol=1e-12, abs_tol=1e-12)
+    # So rough a bracket holds many values, which are narrowed down before they are ranked.
+    narrowed = forest.exact_percentile(df, "v", q, accuracy=4, ranked=100)
+    assert math.isclose(narrowed, float(np.quantile(vals, q)), rel_tol=1e-12, abs_tol=1e-12)
 
 
 def test_outlier_share_near_contamination(spark):

@@ -158,3 +158,47 @@ def test_daily_run_resumes_after_a_failed_step(spark, folder, tmp_path):
         a = spark.read.parquet(f"{clean_root}/{table}")
         b = spark.read.parquet(f"{broken_root}/{table}")
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_daily_run_stopped_while_partitions_are_replaced(spark, folder, tmp_path, monkeypatch):
+    from hydrant.plans import daily
+    from hydrant.sources import store
+
+    t = Ledger(spark, folder)
+    roots = [str(tmp_path / "clean"), str(tmp_path / "stopped")]
+    for root in roots:
+        daily.prepare(spark, root, t.meters, t.pumps, t.flags)
+    # One made-up line far in the past: only its own date is touched besides the others.
+    old = t.meter_feed.where(F.col("date") == "2025-03-05").limit(1).withColumn("date", F.lit("1925-03-31"))
+    lines = t.meter_feed.unionByName(old)
+    daily.DailyRun(spark, roots[0], "r").run(lines, t.pump_feed)
+    replace = store.overwrite_partitions
+
+    def stop_half_way(df, path, schema=None, by="date"):
+        # Every touched partition has lost its rows when the run stops.
+        for row in df.select(by).distinct().collect():
+            df.limit(0).drop(by).write.mode("overwrite").parquet(f"{path}/{by}={row[0]}")
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(store, "overwrite_partitions", stop_half_way)
+    with pytest.raises(RuntimeError, match="stopped"):
+        daily.DailyRun(spark, roots[1], "r").run(lines, t.pump_feed)
+    monkeypatch.setattr(store, "overwrite_partitions", replace)
+    daily.DailyRun(spark, roots[1], "r").run(lines, t.pump_feed)
+    for table in ("household_consumption", "pump_inflow", "anomaly_flags", "quarantine/meter"):
+        a, b = (spark.read.parquet(f"{root}/{table}") for root in roots)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
+
+
+def test_reading_quality_by_hand(spark):
+    from hydrant.operators import quality
+
+    day = dt.date(2025, 3, 1)
+    rows = [(day, 1, "A", "M1", "H", 5.0), (day, 1, "A", "M1", "H", 5.0), (day, 1, "A", "M1", "H", 6.0),
+            (day, 2, "A", "M1", "H", None), (day, 2, "A", "M1", "H", 1.0), (day, 3, "A", "M1", "H", None),
+            (day, 3, "A", "M1", "H2", None), (None, 3, "A", "M1", "H", 1.0), (None, 3, "A", "M1", "H", 2.0),
+            (day, 30, None, "M2", "H", float("nan")), (day, None, None, "M2", "H", -1.0)]
+    found = {r.village_ward: tuple(r)[1:] for r in quality.reading_quality(
+        spark.createDataFrame(rows, schemas.HOUSEHOLD_CONSUMPTION)).collect()}
+    # rows, missing, NaN, negative, bad hours, extra copies, conflicting meter-hours
+    assert found == {"A": (9, 3, 0, 0, 0, 1, 2), None: (2, 0, 1, 1, 2, 0, 0)}
