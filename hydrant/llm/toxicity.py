@@ -72,6 +72,16 @@ def after_beginnings(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return bucket.astype(np.int64) * 32 + symbols
 
 
+def _pack(counts: np.ndarray) -> bytes:
+    """Most counters of a task are 0, so they are compressed before they travel."""
+    return pa.compress(np.ascontiguousarray(counts, np.int64).tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    size = 2 * TABLE // SLOTS * 8
+    return np.frombuffer(pa.decompress(packed, size, codec="zstd", asbytes=True), np.int64)
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counters of a task for each half of the folds, as slots of the table."""
     counts = np.zeros(2 * TABLE, np.int64)
@@ -90,17 +100,17 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if seen:
         parts = np.split(counts.reshape(2, TABLE), SLOTS, axis=1)
         yield arrow_rows(pa.schema([("slot", pa.int32()), ("counts", pa.binary())]),
-                         [range(SLOTS), [np.ascontiguousarray(part).tobytes() for part in parts]])
+                         [range(SLOTS), [_pack(part) for part in parts]])
 
 
 def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
         for slot, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-            part = np.frombuffer(counts.as_py(), np.int64)
+            part = _unpack(counts.as_py())
             totals[slot] = totals[slot] + part if slot in totals else part
     yield arrow_rows(pa.schema([("slot", pa.int32()), ("counts", pa.binary())]),
-                     [list(totals), [part.tobytes() for part in totals.values()]])
+                     [list(totals), [_pack(part) for part in totals.values()]])
 
 
 def count_labelled(labelled: DataFrame) -> np.ndarray:
@@ -109,7 +119,7 @@ def count_labelled(labelled: DataFrame) -> np.ndarray:
             .mapInArrow(_add, "slot int, counts binary").collect())
     if not rows:
         return np.zeros((2, TABLE), np.int64)
-    return np.concatenate([np.frombuffer(r.counts, np.int64).reshape(2, -1)
+    return np.concatenate([_unpack(r.counts).reshape(2, -1)
                            for r in sorted(rows, key=lambda r: r.slot)], axis=1)
 
 
@@ -216,7 +226,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id:
     """Fit both models on every labelled row of ``docs`` and the decision on at most ``CALIBRATED``."""
     known = labels.where(F.col("toxic").isNotNull()).groupBy(F.col("doc_id").alias("__id")).agg(
         F.max(F.when(F.col("toxic") > 0, 1).otherwise(0)).alias("toxic"))
-    labelled = docs.join(known, docs[doc_id] == known["__id"]).select(
+    # The same join at every size: labels have no size bound that would let them be broadcast.
+    labelled = docs.join(known.hint("merge"), docs[doc_id] == known["__id"]).select(
         F.pmod(F.xxhash64(docs[doc_id]), F.lit(2)).cast("int").alias("half"), known["toxic"],
         docs[text].alias("text"))
     counts = count_labelled(labelled)
