@@ -5,8 +5,10 @@ counted over all documents in a hashed table of fixed size.  Each of ``SAMPLES``
 consistent samples of two texts is equal with a probability that is their weighted
 Jaccard similarity.  Samples are banded: texts that agree in a whole band share a
 bucket, and longer runs of samples cut crowded buckets into closer ones.  Every
-member of a bucket is compared with the bucket's first and last members only, by their
-full weighted similarity, and the links that hold are joined to groups.
+member of a bucket is first compared with the bucket's first and last members, by their
+full weighted similarity.  Where that leaves members of a bucket apart, each is compared
+with all texts of other groups that can still be similar enough, which their rarest
+shingles tell exactly.  The links that hold are joined to groups.
 """
 
 from __future__ import annotations
@@ -38,6 +40,10 @@ RARITY = 0.05
 #: How much a shingle gains with the logarithm of its occurrences in a text.
 REPEATS = 0.05
 SLOTS = 64
+#: By how much bounds on a similarity are loosened, for rounding.
+SLACK = 1e-4
+#: With how many others a text is compared before groups are joined anew; then ever more.
+PARTNERS = 4
 BLOCK = 1 << 20
 _LEVELS = 4096
 _RANDOM = np.random.default_rng(20250302)
@@ -235,6 +241,86 @@ def node_of(text: Column) -> Column:
     return F.unhex(F.md5(F.coalesce(text, F.lit("")).cast("binary")))
 
 
+def _marks(idf, order, similarity: float) -> Callable:
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end, data, offsets in _blocks(batch.column(3)):
+                rows, hashes, counts = shingles(data, offsets)
+                weights = tf_idf(hashes, counts, idf.value).astype(float)
+                rarity = order.value[(hashes % np.uint64(COUNTERS)).astype(np.int64)]
+                by = np.lexsort((hashes, -rarity, rows))
+                rows, hashes, weights = rows[by], hashes[by], weights[by]
+                totals = np.bincount(rows, weights, end - start)
+                ahead = np.cumsum(weights) - weights
+                left = totals[rows] - ahead + ahead[np.searchsorted(rows, rows)]
+                shown = np.flatnonzero(left >= (similarity - SLACK) * totals[rows])
+                at = pa.array(rows[shown] + start)
+                yield pa.RecordBatch.from_arrays(
+                    [*(c.take(at) for c in batch.columns[:3]), pa.array(hashes[shown].astype(np.int64)),
+                     pa.array(totals[rows[shown]]), pa.array(left[shown])],
+                    names=["node", "root", "size", "shingle", "total", "left"])
+    return mark
+
+
+def unsettled(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """Texts that share a bucket with others they were not compared with, where not all are one group.
+
+    ``pairs`` are the comparisons made, ``node, first``: all others of a bucket are with its first member.
+    """
+    above = roots.select(F.col("node").alias("first"), F.col("root").alias("above"))
+    known = (pairs.join(roots, "node", "left").join(above, "first", "left")
+             .withColumn("apart", ~F.coalesce(F.col("root") == F.col("above"), F.lit(False))))
+    crowded = (known.groupBy("first").agg(F.count("*").alias("others"), F.max("apart").alias("apart"))
+               .where("others > 2 and apart").select("first"))
+    return pairs.join(crowded, "first", "left_semi").select("node").distinct()
+
+
+def possible_pairs(texts: DataFrame, roots: DataFrame, idf, similarity: float) -> DataFrame:
+    """All pairs ``node, first`` of ``texts`` in different groups that can reach ``similarity``.
+
+    ``shared`` counts their common rare shingles.
+
+    With the shingles of every text in one order, two texts share nothing before their
+    first common shingle.  So the weight from there on bounds what they share, and only
+    shingles at the beginning of a text leave enough of it.  The rarest come first.
+    """
+    context = texts.sparkSession.sparkContext
+    order = context.broadcast(shingle_weights(texts.select("text")))
+    sizes = roots.groupBy("root").agg(F.count("*").alias("size"))
+    placed = texts.join(roots.join(sizes, "root"), "node", "left").select(
+        "node", F.coalesce("root", "node").alias("root"), F.coalesce("size", F.lit(1)).alias("size"), "text")
+    marks = materialize(placed.mapInArrow(
+        _marks(idf, order, similarity),
+        "node binary, root binary, size long, shingle long, total double, left double"), "marks")
+    # The largest group at a shingle is never held against itself.
+    mixed = (marks.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"),
+                                          F.max(F.struct("size", "root")).alias("main"))
+             .where("low < high").select("shingle", F.col("main.root").alias("main")))
+    shared = materialize(marks.join(mixed, "shingle").drop("size"), "shared-marks")
+    one, two = shared.where("root <> main").alias("one"), shared.alias("two")
+    enough = (similarity - SLACK) / (1 + similarity) * (F.col("one.total") + F.col("two.total"))
+    return (one.join(two, (F.col("one.shingle") == F.col("two.shingle")) & (F.col("one.root") != F.col("two.root"))
+                     & ((F.col("two.root") == F.col("two.main")) | (F.col("one.node") < F.col("two.node")))
+                     & (F.least("one.left", "two.left") >= enough))
+            .groupBy(F.col("one.node").alias("node"), F.col("two.node").alias("first"))
+            .agg(F.count("*").alias("shared")))
+
+
+def between_groups(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The rows of ``pairs`` whose texts are not in one group."""
+    above = roots.select(F.col("node").alias("first"), F.col("root").alias("above"))
+    return (pairs.join(roots, "node", "left").join(above, "first", "left")
+            .where(F.coalesce("root", "node") != F.coalesce("above", "first")).select(pairs.columns))
+
+
+def compare(pairs: DataFrame, bodies: DataFrame, idf, similarity: float) -> DataFrame:
+    """The pairs ``node, first`` whose texts are similar enough, as links ``a, b``."""
+    sides = (pairs.join(bodies, "node").withColumnRenamed("text", "text_a")
+             .join(bodies.select(F.col("node").alias("first"), F.col("text").alias("text_b")), "first")
+             .select("node", "first", "text_a", "text_b"))
+    return sides.mapInArrow(_verifier(idf, similarity), "a binary, b binary")
+
+
 def find_links(docs: DataFrame, text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """Links ``a, b`` between different texts whose weighted similarity reaches ``similarity``."""
     context = docs.sparkSession.sparkContext
@@ -249,10 +335,26 @@ def find_links(docs: DataFrame, text: str = "text", similarity: float = SIMILARI
                                                        F.least("node", "other").alias("first")).distinct(), "pairs")
     involved = pairs.select("node").union(pairs.select("first")).distinct()
     bodies = materialize(texts.join(involved, "node", "left_semi").dropDuplicates(["node"]), "texts")
-    sides = (pairs.join(bodies, "node").withColumnRenamed("text", "text_a")
-             .join(bodies.select(F.col("node").alias("first"), F.col("text").alias("text_b")), "first")
-             .select("node", "first", "text_a", "text_b"))
-    return sides.mapInArrow(_verifier(idf, similarity), "a binary, b binary")
+    links = materialize(compare(pairs, bodies, idf, similarity), "near-links")
+    roots = connected_components(links)
+    rest = materialize(unsettled(pairs, roots), "unsettled")
+    crowded = bodies.join(rest, "node", "left_semi")
+    open_pairs = materialize(possible_pairs(crowded, roots, idf, similarity), "open-pairs")
+    # The most promising pairs come first, as a link makes all others between its groups needless.
+    most = PARTNERS
+    while not open_pairs.isEmpty():
+        ranked = open_pairs.withColumn("rank", F.expr(
+            "row_number() over (partition by node order by shared desc, xxhash64(node, first))"))
+        ranked = materialize(ranked, "ranked-pairs")
+        found = materialize(compare(ranked.where(F.col("rank") <= most), bodies, idf, similarity), "near-links")
+        links = links.union(found)
+        open_pairs = ranked.where(F.col("rank") > most).drop("rank")
+        if not found.isEmpty():
+            roots = connected_components(links)
+            open_pairs = between_groups(open_pairs, roots)
+        open_pairs = materialize(open_pairs, "open-pairs")
+        most *= 8
+    return links
 
 
 def find_near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",

@@ -68,3 +68,13 @@ def test_components_of_long_paths(spark):
     links = [(i, i + 1) for i in range(60) if i != 30] + [(100, 100), (7, 3)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert {r.node: r.root for r in found} == {**{i: 0 if i <= 30 else 31 for i in range(61)}, 100: 100}
+
+
+def test_copies_in_a_crowd_on_one_template_are_found(docs_of):
+    rng = random.Random(8)
+    template, rows = random_text(rng, 170), []
+    for pair in range(300):  # about 0.74 alike, but for the two of a pair
+        base = f"{template} {random_text(rng, 30)}"
+        rows += [(2 * pair, base), (2 * pair + 1, edited(rng, base, 3))]
+    found = find_near_copies(docs_of(rows)).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: i // 2 * 2 for i in range(600)}
