@@ -146,19 +146,20 @@ class LanguageModel:
 
 def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang",
                   per_language: int = PER_LANGUAGE) -> LanguageModel:
-    """Train on at most ``per_language`` documents of each language in ``docs``.
+    """Train on at most ``per_language`` different texts of each language in ``docs``.
 
-    The documents are chosen by a hash of their text, so the choice depends on
+    The texts are chosen by a hash of their text, so the choice depends on
     neither order nor partitions; each is read as a whole.
     """
     labelled = (docs.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
                 .select(F.col(lang).alias("language"), F.xxhash64(text).alias("print"), F.col(text).alias("text")))
-    counts = {r.language: r["count"] for r in labelled.groupBy("language").count().collect()}
+    counts = {r.language: r["count"]
+              for r in labelled.select("language", "print").distinct().groupBy("language").count().collect()}
     languages = sorted(counts)
     # Twice the share that is needed, then the exact number: only few rows are sorted.
     share = F.coalesce(*[F.when(F.col("language") == x, F.lit(min(1.0, 2 * per_language / n + 100 / n)))
                          for x, n in counts.items()], F.lit(0.0))
-    ranked = (labelled.where(F.pmod("print", F.lit(1_000_000)) < share * 1_000_000)
+    ranked = (labelled.where(F.pmod("print", F.lit(1_000_000)) < share * 1_000_000).distinct()
               .withColumn("rank", F.expr("row_number() over (partition by language order by print, text)"))
               .where(F.col("rank") <= per_language))
     families = sorted({family(x) for x in languages})

@@ -1,7 +1,9 @@
 import random
 
 import numpy as np
+import pandas as pd
 
+from hydrant.llm import language_id
 from hydrant.llm.language_id import fit_languages, keep_known_languages, predict_languages
 
 from .conftest import ODD_TEXTS
@@ -38,3 +40,13 @@ def test_few_or_no_languages(docs_of):
     one = docs_of([(1, "abc", "en"), (2, "", None), (3, "xyz", None)])
     assert sorted((r.doc_id, r.lang) for r in keep_known_languages(one).collect()) == [(1, "en"), (3, "en")]
     assert keep_known_languages(docs_of([])).count() == 0
+
+
+def test_copies_take_one_place_in_training(docs_of, monkeypatch):
+    def count_texts(frame):
+        number = np.array([0, frame.text.nunique()], np.float32)
+        return pd.DataFrame({"machine": [frame.machine.iloc[0]], "weights": [number.tobytes()]})
+
+    monkeypatch.setattr(language_id, "_train", count_texts)
+    rows = [(i, f"{lang} text {i % 20}", lang) for lang in ("en", "fr") for i in range(1000)]
+    assert fit_languages(docs_of(rows), per_language=15).bias.tolist() == [30, 30]
