@@ -62,7 +62,6 @@ class PieceModel:
         self.neighbours: dict[tuple[str, str], bool] = {}
         self.edges: dict[str, tuple[list, list]] = {}
         self.units: dict[str, bytes] = {}
-        self.lossy: set[str] = set()
 
     def merged(self, text: str, until: int = 1) -> list[str]:
         """The parts of a short text after merging the best pair until ``until`` are left."""
@@ -180,25 +179,20 @@ class PieceModel:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text, without begin and end marks."""
-        return self.encode_checked(text)[0]
-
-    def encode_checked(self, text: str) -> tuple[np.ndarray, bool]:
-        """The ids of a whole text, and whether they decode to it.
-
-        Every stretch is decoded once, when it is first met.
-        """
         if not text:
-            return np.zeros(0, np.int32), True
+            return np.zeros(0, np.int32)
         units = BOUNDARY.split(text.replace(SPACE, " "))
         known = self.units
         for unit in set(units).difference(known):
             if len(known) > CACHE_SIZE:
                 known = self.units = {u: known[u] for u in set(units) if u in known}
             known[unit] = self.unit_ids(unit)
-            if self.decode(np.frombuffer(known[unit], np.int32).tolist()) != unit:
-                self.lossy.add(unit)
-        exact = SPACE not in text and self.lossy.isdisjoint(units)
-        return np.frombuffer(b"".join([known[u] for u in units]), np.int32), exact
+        return np.frombuffer(b"".join([known[u] for u in units]), np.int32)
+
+    def encode_checked(self, text: str) -> tuple[np.ndarray, bool]:
+        """The ids of a whole text, and whether decoding them gives it back."""
+        ids = self.encode(text)
+        return ids, self.decode(ids.tolist()) == text
 
     def decode(self, ids) -> str:
         """The text of ``ids``; the space that encoding puts in front is taken off again."""

@@ -55,3 +55,11 @@ def test_ids_are_committed_before_a_long_text_ends(monkeypatch):
     text = "somelongwordwithoutspaces" * 400
     assert "".join(model.search(text)) == text
     assert len(widths) > 50 and max(widths) < 4 * sentence_pieces.STEP
+
+
+def test_every_text_is_decoded_to_check_it():
+    with open(os.path.join(FOLDER, "piece_bpe_32k.model"), "rb") as file:
+        model = PieceModel(file.read())
+    assert model.encode_checked("one text")[1]
+    model.outputs = [b"?"] * len(model.outputs)
+    assert not model.encode_checked("one text")[1]
