@@ -14,7 +14,7 @@ from hydrant.session import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that have a language; texts without a letter go."""
+    """Documents with the language they are in; texts without a letter go."""
     return language_id.keep_known_languages(docs)
 
 

@@ -32,6 +32,8 @@ GRAMS = (1, 2, 3, 4)
 #: Documents of each language that the machines learn from, the training bound.
 PER_LANGUAGE = 600
 EPOCHS = 12
+#: From this score on, the language found in a text counts more than the stored one.
+CLEAR = 0.95
 UNKNOWN = "und"
 
 
@@ -215,10 +217,15 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text",
 
 
 def keep_known_languages(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-    """``docs`` without texts that have no language, with ``lang`` set where it was null."""
+    """``docs`` with the language that each text is in, without texts that have no letter.
+
+    ``lang`` is set where it was null, and corrected where the text is clearly in
+    another language.  Only texts without any letter, null and empty ones included, go.
+    """
     found = predict_languages(docs, fit_languages(docs, text, lang), text, keep=tuple(docs.columns))
+    stored = F.when(F.col("score") < CLEAR, F.col(lang))
     return (found.where(F.col("lang_pred") != UNKNOWN)
-            .withColumn(lang, F.coalesce(lang, "lang_pred")).select(docs.columns))
+            .withColumn(lang, F.coalesce(stored, "lang_pred")).select(docs.columns))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

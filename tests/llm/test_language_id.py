@@ -50,3 +50,11 @@ def test_copies_take_one_place_in_training(docs_of, monkeypatch):
     monkeypatch.setattr(language_id, "_train", count_texts)
     rows = [(i, f"{lang} text {i % 20}", lang) for lang in ("en", "fr") for i in range(1000)]
     assert fit_languages(docs_of(rows), per_language=15).bias.tolist() == [30, 30]
+
+
+def test_wrong_languages_are_corrected(docs_of):
+    rng = random.Random(4)
+    rows = [(i, prose(lang, rng, 60), lang) for i, lang in enumerate(["en", "fr"] * 100)]
+    wrong = [(1000 + i, prose("fr", rng, 60), "en") for i in range(3)]
+    found = {r.doc_id: r.lang for r in keep_known_languages(docs_of(rows + wrong)).collect()}
+    assert found == {i: lang for i, _, lang in rows} | {i: "fr" for i, _, _ in wrong}
