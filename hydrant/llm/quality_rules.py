@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,22 +67,29 @@ RULES = (
 )
 
 
-def _repeat_words(spans: Column, ordered: Column) -> Column:
-    """How many words lie in a span that occurs at least twice.
+def _ordered_spans(words: Column) -> Column:
+    """Every run of three words with its place ``at``, copies side by side; null for fewer words."""
+    number = F.size(words) - (REPEATED_SPAN - 1)
+    columns = [F.slice(words, k + 1, number).alias(f"w{k}") for k in range(REPEATED_SPAN)]
+    return F.when(number > 0, F.sort_array(F.arrays_zip(*columns, F.sequence(F.lit(0), number - 1).alias("at"))))
 
-    ``ordered`` holds the spans sorted by their words and then by place, so copies
-    are neighbours.
-    """
-    last = F.size(ordered) - 1
-    at = F.sort_array(F.filter(F.transform(F.sequence(F.lit(0), last), lambda i: F.when(
-        (F.get(ordered, i)["span"] == F.get(ordered, i - 1)["span"])
-        | (F.get(ordered, i)["span"] == F.get(ordered, i + 1)["span"]), F.get(ordered, i)["at"])),
-        lambda place: place.isNotNull()))
-    # A span adds the words up to the start of the next one.
-    gaps = F.zip_with(at, F.slice(at, 2, F.size(ordered)),
-                      lambda a, b: F.least(F.coalesce(b - a, F.lit(REPEATED_SPAN)), F.lit(REPEATED_SPAN)))
-    return F.when(F.size(F.array_distinct(F.transform(spans, lambda s: s["span"]))) == F.size(spans), F.lit(0)) \
-        .otherwise(F.aggregate(gaps, F.lit(0), lambda total, gap: total + gap))
+
+def _repeated_places(ordered: Column) -> Column:
+    """The places, ascending, of spans that occur at least twice."""
+    def places_of_equal(a: Column, b: Column) -> Column:
+        equal = reduce(Column.__and__, [a[f"w{k}"] == b[f"w{k}"] for k in reversed(range(REPEATED_SPAN))])
+        return F.when(equal, F.array(a["at"], b["at"]))
+    neighbours = F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), places_of_equal)
+    return F.sort_array(F.array_distinct(F.flatten(F.array_compact(neighbours))))
+
+
+def _covered(places: Column) -> Column:
+    """How many words the spans at ``places`` cover: each adds the words up to the start of the next."""
+    return F.aggregate(places, F.struct(F.lit(0).alias("words"), F.lit(-REPEATED_SPAN).alias("last")),
+                       lambda seen, at: F.struct(
+                           (seen["words"] + F.least(at - seen["last"], F.lit(REPEATED_SPAN))).alias("words"),
+                           at.alias("last")),
+                       lambda seen: seen["words"])
 
 
 def measured(docs: DataFrame, text: str = "text", stop_words: Sequence[str] | None = None) -> DataFrame:
@@ -100,10 +108,7 @@ def measured(docs: DataFrame, text: str = "text", stop_words: Sequence[str] | No
                        .otherwise(F.split(trimmed, SPACES, -1)).alias("words"),
                        F.filter(F.split(body, "\n", -1), lambda line: F.btrim(line, F.lit(SPACE_CHARACTERS)) != "")
                        .alias("lines"))
-    spans = F.when(F.size("words") >= REPEATED_SPAN, F.transform(
-        F.sequence(F.lit(1), F.size("words") - (REPEATED_SPAN - 1)),
-        lambda i: F.struct(F.array_join(F.slice("words", i, REPEATED_SPAN), " ").alias("span"), i.alias("at"))))
-    rows = rows.withColumn("spans", spans).withColumn("ordered", F.sort_array("spans"))
+    rows = rows.withColumn("ordered", _ordered_spans(F.col("words")))
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.char_length(F.array_join("words", "")),
@@ -113,7 +118,7 @@ def measured(docs: DataFrame, text: str = "text", stop_words: Sequence[str] | No
         "n_symbols": F.octet_length("body") - F.octet_length(F.regexp_replace("body", SYMBOLS, "")),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": F.coalesce(_repeat_words(F.col("spans"), F.col("ordered")), F.lit(0)),
+        "n_repeat_words": F.coalesce(_covered(_repeated_places(F.col("ordered"))), F.lit(0)),
     }
     return rows.select("doc", *[value.cast("long").alias(name) for name, value in counts.items()])
 
@@ -134,7 +139,7 @@ def judge_texts(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     A null text has no words and breaks the base rules, as empty ones do; rows without
     an id and repeated rows are judged like any other.
     """
-    rows = judged(measured(docs, text), rules)
+    rows = judged(measured(docs.select(doc_id, text), text), rules)
     return rows.select(F.col("doc")[doc_id].alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines",
                        "n_repeat_words", "base_failed", "kept", "n_lines", "n_stop_words", "n_letter_words",
                        "failed_rules")
