@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hydrant.functions.exact import LITRE_SCALE
 from hydrant.operators import forest
 from hydrant.operators.hourly import FEATURES, model_frame, rule_label
 from hydrant.session import materialize
@@ -29,6 +30,7 @@ class Detection:
     scored: DataFrame      # rows with ``score`` (checkpointed)
     cut: float | None      # ml_confidence cut; rows strictly below are flagged
     n_rows: int
+    scale: int = LITRE_SCALE
 
     def flagged(self) -> DataFrame:
         """Scored rows whose ``ml_confidence = -score`` is strictly below the cut."""
@@ -49,16 +51,20 @@ def detect(
     contamination: float = 0.04,
     seed: int = 42,
     sample_size: int = 256,
+    scale: int = LITRE_SCALE,
 ) -> Detection:
-    """Fit the forest on every ward-hour feature row, score them all and find the cut."""
-    rows = checkpointed(model_frame(pumps, meters))
+    """Fit the forest on every ward-hour feature row, score them all and find the cut.
+
+    ``scale`` is the number of decimal places that litres are told apart by.
+    """
+    rows = checkpointed(model_frame(pumps, meters, scale))
     n = rows.count()
     fit = forest.fit_forest(rows.select(*ROW_KEY, *FEATURES), FEATURES, ROW_KEY, n_trees=n_trees,
                             sample_size=sample_size, seed=seed, n_rows=n)
     scored = checkpointed(forest.score_forest(rows, fit, keep=[*ROW_KEY, *FEATURES, "p_units", "c_units"]))
     cut = forest.exact_percentile(scored.select((-F.col("score")).alias("ml_confidence")), "ml_confidence",
                                   contamination, n=n)
-    return Detection(rows, fit, scored, cut, n)
+    return Detection(rows, fit, scored, cut, n, scale)
 
 
 def scores_frame(d: Detection) -> DataFrame:
@@ -77,16 +83,16 @@ def flags_frame(d: Detection) -> DataFrame:
     """Flagged rows in the stored flag layout, each labelled by the rules on raw values."""
     return d.flagged().select(
         "date", "hour", "village_ward",
-        rule_label(F.col("hour"), F.col("p_units"), F.col("c_units")).alias("anomaly_type"),
+        rule_label(F.col("hour"), F.col("p_units"), F.col("c_units"), d.scale).alias("anomaly_type"),
         F.col("score").alias("severity"),
         (-F.col("score")).alias("ml_confidence"),
     )
 
 
 def detect_anomalies(pumps: DataFrame, meters: DataFrame, n_trees: int = 200, contamination: float = 0.04,
-                     seed: int = 42) -> DataFrame:
+                     seed: int = 42, scale: int = LITRE_SCALE) -> DataFrame:
     """Flags of the most isolated ward-hours, labelled by rule (six-column flag layout)."""
-    return flags_frame(detect(pumps, meters, n_trees, contamination, seed))
+    return flags_frame(detect(pumps, meters, n_trees, contamination, seed, scale=scale))
 
 
 def outlier_scores(table: DataFrame, features: list[str], key: list[str], n_trees: int = 200,

@@ -187,6 +187,27 @@ def fit_forest(
     return ForestFit(nodes, psi, features, n)
 
 
+_FIT_SCHEMA = "psi long, n_rows long, features array<string>, cut double"
+
+
+def save_forest(fit: ForestFit, cut: float | None, path: str) -> None:
+    """Store a fitted forest and the ``ml_confidence`` cut that goes with it in the folder ``path``.
+
+    The nodes are written first, so a folder with a ``fit`` table is complete.
+    """
+    spark = fit.nodes.sparkSession
+    fit.nodes.write.mode("overwrite").parquet(f"{path}/nodes")
+    spark.createDataFrame([(fit.psi, fit.n_rows, fit.features, cut)], _FIT_SCHEMA).coalesce(1).write.mode(
+        "overwrite").parquet(f"{path}/fit")
+
+
+def load_forest(spark: SparkSession, path: str) -> tuple[ForestFit, float | None]:
+    """The forest and the cut stored by :func:`save_forest`."""
+    kept = spark.read.schema(_FIT_SCHEMA).parquet(f"{path}/fit").first()
+    nodes = spark.read.schema(NODE_SCHEMA).parquet(f"{path}/nodes")
+    return ForestFit(nodes, kept["psi"], kept["features"], kept["n_rows"]), kept["cut"]
+
+
 def _dense_model(node_rows: list, features: Sequence[str], psi: int):
     """Node rows as dense per-tree arrays indexed by node id."""
     depth_cap = max_depth_for(psi)

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hydrant.functions.exact import from_units, nan_to_null, to_units
+from hydrant.functions.exact import LITRE_SCALE, from_units, nan_to_null, to_units
 from hydrant.operators.balance import meter_hours
 from hydrant.schemas import KEY_HOUR
 
@@ -30,14 +30,14 @@ PUMP_DROPOUT = "pump_dropout"
 UNCLASSIFIED = "unclassified"
 
 
-def loss_units(pumps: DataFrame, meters: DataFrame) -> DataFrame:
-    """Feature rows in exact units: key, ``p_units``, ``c_units`` (k times the hour's sum)."""
+def loss_units(pumps: DataFrame, meters: DataFrame, scale: int = LITRE_SCALE) -> DataFrame:
+    """Feature rows in exact units of ``10**-scale`` litres: key, ``p_units``, ``c_units`` (k times the hour's sum)."""
     p = pumps.select(*KEY_HOUR, nan_to_null(F.col("liters_pumped")).alias("liters_pumped"))
     grouped = p.groupBy(*FEATURE_KEY).agg(F.count(F.lit(1)).alias("k"))
-    joined = grouped.join(meter_hours(meters), KEY_HOUR, "left")
+    joined = grouped.join(meter_hours(meters, scale=scale), KEY_HOUR, "left")
     return joined.select(
         *FEATURE_KEY,
-        to_units(F.col("liters_pumped")).alias("p_units"),
+        to_units(F.col("liters_pumped"), scale).alias("p_units"),
         (F.col("c_units") * F.col("k")).alias("c_units"),
     )
 
@@ -93,17 +93,17 @@ def with_features(hourly: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def model_frame(pumps: DataFrame, meters: DataFrame) -> DataFrame:
+def model_frame(pumps: DataFrame, meters: DataFrame, scale: int = LITRE_SCALE) -> DataFrame:
     """Feature rows for the anomaly model with their raw exact units for the rule labels.
 
     Columns: date, hour, village_ward, the seven features, ``pumped_key`` (raw
     pumped volume, part of the row key), ``p_units`` and ``c_units``.
     """
-    u = loss_units(pumps, meters)
+    u = loss_units(pumps, meters, scale)
     hourly = u.select(
         *FEATURE_KEY, "p_units", "c_units",
-        from_units(F.col("c_units")).alias("total_consumed"),
-        from_units(F.col("p_units") - F.col("c_units")).alias("loss"),
+        from_units(F.col("c_units"), scale).alias("total_consumed"),
+        from_units(F.col("p_units") - F.col("c_units"), scale).alias("loss"),
     )
     return with_features(hourly, keep=("p_units", "c_units"))
 
@@ -113,31 +113,35 @@ def anomaly_features(pumps: DataFrame, meters: DataFrame) -> DataFrame:
     return with_features(hourly_loss(pumps, meters)).drop("pumped_key")
 
 
-def rule_label(hour: Column, pumped_units: Column, consumed_units: Column) -> Column:
+def rule_label(hour: Column, pumped_units: Column, consumed_units: Column, scale: int = LITRE_SCALE) -> Column:
     """Rule-based anomaly type, first match wins; comparisons with NULL are false.
 
     1. hour 22, 23 or 0 to 5 and more than 20 L consumed: midnight flow;
     2. consumed above 1.3 times pumped, at any hour: meter spike;
     3. nothing pumped in hours 6 to 19: pump dropout;
     4. otherwise unclassified.
-    Compared exactly on integer units (``10 * c > 13 * p`` is ``c > 1.3 p``), so
+    Compared exactly on integer units of ``10**-scale`` litres (``10 * c > 13 * p`` is ``c > 1.3 p``), so
     the ratio test has no floating-point edge.  With nothing pumped, positive
     consumption is a meter spike before it can be a dropout.
     """
     night = hour.isin(22, 23) | hour.between(0, 5)
     return (
-        F.when(night & (consumed_units > F.lit(2000)), F.lit(MIDNIGHT_FLOW))
+        F.when(night & (consumed_units > F.lit(20 * 10**scale)), F.lit(MIDNIGHT_FLOW))
         .when(consumed_units * F.lit(10) > pumped_units * F.lit(13), F.lit(METER_SPIKE))
         .when((pumped_units == F.lit(0)) & hour.between(6, 19), F.lit(PUMP_DROPOUT))
         .otherwise(F.lit(UNCLASSIFIED))
     )
 
 
-def anomaly_rules(pumps: DataFrame, meters: DataFrame) -> DataFrame:
-    """Label every ward-hour and pumped volume with its rule-based anomaly type."""
-    u = loss_units(pumps, meters)
+def anomaly_rules(pumps: DataFrame, meters: DataFrame, scale: int = LITRE_SCALE) -> DataFrame:
+    """Label every ward-hour and pumped volume with its rule-based anomaly type.
+
+    Readings with more than two decimal places need a finer ``scale``: at two places,
+    0.004 L pumped would pass for a dropout.
+    """
+    u = loss_units(pumps, meters, scale)
     return u.select(
         *FEATURE_KEY,
-        from_units(F.col("c_units")).alias("total_consumed"),
-        rule_label(F.col("hour"), F.col("p_units"), F.col("c_units")).alias("anomaly_type"),
+        from_units(F.col("c_units"), scale).alias("total_consumed"),
+        rule_label(F.col("hour"), F.col("p_units"), F.col("c_units"), scale).alias("anomaly_type"),
     )

@@ -98,6 +98,14 @@ def merged_partitions(spark: SparkSession, feed: DataFrame, kind: feeds.FeedKind
     return affected.join(latest.select(*key), key, "left_anti").unionByName(latest.select(*kind.table_columns))
 
 
+def merged_view(stored: DataFrame, feed: DataFrame, kind: feeds.FeedKind) -> DataFrame:
+    """``stored`` as :func:`upsert_readings` would leave it, without writing anything."""
+    latest = _cut(feeds.latest_per_key(feeds.valid_readings(feeds.checked(feed, kind), kind, with_arrival=True), kind))
+    key = ["date", "hour", kind.device]
+    return stored.join(latest.select(*key), key, "left_anti").select(*kind.table_columns).unionByName(
+        latest.select(*kind.table_columns))
+
+
 def upsert_readings(spark: SparkSession, feed: DataFrame, kind: feeds.FeedKind, target: str,
                     quarantine_target: str | None = None, batch_id: str | None = None) -> DataFrame:
     """Merge landed lines into a day-partitioned readings table; the latest arrival per device-hour wins.

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from hydrant import schemas
 from hydrant.functions import bands
-from hydrant.operators import anomalies, approx, balance, demand, faults, forest, hourly, quality
+from hydrant.operators import (anomalies, approx, balance, demand, faults, forest, hourly, households, quality,
+                               readings)
 from hydrant.operators.hourly import FEATURES, model_frame
-from hydrant.plans import daily, explores, jobs, reports
+from hydrant.plans import daily, explores, jobs, reports, scoring, updates
 from hydrant.session import materialize
 from hydrant.sources import csv, feeds, store
 from hydrant.sources.tables import Ledger, read_table
@@ -375,6 +376,46 @@ def one_day_balance(spark: SparkSession, folder: str, day: str = "2025-03-15", r
     return store.read_partitioned(spark, target, day_rows.schema).where(F.col("date") == F.lit(day).cast("date"))
 
 
+def flag_new_day(spark: SparkSession, folder: str, day: str = "2025-03-31", model: str | None = None,
+                 root: str | None = None) -> DataFrame:
+    """Unusual ward-hours of a newly landed day, by a forest fitted and saved on earlier days.
+
+    ``model`` names the folder of a saved forest.  Without one, a forest is fitted on the
+    days before ``day`` and saved first.  The day's flags replace that day in the stored
+    flags; other days stay.
+    """
+    t = Ledger(spark, folder)
+    base = _root(spark, "flag_new_day", root, folder)
+    pumps = jobs.merged_view(t.pumps, t.pump_feed, feeds.PUMP)
+    meters = jobs.merged_view(t.meters, t.meter_feed, feeds.METER)
+    if model is None:
+        model = f"{base}/forest"
+        scoring.fit_before(pumps, meters, day, model)
+    # The stored flags are copied into the writable, day-partitioned table first.
+    store.replace_partitioned(t.flags, f"{base}/anomaly_flags", schemas.ANOMALY_FLAGS)
+    return scoring.flag_new_day(spark, pumps, meters, day, model, f"{base}/anomaly_flags")
+
+
+def _report_store(spark: SparkSession, folder: str, job: str, root: str | None) -> updates.ReportStore:
+    """A writable copy of the stored readings with the relations published from them."""
+    t = Ledger(spark, folder)
+    reports_at = updates.ReportStore(spark, _root(spark, job, root, folder))
+    reports_at.build(t.pumps, t.meters)
+    return reports_at
+
+
+def balance_restatement(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Ward-days whose published balance changes with the landed lines, old figures next to new."""
+    t = Ledger(spark, folder)
+    return updates.restate_balance(_report_store(spark, folder, "balance_restatement", root), t.meter_feed, t.pump_feed)
+
+
+def update_report_tables(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Rows added, removed and changed in the four report relations by the landed lines."""
+    t = Ledger(spark, folder)
+    return updates.update_reports(_report_store(spark, folder, "update_report_tables", root), t.meter_feed, t.pump_feed)
+
+
 # --- data quality --------------------------------------------------------------------------
 
 def dedup_meter_readings(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -473,10 +514,51 @@ def faulted_balance(spark: SparkSession, folder: str) -> DataFrame:
 def fault_detection_recall(spark: SparkSession, folder: str) -> DataFrame:
     """Which planned faults the anomaly detection catches on the faulted readings."""
     pumps, meters = _faulted(spark, folder)
-    flags = anomalies.detect_anomalies(pumps, meters)
+    flags = anomalies.detect_anomalies(pumps, meters, scale=FAULT_SCALE)
     return faults.recall(Ledger(spark, folder).fault_plan, flags)
 
 
+def fault_label_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """How many hourly rows in each planted fault's window get the label of that incident."""
+    t = Ledger(spark, folder)
+    return faults.label_accuracy(t.fault_plan, hourly.anomaly_rules(*_faulted(spark, folder), FAULT_SCALE),
+                                 hourly.anomaly_rules(t.pumps, t.meters))
+
+
+# --- meters and households -----------------------------------------------------------------
+
+def clean_meter_readings(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """One trusted value per meter-hour, written by day; unusable rows go to a quarantine table."""
+    base = _root(spark, "clean_meter_readings", root, folder)
+    meters = Ledger(spark, folder).meters
+    settled = materialize(readings.settle_readings(meters), "settled")
+    store.replace_partitioned(settled, f"{base}/meter_hours")
+    store.replace_table(readings.set_aside(meters), f"{base}/unusable_readings")
+    out = store.read_partitioned(spark, f"{base}/meter_hours", settled.schema)
+    store.log_counts("meter readings", store.row_counts({
+        "read": meters, "settled": out, "set aside": spark.read.parquet(f"{base}/unusable_readings")}))
+    return out
+
+
+def trace_flagged_meters(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """For each flagged consumption incident, the meters that rose most above their usual reading."""
+    t = Ledger(spark, folder)
+    # Written once: the readings are joined with sums over themselves.
+    settled = materialize(readings.settle_readings(t.meters), "settled")
+    return households.trace_flags(t.flags, settled, k)
+
+
+def underserved_households(spark: SparkSession, folder: str) -> DataFrame:
+    """Each household's water against its ward's average household in the same hours."""
+    return households.compare_households(readings.settle_readings(Ledger(spark, folder).meters))
+
+
+def demand_pump_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Litres to pump per ward and hour of day, following household demand at today's daily volume."""
+    t = Ledger(spark, folder)
+    return households.plan_pumping(readings.settle_pump_readings(t.pumps), readings.settle_readings(t.meters))
+
+
 # --- approximate measures ------------------------------------------------------------------
 
 def approx_distinct_meters_daily(spark: SparkSession, folder: str) -> DataFrame:
