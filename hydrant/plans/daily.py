@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from hydrant import schemas
 from hydrant.operators import balance
-from hydrant.plans import jobs, reports
+from hydrant.plans import explores, jobs, reports
 from hydrant.sources import feeds, store
 
 log = logging.getLogger("hydrant")
@@ -129,7 +129,7 @@ class DailyRun:
                 "leakage_heatmap": reports.leakage_heatmap(waste),
                 "night_leak_summary": reports.night_leak_summary(night),
                 "anomaly_summary_by_type": reports.anomaly_summary_by_type(flags),
-                "explore_balance_by_ward": reports.explore_balance_by_ward(balance.with_waste(bal), flags),
+                "explore_balance_by_ward": explores.explore_balance_by_ward(balance.with_waste(bal), flags),
                 "demand_profile": reports.demand_profile(spark.read.parquet(self.path("relations/v_peak_demand"))),
             }
             total = 0

@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,31 +95,72 @@ def flags_by_ward_day(flags: DataFrame, dims: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _filtered_with_flags(days: DataFrame, flags: DataFrame, dims: Sequence[str], where: Column) -> DataFrame:
+    """Ward-days next to their flags, filtered flag by flag, then again one row per ward-day and ``dims``."""
+    sides = flags.select(*KEY_DAY, *[make().alias(name) for name, make in FLAG_DIMENSIONS.items()],
+                         *[c for c in flags.columns if c not in (*KEY_DAY, *FLAG_DIMENSIONS)], F.lit(1).alias("flag"))
+    sev, conf = nan_to_null(F.col("severity")), nan_to_null(F.col("ml_confidence"))
+    return (days.join(sides, KEY_DAY, "left").where(where).groupBy(*days.columns, *dims)
+            .agg(F.count("flag").alias("flag_rows"), F.sum(sev).alias("sev_sum"), F.count(sev).alias("sev_n"),
+                 F.sum(conf).alias("conf_sum"), F.count(conf).alias("conf_n")))
+
+
+def _selects_days(days: DataFrame, where: Column) -> bool:
+    """Whether ``where`` uses columns of the ward-days only."""
+    try:
+        days.where(where)
+    except AnalysisException:
+        return False
+    return True
+
+
 def explore_balance(balance_waste: DataFrame, flags: DataFrame | None, by: Sequence[str],
                     measures: Sequence[str] | None = None, where: Column | None = None,
                     threshold: float = 20) -> DataFrame:
     """Balance measures grouped by ``by`` (balance, waste or flag dimensions).
 
-    The dimension ``leakage_alert_status`` tells days above ``threshold`` percent
-    loss from the others.
+    Besides the columns of the ward-days there are the dimensions
+    ``leakage_alert_status``, which tells days above ``threshold`` percent loss from the
+    others, ``pump_schedule_recommendation``, and those of :data:`FLAG_DIMENSIONS`.
 
-    ``balance_waste`` has one row per ward-day with its waste grade.  ``where``
-    filters the ward-days before grouping.  Each output row holds ``by`` and
-    the requested measures under their short names.
+    ``balance_waste`` has one row per ward-day with its waste grade.  ``where`` may use
+    any dimension and any flag column.  A filter on flags keeps the ward-days that have
+    such flags, and counts those flags only.  Each output row holds ``by`` and the requested
+    measures under their short names.
     """
     names = list(measures or BALANCE_MEASURES)
     flag_dims = [d for d in by if d in FLAG_DIMENSIONS]
     need_flags = bool(flag_dims) or any(BALANCE_MEASURES[m].needs_flags for m in names)
-    days = balance_waste.withColumn("leakage_alert_status",
-                                    bands.leakage_alert_status(F.col("leakage_pct"), threshold))
-    days = days if where is None else days.where(where)
-    if need_flags:
-        if flags is None:
-            raise ValueError("flag measures or dimensions need the anomaly flags")
-        days = days.join(flags_by_ward_day(flags, flag_dims), KEY_DAY, "left")
+    days = balance_waste.withColumn(
+        "leakage_alert_status", bands.leakage_alert_status(F.col("leakage_pct"), threshold)).withColumn(
+        "pump_schedule_recommendation", bands.pump_schedule_recommendation(F.col("leakage_pct")))
+    on_flags = where is not None and not _selects_days(days, where)
+    if (need_flags or on_flags) and flags is None:
+        raise ValueError("flag measures, dimensions and filters need the anomaly flags")
+    if on_flags:
+        days = _filtered_with_flags(days, flags, flag_dims, where)
+    else:
+        days = days if where is None else days.where(where)
+        if need_flags:
+            days = days.join(flags_by_ward_day(flags, flag_dims), KEY_DAY, "left")
     return days.groupBy(*by).agg(*[BALANCE_MEASURES[m].make().alias(_short(m)) for m in names])
 
 
+def explore_balance_by_ward(balance_waste: DataFrame, flags: DataFrame) -> DataFrame:
+    """The balance explore per ward."""
+    return explore_balance(balance_waste, flags, ["village_ward"], [
+        "water_balance.total_pumped", "water_balance.total_consumed", "water_balance.total_non_revenue_water",
+        "water_balance.avg_leakage_pct", "waste_index.waste_index_score", "anomaly_flags.total_anomalies",
+        "anomaly_flags.avg_severity", "anomaly_flags.avg_ml_confidence"])
+
+
+def explore_balance_by_category(balance_waste: DataFrame, flags: DataFrame) -> DataFrame:
+    """The balance explore per waste band."""
+    return explore_balance(balance_waste, flags, ["waste_category"], [
+        "water_balance.ward_days", "water_balance.total_pumped", "water_balance.total_non_revenue_water",
+        "water_balance.avg_leakage_pct", "anomaly_flags.total_anomalies"])
+
+
 def explore_demand(demand: DataFrame, by: Sequence[str], measures: Sequence[str] | None = None,
                    where: Column | None = None) -> DataFrame:
     """Demand measures grouped by hour, ward or rank position."""

@@ -1,8 +1,7 @@
-"""Report tables and explores of the ledger.
+"""Report tables of the ledger.
 
 These are the relations behind the report pages (executive summary, leakage
-heatmap, demand profile, night leaks, anomalies) and the two explores that let
-a user group the balance or the demand by a dimension.
+heatmap, demand profile, night leaks, anomalies).
 
 Measures follow two rules:
 
@@ -204,45 +203,6 @@ def leakage_heatmap(waste: DataFrame) -> DataFrame:
     )
 
 
-def _ward_days_with_flags(balance_waste: DataFrame, flags: DataFrame) -> DataFrame:
-    return balance_waste.join(flags_per_ward_day(flags), KEY_DAY, "left")
-
-
-def explore_balance(balance_waste: DataFrame, flags: DataFrame | None, by: list[str]) -> DataFrame:
-    """The balance explore: supply, loss, waste and flag measures grouped by ``by``.
-
-    ``balance_waste`` holds one row per ward-day with its waste grade.  Flags are
-    joined only when given, already reduced to ward-days, so each ward-day's
-    litres are summed once.
-    """
-    days = balance_waste if flags is None else _ward_days_with_flags(balance_waste, flags)
-    measures = [
-        F.count(F.lit(1)).cast("bigint").alias("ward_days"),
-        *_balance_measures(),
-        exact_mean(F.col("leakage_pct")).alias("avg_leakage_pct"),
-        exact_mean(F.col("waste_index_score")).alias("waste_index_score"),
-    ]
-    if flags is not None:
-        measures += [
-            F.coalesce(F.sum("flag_rows"), F.lit(0)).cast("bigint").alias("total_anomalies"),
-            (F.sum("sev_sum") / F.sum("sev_n")).alias("avg_severity"),
-            (F.sum("conf_sum") / F.sum("conf_n")).alias("avg_ml_confidence"),
-        ]
-    return days.groupBy(*by).agg(*measures)
-
-
-def explore_balance_by_ward(balance_waste: DataFrame, flags: DataFrame) -> DataFrame:
-    return explore_balance(balance_waste, flags, ["village_ward"]).select(
-        "village_ward", "total_pumped", "total_consumed", "total_non_revenue_water", "avg_leakage_pct",
-        "waste_index_score", "total_anomalies", "avg_severity", "avg_ml_confidence")
-
-
-def explore_balance_by_category(balance_waste: DataFrame, flags: DataFrame) -> DataFrame:
-    return explore_balance(balance_waste, flags, ["waste_category"]).select(
-        "waste_category", "ward_days", "total_pumped", "total_non_revenue_water", "avg_leakage_pct",
-        "total_anomalies")
-
-
 def balance_with_anomalies(balance: DataFrame, flags: DataFrame) -> DataFrame:
     """Each ward-day's balance next to every flag of that ward-day; days without flags kept once."""
     f = flags.select("date", "village_ward", "hour", "anomaly_type", "severity")

@@ -175,7 +175,7 @@ def leakage_heatmap(spark: SparkSession, folder: str) -> DataFrame:
 
 def explore_balance_by_ward(spark: SparkSession, folder: str) -> DataFrame:
     """Per ward: supply, consumption, loss, waste score and flag measures, each ward-day counted once."""
-    return reports.explore_balance_by_ward(balance_with_waste(spark, folder), Ledger(spark, folder).flags)
+    return explores.explore_balance_by_ward(balance_with_waste(spark, folder), Ledger(spark, folder).flags)
 
 
 def explore_balance_by_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,7 +184,7 @@ def explore_balance_by_category(spark: SparkSession, folder: str) -> DataFrame:
     # Graded from its own percentage, a ward-day without a ward still has its band.
     graded = days.withColumn("waste_category", bands.waste_category(F.col("leakage_pct"))).withColumn(
         "waste_index_score", balance.waste_score(F.col("leakage_pct")))
-    return reports.explore_balance_by_category(graded, Ledger(spark, folder).flags)
+    return explores.explore_balance_by_category(graded, Ledger(spark, folder).flags)
 
 
 def explore_balance(spark: SparkSession, folder: str,

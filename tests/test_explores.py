@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from hydrant.functions.exact import non_negative
@@ -14,17 +15,42 @@ from hydrant.sources.tables import Ledger
 from conftest import data_root, rows_equal
 
 
-def test_explore_balance_by_ward_matches_report(spark):
-    folder = str(data_root() / "odd")
-    t = Ledger(spark, folder)
-    bw = runs.balance_with_waste(spark, folder)
-    general = explores.explore_balance(
-        bw, t.flags, ["village_ward"],
-        ["water_balance.total_pumped", "water_balance.total_consumed", "water_balance.total_non_revenue_water",
-         "water_balance.avg_leakage_pct", "waste_index.waste_index_score", "anomaly_flags.total_anomalies",
-         "anomaly_flags.avg_severity", "anomaly_flags.avg_ml_confidence"])
-    rows_equal([tuple(r) for r in general.collect()],
-               [tuple(r) for r in reports.explore_balance_by_ward(bw, t.flags).collect()])
+D = dt.date(2024, 6, 1)
+
+
+@pytest.fixture(scope="module")
+def two_wards(spark):
+    bal = spark.createDataFrame([(D, "A", 100.0, 60.0, 40.0, 40.0), (D, "B", 50.0, 45.0, 5.0, 10.0)],
+                                "date date, village_ward string, total_pumped double, total_consumed double, "
+                                "non_revenue_water double, leakage_pct double")
+    flags = spark.createDataFrame(
+        [(D, 1, "A", "x", 0.7, -0.7), (D, 2, "A", "x", 0.5, -0.5), (D, 3, "A", "y", 0.6, -0.6), (D, 3, "C", "x", 1.0, -1.0)],
+        "date date, hour bigint, village_ward string, anomaly_type string, severity double, ml_confidence double")
+    return balance.with_waste(bal), flags
+
+
+@pytest.mark.parametrize("dimension, values", [
+    ("date", {D}), ("village_ward", {"A", "B"}), ("non_revenue_water", {40.0, 5.0}), ("leakage_pct", {40.0, 10.0}),
+    ("waste_category", {"CRITICAL", "ACCEPTABLE"}), ("leakage_alert_status", {"ABOVE THRESHOLD", "WITHIN LIMIT"}),
+    ("pump_schedule_recommendation", {"PUMP ON \u2014 CRITICAL LOSS DETECTED", "PUMP STANDBY \u2014 NORMAL"}),
+    ("anomaly_type", {"x", "y", None}), ("flag_hour", {1, 2, 3, None}),
+    ("severity_tier", {"HIGH", "MEDIUM", "LOW", None}),
+])
+def test_every_dimension_groups_the_balance(two_wards, dimension, values):
+    rows = explores.explore_balance(*two_wards, [dimension]).collect()
+    assert {r[0] for r in rows} == values
+
+
+@pytest.mark.parametrize("where, pumped, anomalies", [
+    ("anomaly_type = 'x'", 100.0, 2), ("severity > 0.55", 100.0, 2), ("hour = 3", 100.0, 1),
+    ("severity_tier = 'HIGH' and leakage_pct > 20", 100.0, 1), ("anomaly_type is null", 50.0, 0),
+    ("anomaly_type = 'y' or village_ward = 'B'", 150.0, 1), ("pump_schedule_recommendation like '%CRITICAL%'", 100.0, 3),
+    ("anomaly_type = 'none such'", None, 0),
+])
+def test_filters_on_flags_and_days(two_wards, where, pumped, anomalies):
+    row = explores.explore_balance(*two_wards, [], ["water_balance.total_pumped", "anomaly_flags.total_anomalies"],
+                                   F.expr(where)).first()
+    assert tuple(row) == (pumped, anomalies)
 
 
 def test_explore_by_flag_dimension_counts_each_ward_day_once_per_group(spark):
