@@ -130,12 +130,15 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", doc
                     F.col("n_hit").isNotNull().alias("contaminated")))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text",
-                      doc_id: str = "doc_id") -> DataFrame:
-    """``docs`` without the documents that hold a passage of ``benchmark``; columns stay as they are."""
-    found = (find_passages(docs, benchmark, text, doc_id).where("contaminated")
-             .select(F.col("doc_id").alias("__found")).distinct())
-    return docs.join(found, docs[doc_id].eqNullSafe(found["__found"]), "left_anti")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` without the documents that hold a passage of ``benchmark``; columns stay as they are.
+
+    Whether a row goes depends on its text alone, so ids may be missing or repeated.
+    """
+    digest = F.md5(F.coalesce(docs[text], F.lit("")).cast("binary"))
+    found = (find_passages(docs.select(digest.alias("digest"), docs[text].alias("text")), benchmark, doc_id="digest")
+             .where("contaminated").select(F.col("doc_id").alias("__found")).distinct())
+    return docs.join(found, digest == found["__found"], "left_anti")
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -222,10 +222,13 @@ def keep_known_languages(docs: DataFrame, text: str = "text", lang: str = "lang"
     ``lang`` is set where it was null, and corrected where the text is clearly in
     another language.  Only texts without any letter, null and empty ones included, go.
     """
-    found = predict_languages(docs, fit_languages(docs, text, lang), text, keep=tuple(docs.columns))
-    stored = F.when(F.col("score") < CLEAR, F.col(lang))
+    # Own names for all columns, as those of the prediction may be among them.
+    names = {c: f"column{i}" for i, c in enumerate(docs.columns)}
+    found = predict_languages(docs.toDF(*names.values()), fit_languages(docs, text, lang), names[text],
+                              keep=tuple(names.values()))
+    stored = F.when(F.col("score") < CLEAR, F.col(names[lang]))
     return (found.where(F.col("lang_pred") != UNKNOWN)
-            .withColumn(lang, F.coalesce(stored, "lang_pred")).select(docs.columns))
+            .withColumn(names[lang], F.coalesce(stored, "lang_pred")).select(*names.values()).toDF(*docs.columns))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -357,6 +357,21 @@ def find_links(docs: DataFrame, text: str = "text", similarity: float = SIMILARI
     return links
 
 
+def _placed(docs: DataFrame, text: str, doc_id: str, similarity: float) -> DataFrame:
+    """The rows of :func:`find_near_copies` with the ``node`` of their text."""
+    links = materialize(find_links(docs, text, similarity), "near-links")
+    roots = connected_components(links)
+    degree = (links.select("a").union(links.select("b")).groupBy(F.col("a").alias("node"))
+              .agg(F.count("*").alias("n_links")))
+    own = docs.select(F.col(doc_id).alias("doc_id"), node_of(F.col(text)).alias("node"))
+    placed = own.join(roots.join(degree, "node"), "node", "left").select(
+        "doc_id", "node", F.coalesce("root", "node").alias("root"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    placed = materialize(placed, "placed")
+    groups = placed.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
+    return placed.join(groups, "root").select("doc_id", "node", "class_id", "class_size", "n_links",
+                                              F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))
+
+
 def find_near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
                      similarity: float = SIMILARITY) -> DataFrame:
     """One row per row of ``docs``: its group of near copies.
@@ -367,25 +382,19 @@ def find_near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id"
     included; other texts without words are never near copies.  A null id stays
     only if its whole group has none.
     """
-    links = materialize(find_links(docs, text, similarity), "near-links")
-    roots = connected_components(links)
-    degree = (links.select("a").union(links.select("b")).groupBy(F.col("a").alias("node"))
-              .agg(F.count("*").alias("n_links")))
-    own = docs.select(F.col(doc_id).alias("doc_id"), node_of(F.col(text)).alias("node"))
-    placed = own.join(roots.join(degree, "node"), "node", "left").select(
-        "doc_id", F.coalesce("root", "node").alias("root"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    placed = materialize(placed, "placed")
-    groups = placed.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
-    return placed.join(groups, "root").select(
-        "doc_id", "class_id", "class_size", "n_links", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))
+    return _placed(docs, text, doc_id, similarity).drop("node")
 
 
 def drop_near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
                      similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` with one document of each group of near copies; columns stay as they are."""
-    dropped = (find_near_copies(docs, text, doc_id, similarity).where(~F.col("kept"))
-               .select(F.col("doc_id").alias("__dropped")).distinct())
-    return docs.join(dropped, docs[doc_id].eqNullSafe(dropped["__dropped"]), "left_anti")
+    """``docs`` with one document of each group of near copies; columns stay as they are.
+
+    Rows are told apart by id and text, so those without an id go only with their own group.
+    """
+    dropped = (_placed(docs, text, doc_id, similarity).where(~F.col("kept"))
+               .select(F.col("doc_id").alias("__dropped"), F.col("node").alias("__node")).distinct())
+    same = docs[doc_id].eqNullSafe(dropped["__dropped"]) & (node_of(docs[text]) == dropped["__node"])
+    return docs.join(dropped, same, "left_anti")
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:

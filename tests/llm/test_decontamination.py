@@ -1,7 +1,7 @@
 import random
 import re
 
-from hydrant.llm.decontamination import find_passages
+from hydrant.llm.decontamination import drop_contaminated, find_passages
 
 from .conftest import ODD_TEXTS
 
@@ -54,3 +54,11 @@ def test_short_items_repeats_and_empty_tables(spark, docs_of):
     assert run(spark, docs_of, docs, items) == expected(docs, items)
     assert [r[5] for r in run(spark, docs_of, docs, [])] == [False] * 4
     assert run(spark, docs_of, [], items) == []
+
+
+def test_rows_without_an_id_go_only_for_their_own_text(spark, docs_of):
+    docs = docs_of([(None, "one two three"), (None, "clean"), (7, "clean too"), (7, "two three four"), (8, None)])
+    items = spark.createDataFrame([(5, "two three")], "item_id long, text string")
+    kept = drop_contaminated(docs.withColumnRenamed("lang", "digest"), items)
+    assert kept.columns == ["doc_id", "text", "digest", "source", "n_chars"]
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, "clean"), (7, "clean too"), (8, "")]

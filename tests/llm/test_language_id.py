@@ -58,3 +58,9 @@ def test_wrong_languages_are_corrected(docs_of):
     wrong = [(1000 + i, prose("fr", rng, 60), "en") for i in range(3)]
     found = {r.doc_id: r.lang for r in keep_known_languages(docs_of(rows + wrong)).collect()}
     assert found == {i: lang for i, _, lang in rows} | {i: "fr" for i, _, _ in wrong}
+
+
+def test_columns_named_like_the_prediction_stay(docs_of):
+    docs = docs_of([(1, "abc", "en"), (2, "xyz", "en")]).withColumnRenamed("n_chars", "score").withColumnRenamed(
+        "source", "lang_pred")
+    assert sorted(map(tuple, keep_known_languages(docs).collect())) == sorted(map(tuple, docs.collect()))

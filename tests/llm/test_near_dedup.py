@@ -78,3 +78,10 @@ def test_copies_in_a_crowd_on_one_template_are_found(docs_of):
         rows += [(2 * pair, base), (2 * pair + 1, edited(rng, base, 3))]
     found = find_near_copies(docs_of(rows)).collect()
     assert {r.doc_id: r.class_id for r in found} == {i: i // 2 * 2 for i in range(600)}
+
+
+def test_rows_without_an_id_go_only_with_their_own_group(docs_of):
+    docs = docs_of([(1, "a text with a copy"), (None, "a text with a copy"), (None, "unlike the others"),
+                    (None, "also unlike the others")])
+    assert sorted((r.doc_id or 0, r.text) for r in drop_near_copies(docs).collect()) == [
+        (0, "also unlike the others"), (0, "unlike the others"), (1, "a text with a copy")]
