@@ -334,7 +334,8 @@ def find_links(docs: DataFrame, text: str = "text", similarity: float = SIMILARI
                         .where("node <> other").select(F.greatest("node", "other").alias("node"),
                                                        F.least("node", "other").alias("first")).distinct(), "pairs")
     involved = pairs.select("node").union(pairs.select("first")).distinct()
-    bodies = materialize(texts.join(involved, "node", "left_semi").dropDuplicates(["node"]), "texts")
+    # How many texts are involved grows with the corpus, so they are never broadcast.
+    bodies = materialize(texts.join(involved.hint("merge"), "node", "left_semi").dropDuplicates(["node"]), "texts")
     links = materialize(compare(pairs, bodies, idf, similarity), "near-links")
     roots = connected_components(links)
     rest = materialize(unsettled(pairs, roots), "unsettled")
