@@ -26,8 +26,9 @@ _OPTIONS = {
 }
 
 
-# Without a null value of their own, empty texts would read back as NULL.
-_READ_OPTIONS = {**_OPTIONS, "nullValue": "\u0001", "multiLine": "true"}
+# Without a null value of their own, empty texts would read back as NULL.  No text holds this one.
+NULL_TEXT = "null-5f0c1d1e-6f0b-4c57-9f0e-2b7a53b8c6d4"
+_READ_OPTIONS = {**_OPTIONS, "nullValue": NULL_TEXT, "multiLine": "true"}
 ROWS_PER_FILE = 1_000_000
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hydrant import schemas
 from hydrant.operators import balance
 from hydrant.plans import jobs
-from hydrant.sources import store
+from hydrant.sources import csv, store
 from hydrant.sources.tables import Ledger
 
 from conftest import data_root
@@ -44,3 +44,10 @@ def test_one_day_reads_one_partition(spark, tmp_path):
     assert len(scans) == 2 and all("= 2025-03-15)" in f for f in partition_filters), partition_filters
     full = balance.water_balance(t.pumps, t.meters).where(F.col("date") == F.lit("2025-03-15").cast("date"))
     assert sorted(map(tuple, day.collect())) == sorted(map(tuple, full.collect()))
+
+
+def test_any_text_survives_csv(spark, tmp_path):
+    texts = [None, "", " ", "\x01", "null", '"', "a,b", "line\nbreak", "\\", "NaN"]
+    df = spark.createDataFrame(list(enumerate(texts)), "n bigint, t string")
+    csv.write_csv(df, str(tmp_path / "texts"))
+    assert sorted(map(tuple, csv.read_csv(spark, str(tmp_path / "texts"), df.schema).collect())) == list(enumerate(texts))
