@@ -6,7 +6,7 @@ import pytest
 
 from hydrant import schemas
 from hydrant.operators import balance, demand, hourly
-from hydrant.plans import reports
+from hydrant.plans import explores, reports
 
 D = dt.date(2024, 6, 1)
 
@@ -118,7 +118,7 @@ def test_explore_does_not_repeat_litres(spark):
                                 "date date, village_ward string, total_pumped double, total_consumed double, "
                                 "non_revenue_water double, leakage_pct double")
     flags = spark.createDataFrame([(D, h, "A", "unclassified", 0.6, -0.6) for h in (1, 2, 3)], schemas.ANOMALY_FLAGS)
-    row = reports.explore_balance_by_ward(balance.with_waste(bal), flags).first()
+    row = explores.explore_balance_by_ward(balance.with_waste(bal), flags).first()
     assert row.total_pumped == 290.0 and row.total_anomalies == 3
     assert row.avg_severity == pytest.approx(0.6)
 
