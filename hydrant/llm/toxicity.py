@@ -1,198 +1,184 @@
-"""Toxicity scores from class-conditional Kneser-Ney character models.
+"""Toxicity scores from class-conditional Kneser-Ney word models.
 
 One model is fitted on toxic documents and one on ordinary ones, over all labelled
-documents.  Both judge a character after the whole beginning of its word, and back off
-to the same continuation counts of shorter contexts, so an expression that is rare in
-one class is judged by what both have seen.  A document is scored by comparing the two
-log-likelihoods, per character over the whole text and over its most suspicious words,
-as a few toxic words make a long text toxic.
+documents.  Each gives a word's probability as that of its beginning, times that of the
+word after this beginning.  What a class has rarely seen is smoothed by counts that both
+share: in how many different words a beginning occurs.  All counts are rows of Spark
+tables, one for each word and beginning, which grow with the labelled texts.
+
+A document is scored by comparing the two log-likelihoods, as the mean over its
+different words and over the most suspicious of them, as a few toxic words make a long
+text toxic.  The values of its most frequent words are looked up where the text is read;
+only the rest are joined.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .texts import arrow_rows, fold, mix, read_table, row_blocks, text_bytes
-
-#: Characters are told apart as 32 symbols: break, a to z, digit, and four kinds of
-#: bytes beyond ASCII.  The shared counts are of grams of ``ORDER`` symbols.
-ORDER = 4
-GRAMS = 32**ORDER
-#: Buckets of word beginnings; each class counts every symbol after each of them.
-BEGINNINGS = 1 << 16
-CELLS = 32 * BEGINNINGS
-#: Counters of one half of the folds: ordinary, toxic, then the grams of both.
-TABLE = 2 * CELLS + GRAMS
+from hydrant.session import materialize
+
+from .texts import fold, read_table
+
+#: Letters, marks and digits in a row; a longer run is taken as several words.
+WORD = r"[\p{L}\p{M}\p{N}]{1,32}"
+BEGINNING = 5
 DISCOUNT = 0.75
-SLOTS = 32
-#: Labelled documents that the two decision weights are fitted on, the training bound.
+#: Labelled documents that the decision weights are fitted on, the training bound.
 CALIBRATED = 20_000
 TOP_WORDS = 3
-#: A random value for each symbol at each place of a word; their sum names a beginning.
-_PLACES = np.random.default_rng(20250303).integers(0, 2**63, (64, 32), dtype=np.uint64)
-_SYMBOLS = np.zeros(256, np.int64)
-for _b in range(128):
-    if chr(_b).isalpha():
-        _SYMBOLS[_b] = ord(chr(_b).lower()) - 96
-    elif chr(_b).isdigit():
-        _SYMBOLS[_b] = 27
-_SYMBOLS[128:] = 28 + np.arange(128) % 4
+#: Words that every task holds the values of, about 10 MB; all others are joined.
+FREQUENT = 1 << 18
+#: Up to so many labels are sent to the tasks; more are joined by sorting.
+FEW_LABELS = 2_000_000
+#: The models of either half of the labelled documents, and that of both.
+MODELS = (0, 1, 2)
 
 
-def grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each byte, and whether the byte is a break.
+def words_of(text: Column) -> Column:
+    """The different words of a text in lower case; none for a null."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), F.lit(0)))
 
-    Rows are kept apart by writing breaks over the grams' parts from an earlier row.
-    """
-    symbols = _SYMBOLS[data]
-    found = symbols.copy()
-    row_start = np.repeat(offsets[:-1], np.diff(offsets))
-    place = np.arange(len(data)) - row_start
-    for back in range(1, ORDER):
-        before = np.zeros_like(symbols)
-        before[back:] = symbols[:-back] if len(symbols) > back else 0
-        before[place < back] = 0
-        found += before << (5 * back)
-    return found, symbols == 0
-
-
-def after_beginnings(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The cell of each byte: its symbol after the beginning of its word."""
-    symbols, at = _SYMBOLS[data], np.arange(len(data))
-    first = np.r_[True, symbols[:-1] == 0]
-    first[offsets[:-1][offsets[:-1] < len(data)]] = True
-    start = np.maximum.accumulate(np.where(first, at, 0))
-    sums = np.r_[np.uint64(0), np.cumsum(_PLACES[(at - start) % len(_PLACES), symbols], dtype=np.uint64)]
-    bucket = mix(sums[:-1] - sums[start], np.uint64(0)) % np.uint64(BEGINNINGS)
-    return bucket.astype(np.int64) * 32 + symbols
-
-
-def _pack(counts: np.ndarray) -> bytes:
-    """Most counters of a task are 0, so they are compressed before they travel."""
-    return pa.compress(np.ascontiguousarray(counts, np.int64).tobytes(), codec="zstd", asbytes=True)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    size = 2 * TABLE // SLOTS * 8
-    return np.frombuffer(pa.decompress(packed, size, codec="zstd", asbytes=True), np.int64)
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counters of a task for each half of the folds, as slots of the table."""
-    counts = np.zeros(2 * TABLE, np.int64)
-    seen = False
-    for batch in batches:
-        half, toxic = (np.asarray(batch.column(i)).astype(np.int64) for i in (0, 1))
-        data, offsets = text_bytes(batch.column(2))
-        for a, b in row_blocks(offsets, 1 << 20):
-            part, at = data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
-            if len(part):
-                sizes = np.diff(at)
-                table = np.repeat(half[a:b] * TABLE, sizes)
-                np.add.at(counts, table + np.repeat(toxic[a:b] * CELLS, sizes) + after_beginnings(part, at), 1)
-                np.add.at(counts, table + 2 * CELLS + grams(part, at)[0], 1)
-            seen = True
-    if seen:
-        parts = np.split(counts.reshape(2, TABLE), SLOTS, axis=1)
-        yield arrow_rows(pa.schema([("slot", pa.int32()), ("counts", pa.binary())]),
-                         [range(SLOTS), [_pack(part) for part in parts]])
-
-
-def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for slot, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-            part = _unpack(counts.as_py())
-            totals[slot] = totals[slot] + part if slot in totals else part
-    yield arrow_rows(pa.schema([("slot", pa.int32()), ("counts", pa.binary())]),
-                     [list(totals), [_pack(part) for part in totals.values()]])
-
-
-def count_labelled(labelled: DataFrame) -> np.ndarray:
-    """The counters of both halves over all rows ``half, toxic, text``."""
-    rows = (labelled.mapInArrow(_count, "slot int, counts binary").repartition("slot")
-            .mapInArrow(_add, "slot int, counts binary").collect())
-    if not rows:
-        return np.zeros((2, TABLE), np.int64)
-    return np.concatenate([_unpack(r.counts).reshape(2, -1)
-                           for r in sorted(rows, key=lambda r: r.slot)], axis=1)
-
-
-def shared_backoff(counts: np.ndarray) -> np.ndarray:
-    """The probability of the last of ``ORDER - 1`` symbols, from continuation counts of both classes."""
-    found = np.full(32, 1 / 32)
-    kinds = counts.reshape((32,) * ORDER) > 0
-    for n in range(1, ORDER):
-        # In how many different contexts each gram of n symbols has been seen.
-        seen = kinds.any(axis=tuple(range(ORDER - n - 1))) if n < ORDER - 1 else kinds
-        number = seen.sum(axis=0).astype(float)
-        total = number.sum(axis=-1, keepdims=True)
-        spread = DISCOUNT * (number > 0).sum(axis=-1, keepdims=True)
-        found = np.where(total > 0, (np.maximum(number - DISCOUNT, 0) + spread * found) / np.maximum(total, 1), found)
-    return found
-
-
-class ClassModels:
-    """The ordinary and the toxic model of ``counts``, one half's counters or the sum of both."""
-
-    def __init__(self, counts: np.ndarray):
-        self.backoff = shared_backoff(counts[2 * CELLS:]).astype(np.float32).reshape(-1)
-        self.direct, self.spread = [], []
-        for own in counts[:2 * CELLS].reshape(2, BEGINNINGS, 32):
-            total = own.sum(axis=1)
-            self.direct.append((np.maximum(own - DISCOUNT, 0) / np.maximum(total, 1)[:, None])
-                               .astype(np.float32).reshape(-1))
-            self.spread.append(np.where(total > 0, DISCOUNT * (own > 0).sum(axis=1) / np.maximum(total, 1), 1)
-                               .astype(np.float32))
-
-    def log_ratios(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each byte its log-likelihood under the toxic less the ordinary model, and whether it is a break."""
-        cells = after_beginnings(data, offsets)
-        codes, breaks = grams(data, offsets)
-        shorter = self.backoff[codes % len(self.backoff)]
-        ordinary, toxic = (direct[cells] + spread[cells // 32] * shorter
-                           for direct, spread in zip(self.direct, self.spread))
-        return np.log(toxic / ordinary).astype(float), breaks
-
-
-def evidence(data: np.ndarray, offsets: np.ndarray, models: ClassModels) -> np.ndarray:
-    """For each text: the mean log ratio per character, and the weight of its most toxic words, descending."""
-    n = len(offsets) - 1
-    found = np.zeros((n, 1 + TOP_WORDS))
-    if not len(data):
-        return found
-    values, breaks = models.log_ratios(data, offsets)
-    rows = np.repeat(np.arange(n), np.diff(offsets))
-    lengths = np.diff(offsets)
-    found[:, 0] = np.bincount(rows, values, n) / np.maximum(lengths, 1)
-    # A word ends with the break after it; further breaks are words of their own and count little.
-    starts = np.flatnonzero(np.r_[True, breaks[:-1]] | np.r_[True, rows[1:] != rows[:-1]])
-    sizes = np.diff(np.r_[starts, len(data)])
-    # Between sum and mean: long words gather chance evidence, short ones have little.
-    weights = np.add.reduceat(values, starts) / np.sqrt(np.maximum(sizes, 4))
-    order = np.lexsort((-weights, rows[starts]))
-    first = np.searchsorted(rows[starts][order], np.arange(n))
-    number = np.bincount(rows[starts], minlength=n)
-    for k in range(TOP_WORDS):
-        has = number > k
-        found[has, 1 + k] = weights[order[first[has] + k]]
-    return found
+
+def smoothed(n: Column, kinds: Column, total: Column, shared: Column) -> Column:
+    """The discounted share of ``n`` in ``total``; what the ``kinds`` seen were discounted goes by ``shared``."""
+    direct = F.greatest(n - DISCOUNT, F.lit(0.0))
+    return F.when(total > 0, (direct + DISCOUNT * kinds * shared) / total).otherwise(shared)
+
+
+def _log_ratio(of_class: Callable[[str], Column]) -> Column:
+    return F.log(of_class("toxic") / of_class("ordinary"))
 
 
+@dataclass
 class ToxicityModel:
-    """The models of both classes, and the weights that turn evidence into a score."""
+    """Log ratios of the labelled ``words``, of other words by their ``beginnings`` and of all ``others``.
+
+    Each holds one value for each of ``MODELS``.  ``weights`` turn evidence into a score.
+    """
+
+    words: DataFrame
+    beginnings: DataFrame
+    others: list[float]
+    weights: np.ndarray
+
+
+def count_words(labelled: DataFrame) -> DataFrame:
+    """In how many of the rows ``half, toxic, text`` each word occurs, for each class and model."""
+    found = labelled.select("half", "toxic", F.explode(words_of(F.col("text"))).alias("word"))
+    kinds = {f"{name}{half}": (F.col("toxic") == toxic) & (F.col("half") == half)
+             for toxic, name in enumerate(("ordinary", "toxic")) for half in (0, 1)}
+    counted = found.groupBy("word").agg(*[F.count_if(kind).alias(name) for name, kind in kinds.items()])
+    return counted.select("*", (F.col("ordinary0") + F.col("ordinary1")).alias("ordinary2"),
+                          (F.col("toxic0") + F.col("toxic1")).alias("toxic2"),
+                          F.left("word", F.lit(BEGINNING)).alias("beginning"))
+
+
+def compare_classes(counted: DataFrame) -> ToxicityModel:
+    """The log ratios of the toxic to the ordinary model, from the counts of ``count_words``."""
+    names = [f"{name}{m}" for name in ("ordinary", "toxic") for m in MODELS]
+    groups = materialize(counted.groupBy("beginning").agg(
+        F.count("*").alias("types"), *[F.sum(n).alias(f"{n}_total") for n in names],
+        *[F.count_if(F.col(n) > 0).alias(f"{n}_kinds") for n in names]), "toxicity-beginnings")
+    whole = groups.agg(F.coalesce(F.sum("types"), F.lit(0)).alias("types"),
+                       *[F.coalesce(F.sum(f"{n}_total"), F.lit(0)).alias(f"{n}_total") for n in names],
+                       *[F.count_if(F.col(f"{n}_total") > 0).alias(f"{n}_kinds") for n in names]).first()
+
+    def begins(m: int) -> Column:
+        return _log_ratio(lambda c: smoothed(
+            F.col(f"{c}{m}_total"), F.lit(whole[f"{c}{m}_kinds"]), F.lit(whole[f"{c}{m}_total"]),
+            F.col("types") / F.lit(max(whole["types"], 1))))
+
+    def unseen(m: int) -> Column:
+        # What both classes share cancels out for a word that neither has seen.
+        return _log_ratio(lambda c: smoothed(F.lit(0), F.col(f"{c}{m}_kinds"), F.col(f"{c}{m}_total"), F.lit(1.0)))
+
+    def follows(m: int) -> Column:
+        return _log_ratio(lambda c: smoothed(F.col(f"{c}{m}"), F.col(f"{c}{m}_kinds"), F.col(f"{c}{m}_total"),
+                                             1 / F.col("types")))
+
+    def other(m: int) -> float:
+        toxic, ordinary = (DISCOUNT * whole[f"{c}{m}_kinds"] / whole[f"{c}{m}_total"] if whole[f"{c}{m}_total"] else 1
+                           for c in ("toxic", "ordinary"))
+        return float(np.log(toxic / ordinary))
+
+    words = counted.join(groups, "beginning").select(
+        "word", F.array(*[(begins(m) + follows(m)).cast("float") for m in MODELS]).alias("known"))
+    beginnings = groups.select("beginning", F.array(
+        *[(begins(m) + unseen(m)).cast("float") for m in MODELS]).alias("begun"))
+    return ToxicityModel(materialize(words, "toxicity-words"), beginnings, [other(m) for m in MODELS], np.zeros(0))
+
+
+def _look_up(frequent) -> Callable:
+    """Evidence of the frequent words of each row, and its other words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, values = frequent.value
+        for batch in batches:
+            *kept, model, lists = batch.columns
+            n = len(lists)
+            flat, rows = lists.flatten(), pc.list_parent_indices(lists).to_numpy(zero_copy_only=False)
+            at = pc.fill_null(pc.index_in(flat, value_set=words), -1).to_numpy(zero_copy_only=False)
+            known = at >= 0
+            row = rows[known]
+            value = values[at[known], np.asarray(model)[row]].astype(float)
+            order = np.lexsort((-value, row))
+            number = np.bincount(row, minlength=n)
+            first = np.cumsum(number) - number
+            place = np.arange(len(row)) - np.repeat(first, number)
+            top = order[place < TOP_WORDS]
+            rest = np.bincount(rows[~known], minlength=n)
+            tops = np.minimum(number, TOP_WORDS)
+            yield pa.RecordBatch.from_arrays(
+                [*kept, model, pa.array(np.bincount(rows, minlength=n)), pa.array(np.bincount(row, value, n), pa.float64()),
+                 pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(tops)], pa.int32()), pa.array(value[top])),
+                 pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(rest)], pa.int32()),
+                                          flat.filter(pa.array(~known)))],
+                names=[*batch.schema.names[:-1], "__number", "__sum", "__top", "__rest"])
+    return run
 
-    def __init__(self, models: ClassModels, weights: np.ndarray):
-        self.models, self.weights = models, weights
 
-    def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        x = evidence(data, offsets, self.models)
-        return 1 / (1 + np.exp(-np.clip(x @ self.weights[:-1] + self.weights[-1], -30, 30)))
+def gather_evidence(docs: DataFrame, model: ToxicityModel, text: Column, which: Column,
+                    keep: tuple[str, ...]) -> DataFrame:
+    """The columns ``keep`` and ``__x``: the mean log ratio of a text's words and its highest ones.
+
+    ``which`` of the models judges a row.  Texts without words get zeros.
+    """
+    spark = docs.sparkSession
+    vocabulary = docs.select(F.explode(words_of(text)).alias("word")).groupBy("word").agg(F.count("*").alias("number"))
+    others = F.array(*[F.lit(v).cast("float") for v in model.others])
+    values = materialize(
+        vocabulary.join(model.words, "word", "left")
+        .join(model.beginnings, F.left("word", F.lit(BEGINNING)) == F.col("beginning"), "left")
+        .select("word", "number", F.coalesce("known", "begun", others).alias("values")), "toxicity-vocabulary")
+    top = values.orderBy(F.desc("number"), "word").limit(FREQUENT).select("word", "values").toArrow().combine_chunks()
+    frequent = spark.sparkContext.broadcast((
+        pa.array(top["word"].to_pylist(), pa.string()),
+        top["values"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, len(MODELS))))
+
+    wide = docs.select(*keep, F.monotonically_increasing_id().alias("__row"), which.cast("int").alias("__model"),
+                       words_of(text).alias("__words"))
+    schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in wide.schema.fields[:-1])
+    # Written before it is used twice, so that the row numbers stay as they are if a task is run again.
+    found = materialize(wide.mapInArrow(_look_up(frequent), schema + "__number long, __sum double, "
+                                        "__top array<double>, __rest array<string>"), "toxicity-evidence")
+    value = F.col("values")[F.col("__model")].cast("double")
+    rest = (found.select("__row", "__model", F.explode("__rest").alias("word"))
+            .join(values.select("word", "values"), "word")
+            .groupBy(F.col("__row").alias("__of")).agg(F.sum(value).alias("__more"),
+                                                       F.collect_list(value).alias("__values")))
+    highest = F.sort_array(F.concat("__top", F.coalesce("__values", F.array().cast("array<double>"))), asc=False)
+    mean = (F.col("__sum") + F.coalesce("__more", F.lit(0.0))) / F.greatest("__number", F.lit(1))
+    return (found.join(rest, F.col("__row") == F.col("__of"), "left")
+            .select(*keep, mean.alias("__mean"), highest.alias("__high"))
+            .select(*keep, F.array("__mean", *[F.coalesce(F.get("__high", F.lit(k)), F.lit(0.0))
+                                               for k in range(TOP_WORDS)]).alias("__x")))
 
 
 def fit_weights(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -208,48 +194,27 @@ def fit_weights(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return weights
 
 
-def _evidence_with(halves) -> Callable:
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            half, toxic = (np.asarray(batch.column(i)) for i in (0, 1))
-            data, offsets = text_bytes(batch.column(2))
-            for a, b in row_blocks(offsets, 1 << 20):
-                part, at = data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
-                # The half of a document never helped to count the models that it is judged by here.
-                both = np.stack([evidence(part, at, models) for models in halves.value])
-                own = both[1 - half[a:b], np.arange(b - a)]
-                yield pa.RecordBatch.from_arrays([pa.array(toxic[a:b]), pa.array(list(own))], names=["toxic", "x"])
-    return score
-
-
 def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id") -> ToxicityModel:
-    """Fit both models on every labelled row of ``docs`` and the decision on at most ``CALIBRATED``."""
+    """Fit both models on every labelled row of ``docs`` and the decision on about ``CALIBRATED`` of them.
+
+    An id labelled several times is toxic if any label says so; labels without an id, a
+    value or a document are not used.
+    """
     known = labels.where(F.col("toxic").isNotNull()).groupBy(F.col("doc_id").alias("__id")).agg(
         F.max(F.when(F.col("toxic") > 0, 1).otherwise(0)).alias("toxic"))
-    # The same join at every size: labels have no size bound that would let them be broadcast.
-    labelled = docs.join(known.hint("merge"), docs[doc_id] == known["__id"]).select(
-        F.pmod(F.xxhash64(docs[doc_id]), F.lit(2)).cast("int").alias("half"), known["toxic"],
-        docs[text].alias("text"))
-    counts = count_labelled(labelled)
-    halves = docs.sparkSession.sparkContext.broadcast([ClassModels(own) for own in counts])
-    number = max(known.count(), 1)
-    share = F.pmod(F.xxhash64("text", F.lit(3)), F.lit(1_000_000)) < int(1_000_000 * min(1, CALIBRATED / number))
-    frame = (labelled.where(share).mapInArrow(_evidence_with(halves), "toxic int, x array<double>")
-                           .limit(2 * CALIBRATED).toPandas())
-    x = np.stack(frame.x) if len(frame) else np.zeros((0, 1 + TOP_WORDS))
-    return ToxicityModel(ClassModels(counts.sum(axis=0)), fit_weights(x, frame.toxic.to_numpy(float)))
-
-
-def _scorer(model) -> Callable:
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = text_bytes(batch.column(batch.num_columns - 1))
-            found = [model.value.score(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-                     for a, b in row_blocks(offsets, 1 << 20)]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(np.concatenate(found) if found else [], pa.float64())],
-                names=[*batch.schema.names[:-1], "score"])
-    return score
+    known = F.broadcast(known) if known.count() <= FEW_LABELS else known
+    labelled = materialize(docs.join(known, docs[doc_id] == known["__id"]).select(
+        F.pmod(F.xxhash64(docs[text]), F.lit(2)).cast("int").alias("half"), known["toxic"],
+        docs[text].alias("text")), "toxicity-labelled")
+    model = compare_classes(materialize(count_words(labelled), "toxicity-counts"))
+    share = int(1_000_000 * min(1, CALIBRATED / max(labelled.count(), 1)))
+    sample = labelled.where(F.pmod(F.xxhash64("text", F.lit(3)), F.lit(1_000_000)) < share).limit(2 * CALIBRATED)
+    # Copies are in the same half, so no document is judged here by a model that has seen it.
+    frame = gather_evidence(materialize(sample, "toxicity-sample"), model, F.col("text"), 1 - F.col("half"),
+                            ("toxic",)).toPandas()
+    x = np.stack(frame["__x"]) if len(frame) else np.zeros((0, 1 + TOP_WORDS))
+    model.weights = fit_weights(x, frame.toxic.to_numpy(float))
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text",
@@ -258,10 +223,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text",
 
     Null and empty texts get the score of a text without any evidence.
     """
-    wide = docs.select(*keep, docs[text].alias("__text"))
-    schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in wide.schema.fields[:-1])
-    found = wide.mapInArrow(_scorer(docs.sparkSession.sparkContext.broadcast(model)), schema + "score double")
-    return found.withColumn("predicted", F.when(F.col("score") >= 0.5, 1).otherwise(0))
+    found = gather_evidence(docs, model, docs[text], F.lit(2), keep)
+    logit = sum((F.col("__x")[i] * float(w) for i, w in enumerate(model.weights[:-1])), F.lit(float(model.weights[-1])))
+    return (found.select(*keep, (1 / (1 + F.exp(-logit))).alias("score"))
+            .withColumn("predicted", F.when(F.col("score") >= 0.5, 1).otherwise(0)))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

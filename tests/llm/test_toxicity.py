@@ -1,8 +1,9 @@
 import random
 
 import numpy as np
+import pytest
 
-from hydrant.llm.toxicity import fit_toxicity, score_toxicity
+from hydrant.llm.toxicity import compare_classes, count_words, fit_toxicity, score_toxicity
 
 from .conftest import ODD_TEXTS
 
@@ -34,3 +35,31 @@ def test_no_labels_and_no_documents(spark, docs_of):
     model = fit_toxicity(docs_of([(1, "a b")]), none)
     assert [r.predicted for r in score_toxicity(docs_of([(1, "a b"), (2, None)]), model).collect()] == [0, 0]
     assert score_toxicity(docs_of([]), model).count() == 0
+
+
+def test_ratios_equal_a_model_counted_by_hand(spark):
+    rng = random.Random(4)
+    # Words of several scripts that share beginnings.
+    words = ["stonewall", "stoneware", "stonework", "привет", "приветы", "приветик", "日本語の文章", "日本語の文", "ab", "é"]
+    rows = [(rng.randrange(2), int(rng.random() < 0.4), " ".join(rng.choices(words, k=4))) for _ in range(30)]
+    model = compare_classes(count_words(spark.createDataFrame(rows, "half int, toxic int, text string")))
+    found = {r.word: r.known for r in model.words.collect()}
+    seen = {w for *_, text in rows for w in text.split()}
+    assert set(found) == seen
+
+    def probability(word, toxic, halves):
+        count = {w: sum(w in t.split() for h, k, t in rows if k == toxic and h in halves) for w in seen}
+        begun = {}
+        for w in seen:
+            begun.setdefault(w[:5], []).append(w)
+        total = {b: sum(count[w] for w in ws) for b, ws in begun.items()}
+
+        def smooth(n, kinds, whole, shared):
+            return (max(n - 0.75, 0) + 0.75 * kinds * shared) / whole if whole else shared
+        mates = begun[word[:5]]
+        return (smooth(total[word[:5]], sum(n > 0 for n in total.values()), sum(total.values()), len(mates) / len(seen))
+                * smooth(count[word], sum(count[w] > 0 for w in mates), total[word[:5]], 1 / len(mates)))
+
+    for word in seen:
+        for value, halves in zip(found[word], [(0,), (1,), (0, 1)]):
+            assert value == pytest.approx(np.log(probability(word, 1, halves) / probability(word, 0, halves)), abs=1e-4)
