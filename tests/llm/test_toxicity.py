@@ -63,3 +63,14 @@ def test_ratios_equal_a_model_counted_by_hand(spark):
     for word in seen:
         for value, halves in zip(found[word], [(0,), (1,), (0, 1)]):
             assert value == pytest.approx(np.log(probability(word, 1, halves) / probability(word, 0, halves)), abs=1e-4)
+
+
+def test_clashing_columns_and_rows_without_an_id(spark):
+    names = "doc_id long, text string, toxic string, word string, half string, values string, beginning string"
+    rows = [(None if i % 5 == 0 else i, "grobzen tale" if i % 2 else "mile tale", *"abcde") for i in range(40)]
+    docs = spark.createDataFrame(rows, names)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)] + [(None, 1)], "doc_id long, toxic int")
+    keep = ("doc_id", "toxic", "word", "half", "values", "beginning")
+    found = score_toxicity(docs, fit_toxicity(docs, labels), keep=keep)
+    assert found.columns == [*keep, "score", "predicted"]
+    assert sorted(r.predicted for r in found.collect()) == [0] * 20 + [1] * 20
