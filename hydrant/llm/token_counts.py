@@ -49,9 +49,10 @@ class PieceCounter:
         return [len(e.ids) for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
     def learn(self, pieces: set[str]) -> None:
-        if len(self.cache) + len(pieces) > CACHE_SIZE:
-            self.cache.clear()
-        missing = list(pieces)
+        """Have the cache hold all of ``pieces``; others may go, to keep it small."""
+        missing = [piece for piece in pieces if piece not in self.cache]
+        if len(self.cache) + len(missing) > CACHE_SIZE:
+            self.cache = {piece: self.cache[piece] for piece in pieces if piece in self.cache}
         self.cache.update(zip(missing, self.lengths([" " + piece for piece in missing])))
 
     def count(self, texts: list[str], table: dict[str, int]) -> list[int]:
@@ -67,8 +68,7 @@ class PieceCounter:
                 heads.append(head)
                 rests.append(rest)
                 owners.append(i)
-        wanted = {piece for rest in rests for piece in rest if piece not in table}
-        self.learn({piece for piece in wanted if piece not in self.cache})
+        self.learn({piece for rest in rests for piece in rest if piece not in table})
         cache = self.cache
         for i, first, rest in zip(owners, self.lengths(heads), rests):
             totals[i] += first + sum([table[p] if p in table else cache[p] for p in rest])

@@ -5,9 +5,9 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from hydrant.llm import sentence_pieces
+from hydrant.llm import sentence_pieces, token_counts
 from hydrant.llm.sentence_pieces import PieceModel, decode_texts, encode_texts
-from hydrant.llm.token_counts import count_tokens
+from hydrant.llm.token_counts import PieceCounter, count_tokens
 
 from .conftest import ODD_TEXTS
 
@@ -32,6 +32,14 @@ def test_counts_equal_the_tokenizer(docs_of):
     assert count_tokens(docs_of([]), path).count() == 0
 
 
+def test_counts_stay_right_when_the_cache_starts_anew(monkeypatch):
+    monkeypatch.setattr(token_counts, "CACHE_SIZE", 4)
+    with open(os.path.join(FOLDER, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        counter = PieceCounter(file.read())
+    for text in ("start alpha beta gamma", "start beta delta epsilon", "start delta one two three four five six", "a b"):
+        assert counter.count([text], {}) == [len(counter.tokenizer.encode(text, add_special_tokens=False).ids)]
+
+
 def test_ids_equal_the_model_and_decode_back(docs_of):
     texts = ODD_TEXTS + random_texts(200, 300)
     path = os.path.join(FOLDER, "piece_bpe_32k.model")
