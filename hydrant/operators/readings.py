@@ -48,7 +48,9 @@ def settle_readings(meters: DataFrame) -> DataFrame:
         F.when(late, F.lit(0)).otherwise(F.col("hour")).cast("bigint").alias("hour"),
         blank_to_null(conform_ward(F.col("village_ward"))).alias("village_ward"), "meter_id",
         blank_to_null(F.col("household_id")).alias("household_id"), "liters_consumed")
-    # Equal values are put together first, so a meter-hour sent very often costs one row per task.
+    # Nearly every reading is a meter-hour of its own, so combining before the shuffle would only fill memory.
+    # Shuffled once by meter and hour of day, the rows serve both steps and later sums over a meter's days.
+    usable = usable.repartition("meter_id", "hour")
     values = usable.groupBy("date", "hour", "meter_id", "liters_consumed").agg(
         F.min("village_ward").alias("village_ward"), F.min("household_id").alias("household_id"))
     return values.groupBy("date", "hour", "meter_id").agg(

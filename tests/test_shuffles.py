@@ -25,3 +25,7 @@ def meters(spark):
 
 def test_repeats_are_removed_in_one_shuffle(meters):
     assert shuffles(quality.dedup_readings(meters)) == 1 and quality.dedup_readings(meters).count() == 1
+
+
+def test_readings_are_settled_in_one_shuffle(meters):
+    assert shuffles(readings.settle_readings(meters)) == 1
