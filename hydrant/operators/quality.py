@@ -24,22 +24,23 @@ def dedup_readings(meters: DataFrame) -> DataFrame:
     Copies meet in one range of days, hours and meters.  The result stays in these
     ranges, so a table written by day from it needs no further shuffle.
     """
-    return meters.select(*METER_COLUMNS).distinct()
+    return meters.select(*METER_COLUMNS).repartitionByRange("date", "hour", "meter_id").distinct()
 
 
 def reading_quality(meters: DataFrame) -> DataFrame:
     """Per ward: rows, NULL / NaN / negative litres, bad hours, extra copies and conflicting re-sends.
 
     Rows are reduced to distinct rows with their copy count, those to meter-hours,
-    and those to wards, so the table is read once and each step combines before it
-    shuffles.
+    and those to wards.  The table is read once and its rows are shuffled once, by
+    the key of the meter-hours.
     """
     litres, copies = F.col("liters_consumed"), F.col("copies")
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, copies).otherwise(0))
 
-    rows = meters.groupBy(*METER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    rows = meters.repartition("village_ward", "date", "hour", "meter_id").groupBy(*METER_COLUMNS).agg(
+        F.count(F.lit(1)).alias("copies"))
     meter_hours = rows.groupBy("village_ward", "date", "hour", "meter_id").agg(
         F.sum(copies).alias("rows"),
         rows_where(litres.isNull()).alias("null_liters"),

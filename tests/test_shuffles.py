@@ -29,3 +29,7 @@ def test_repeats_are_removed_in_one_shuffle(meters):
 
 def test_readings_are_settled_in_one_shuffle(meters):
     assert shuffles(readings.settle_readings(meters)) == 1
+
+
+def test_quality_counts_shuffle_rows_once_and_then_wards(meters):
+    assert shuffles(quality.reading_quality(meters)) == 2
