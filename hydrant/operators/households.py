@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hydrant.functions.exact import from_units, to_units
 from hydrant.functions.text import conform_ward
 from hydrant.operators.hourly import METER_SPIKE, MIDNIGHT_FLOW
-from hydrant.schemas import KEY_HOUR
+from hydrant.schemas import KEY_DAY, KEY_HOUR
 
 #: Flag types that more consumption than usual explains.
 CONSUMPTION_FLAGS = (METER_SPIKE, MIDNIGHT_FLOW)
@@ -50,10 +50,13 @@ def compare_households(readings: DataFrame) -> DataFrame:
     don't make it look dry.  ``low_days`` counts the dates on which it got less than half
     of the average.  Over the households of a ward both totals are equal.
     """
-    hours = readings.where(F.col("village_ward").isNotNull() & F.col("household_id").isNotNull()).groupBy(
-        *KEY_HOUR, "household_id").agg(F.sum(to_units(F.col("liters_consumed"))).alias("units"))
-    wards = hours.groupBy(*KEY_HOUR).agg((F.sum("units") / F.count("units")).alias("ward_units"))
-    days = hours.join(wards, KEY_HOUR).groupBy("village_ward", "household_id", "date").agg(
+    # One shuffle by ward-day serves the sums by hour, the averages and the sums by day.
+    hours = readings.where(F.col("village_ward").isNotNull() & F.col("household_id").isNotNull()).select(
+        *KEY_HOUR, "household_id", to_units(F.col("liters_consumed")).alias("units")).repartition(*KEY_DAY).groupBy(
+        *KEY_HOUR, "household_id").agg(F.sum("units").alias("units"))
+    ward = Window.partitionBy(*KEY_HOUR)
+    averages = hours.withColumn("ward_units", F.sum("units").over(ward) / F.count("units").over(ward))
+    days = averages.groupBy("village_ward", "household_id", "date").agg(
         F.sum("units").alias("units"), F.sum("ward_units").alias("ward_units"))
     low = 2 * F.col("units") < F.col("ward_units") - F.lit(NOISE)
     total = days.groupBy("village_ward", "household_id").agg(

@@ -33,3 +33,7 @@ def test_readings_are_settled_in_one_shuffle(meters):
 
 def test_quality_counts_shuffle_rows_once_and_then_wards(meters):
     assert shuffles(quality.reading_quality(meters)) == 2
+
+
+def test_households_are_compared_in_one_shuffle_by_day_and_one_in_all(meters):
+    assert shuffles(households.compare_households(readings.settle_readings(meters))) == 3
