@@ -44,8 +44,7 @@ def load_readings(spark: SparkSession, feed: DataFrame, kind: feeds.FeedKind, ta
     Returns the written table.  The namespace is created when missing and the
     table registered in it; the number of rows written is logged.
     """
-    # Parsed once: the range-clustered write samples its input before writing it.
-    rows = _cut(feeds.valid_readings(feeds.checked(feed, kind), kind))
+    rows = feeds.valid_readings(feeds.checked(feed, kind), kind)
     store.replace_partitioned(rows, target, _table_schema(kind))
     store.register_table(spark, namespace, _table_name(kind), target, _table_schema(kind), "date")
     written = store.read_partitioned(spark, target, _table_schema(kind))
@@ -79,7 +78,8 @@ def merged_partitions(spark: SparkSession, feed: DataFrame, kind: feeds.FeedKind
     (received_at, source_file, line_no) is kept.  Stored rows with that key are
     left out (repeats included) and the kept line added; the other stored rows
     of those dates stay exactly as they are.  Rejected lines go to
-    ``quarantine_target`` under ``batch_id``.
+    ``quarantine_target`` under ``batch_id``.  The result is read from intermediate
+    tables, not from ``target``, which it may therefore overwrite.
     """
     schema = _table_schema(kind)
     # Lines are checked once; quarantine and merge both read the checked table.
@@ -88,14 +88,14 @@ def merged_partitions(spark: SparkSession, feed: DataFrame, kind: feeds.FeedKind
     latest = _cut(feeds.latest_per_key(feeds.valid_readings(checked, kind, with_arrival=True), kind))
     key = ["date", "hour", kind.device]
     affected = store.read_partitioned(spark, target, schema).join(latest.select("date").distinct(), "date", "left_semi")
-    # One pass over the touched keys gives both counts.
-    per_key = affected.groupBy(*key).agg(F.count(F.lit(1)).alias("_stored"))
-    counts = latest.select(*key).join(per_key, key, "left").agg(
-        F.coalesce(F.sum("_stored"), F.lit(0)).alias("replaced"),
-        F.count_if(F.col("_stored").isNull()).alias("inserted")).first()
-    log.info("%s merge: %d to insert, %d stored rows to replace", _table_name(kind), counts["inserted"],
-             counts["replaced"])
-    return affected.join(latest.select(*key), key, "left_anti").unionByName(latest.select(*kind.table_columns))
+    # The stored rows are shuffled once.  Landed keys grow with the feed, so they are merged, not broadcast.
+    marked = _cut(affected.join(latest.select(*key, F.lit(True).alias("_landed")).hint("merge"), key, "left"))
+    replaced = marked.where("_landed").groupBy(*key).count().agg(
+        F.count(F.lit(1)).alias("keys"), F.coalesce(F.sum("count"), F.lit(0)).alias("rows")).first()
+    log.info("%s merge: %d to insert, %d stored rows to replace", _table_name(kind),
+             latest.count() - replaced["keys"], replaced["rows"])
+    return marked.where(F.col("_landed").isNull()).select(*kind.table_columns).unionByName(
+        latest.select(*kind.table_columns))
 
 
 def merged_view(stored: DataFrame, feed: DataFrame, kind: feeds.FeedKind) -> DataFrame:
@@ -116,8 +116,8 @@ def upsert_readings(spark: SparkSession, feed: DataFrame, kind: feeds.FeedKind,
     run does.
     """
     schema = _table_schema(kind)
-    store.overwrite_partitions(_cut(merged_partitions(spark, feed, kind, target, quarantine_target, batch_id)),
-                               target, schema)
+    store.overwrite_partitions(merged_partitions(spark, feed, kind, target, quarantine_target, batch_id), target,
+                               schema)
     return store.read_partitioned(spark, target, schema)
 
 

@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hydrant import schemas
 from hydrant.functions import bands
@@ -32,6 +33,7 @@ class ReportStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schemas: dict[str, T.StructType] = {}  # of the relations built here; an empty one has no file to tell it
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -44,6 +46,8 @@ class ReportStore:
         return rows if days is None else rows.where(F.col("date").isin(days))
 
     def relation(self, name: str) -> DataFrame:
+        if name in self.schemas:
+            return store.read_partitioned(self.spark, self.path(name), self.schemas[name])
         return self.spark.read.parquet(self.path(name))
 
     def compute(self, days: list[_dt.date] | None = None) -> dict[str, DataFrame]:
@@ -59,13 +63,13 @@ class ReportStore:
         store.replace_partitioned(pumps, self.path("pump_inflow"), schemas.PUMP_INFLOW)
         for name, rows in self.compute().items():
             store.replace_partitioned(rows, self.path(name))
+            self.schemas[name] = rows.schema
         self.store_demand()
 
     def merge(self, feed: DataFrame, kind: feeds.FeedKind) -> list[_dt.date]:
         """Merge landed lines into the readings, quarantine invalid ones and return the dates touched."""
         name = "household_consumption" if kind is feeds.METER else "pump_inflow"
-        merged = materialize(jobs.merged_partitions(self.spark, feed, kind, self.path(name),
-                                                    self.path(f"quarantine/{kind.name}")), "merge")
+        merged = jobs.merged_partitions(self.spark, feed, kind, self.path(name), self.path(f"quarantine/{kind.name}"))
         store.overwrite_partitions(merged, self.path(name), merged.schema)
         # At most one row per calendar day.
         return [row["date"] for row in merged.select("date").distinct().collect()]

@@ -37,3 +37,12 @@ def test_quality_counts_shuffle_rows_once_and_then_wards(meters):
 
 def test_households_are_compared_in_one_shuffle_by_day_and_one_in_all(meters):
     assert shuffles(households.compare_households(readings.settle_readings(meters))) == 3
+
+
+def test_merged_rows_are_written_without_another_join(spark, meters, tmp_path):
+    store.replace_partitioned(meters, str(tmp_path / "meters"))
+    feed = spark.createDataFrame([("f", 1, dt.datetime(2025, 3, 2), "2025-03-01", "1", "Ward_A", "M1", "H1", "3")],
+                                 schemas.METER_FEED)
+    merged = jobs.merged_partitions(spark, feed, feeds.METER, str(tmp_path / "meters"))
+    assert shuffles(merged) == 0
+    assert [tuple(r) for r in merged.collect()] == [(DAY, 1, "Ward_A", "M1", "H1", 3.0)]
