@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrant import schemas
+from hydrant.functions import keysets
 from hydrant.operators import anomalies, balance, demand
 from hydrant.session import materialize
 from hydrant.sources import feeds, store
+from hydrant.sources.tables import conform
 
 log = logging.getLogger("hydrant")
 
@@ -70,32 +72,46 @@ def quarantine(spark: SparkSession, feed: DataFrame, kind: feeds.FeedKind, targe
     return bad
 
 
-def merged_partitions(spark: SparkSession, feed: DataFrame, kind: feeds.FeedKind, target: str,
-                      quarantine_target: str | None = None, batch_id: str | None = None) -> DataFrame:
-    """The new content of every date partition of ``target`` that landed lines touch; nothing is replaced yet.
+def merge_lines(spark: SparkSession, feed: DataFrame, kind: feeds.FeedKind, target: str,
+                quarantine_target: str | None = None, batch_id: str | None = None) -> tuple[DataFrame, list[_dt.date]]:
+    """The new content of every date partition of ``target`` that landed lines touch, and those dates.
 
     For each (date, hour, device) of the valid lines the line with the greatest
     (received_at, source_file, line_no) is kept.  Stored rows with that key are
     left out (repeats included) and the kept line added; the other stored rows
     of those dates stay exactly as they are.  Rejected lines go to
-    ``quarantine_target`` under ``batch_id``.  The result is read from intermediate
-    tables, not from ``target``, which it may therefore overwrite.
+    ``quarantine_target`` under ``batch_id``.  Nothing is replaced yet.  The rows are
+    read from ``target`` when they are written; a dynamic overwrite of ``target``
+    removes old partitions only after that, and the rows can't be read again then.
     """
     schema = _table_schema(kind)
     # Lines are checked once; quarantine and merge both read the checked table.
     checked = _cut(feeds.checked(feed, kind))
     quarantine(spark, feed, kind, quarantine_target, batch_id, checked)
-    latest = _cut(feeds.latest_per_key(feeds.valid_readings(checked, kind, with_arrival=True), kind))
+    latest = _cut(conform(feeds.latest_per_key(feeds.valid_readings(checked, kind, with_arrival=True), kind), schema))
     key = ["date", "hour", kind.device]
-    affected = store.read_partitioned(spark, target, schema).join(latest.select("date").distinct(), "date", "left_semi")
-    # The stored rows are shuffled once.  Landed keys grow with the feed, so they are merged, not broadcast.
-    marked = _cut(affected.join(latest.select(*key, F.lit(True).alias("_landed")).hint("merge"), key, "left"))
+    # At most one row per calendar day.
+    days = [row["date"] for row in latest.select("date").distinct().collect()]
+    affected = store.read_partitioned(spark, target, schema).where(F.col("date").isin(days))
+    # Most stored rows have no landed line and stay where they lie; only the others are shuffled.
+    landed = latest.count()
+    blocks = keysets.block_count(landed)
+    kept, candidates = keysets.split_by_bits(affected, key, _cut(keysets.key_bits(latest, key, blocks)), blocks)
+    # Landed keys grow with the feed, so they are merged, not broadcast.
+    marked = _cut(candidates.join(latest.select(*key, F.lit(True).alias("_landed")).hint("merge"), key, "left"))
     replaced = marked.where("_landed").groupBy(*key).count().agg(
         F.count(F.lit(1)).alias("keys"), F.coalesce(F.sum("count"), F.lit(0)).alias("rows")).first()
-    log.info("%s merge: %d to insert, %d stored rows to replace", _table_name(kind),
-             latest.count() - replaced["keys"], replaced["rows"])
-    return marked.where(F.col("_landed").isNull()).select(*kind.table_columns).unionByName(
-        latest.select(*kind.table_columns))
+    log.info("%s merge: %d to insert, %d stored rows to replace", _table_name(kind), landed - replaced["keys"],
+             replaced["rows"])
+    columns = kind.table_columns
+    return kept.select(*columns).unionByName(marked.where(F.col("_landed").isNull()).select(*columns)).unionByName(
+        latest.select(*columns)), days
+
+
+def merged_partitions(spark: SparkSession, feed: DataFrame, kind: feeds.FeedKind, target: str,
+                      quarantine_target: str | None = None, batch_id: str | None = None) -> DataFrame:
+    """The rows of :func:`merge_lines` alone."""
+    return merge_lines(spark, feed, kind, target, quarantine_target, batch_id)[0]
 
 
 def merged_view(stored: DataFrame, feed: DataFrame, kind: feeds.FeedKind) -> DataFrame:

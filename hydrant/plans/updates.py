@@ -69,10 +69,9 @@ class ReportStore:
     def merge(self, feed: DataFrame, kind: feeds.FeedKind) -> list[_dt.date]:
         """Merge landed lines into the readings, quarantine invalid ones and return the dates touched."""
         name = "household_consumption" if kind is feeds.METER else "pump_inflow"
-        merged = jobs.merged_partitions(self.spark, feed, kind, self.path(name), self.path(f"quarantine/{kind.name}"))
+        merged, days = jobs.merge_lines(self.spark, feed, kind, self.path(name), self.path(f"quarantine/{kind.name}"))
         store.overwrite_partitions(merged, self.path(name), merged.schema)
-        # At most one row per calendar day.
-        return [row["date"] for row in merged.select("date").distinct().collect()]
+        return days
 
     def replace_days(self, name: str, rows: DataFrame) -> None:
         store.overwrite_partitions(rows, self.path(name))

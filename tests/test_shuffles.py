@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from hydrant import schemas
+from hydrant.functions import keysets
 from hydrant.operators import households, quality, readings
 from hydrant.plans import jobs
 from hydrant.sources import feeds, store
@@ -46,3 +47,15 @@ def test_merged_rows_are_written_without_another_join(spark, meters, tmp_path):
     merged = jobs.merged_partitions(spark, feed, feeds.METER, str(tmp_path / "meters"))
     assert shuffles(merged) == 0
     assert [tuple(r) for r in merged.collect()] == [(DAY, 1, "Ward_A", "M1", "H1", 3.0)]
+
+
+def test_only_rows_that_may_be_replaced_are_left_to_the_join(spark):
+    stored = spark.range(100_000).selectExpr("id", "if(id % 7 = 0, NULL, string(id)) AS device")
+    keys = stored.where("id % 50 = 0 AND device IS NOT NULL")
+    blocks = keysets.block_count(keys.count())
+    bits = keysets.key_bits(keys, ["id", "device"], blocks)
+    kept, candidates = keysets.split_by_bits(stored, ["id", "device"], bits, blocks)
+    assert shuffles(kept) == shuffles(bits)
+    assert kept.join(keys, "id").count() == 0
+    assert kept.count() + candidates.count() == 100_000
+    assert keys.count() <= candidates.count() < 12_000
