@@ -80,14 +80,16 @@ def plan_pumping(pumps: DataFrame, readings: DataFrame) -> DataFrame:
     wards = hour_units.groupBy("village_ward").agg(
         F.countDistinct("date").alias("days"), F.sum("units").alias("all_units"))
     pumped = hour_units.groupBy("village_ward", "hour").agg(F.sum("units").alias("units"))
+    # A ward's hours of the day lie in one row with their total, so the readings are settled and summed once.
+    hours = F.collect_list(F.when(F.col("hour").isNotNull(), F.struct("hour", "drawn")))
     demand = readings.where(F.col("village_ward").isNotNull()).groupBy("village_ward", "hour").agg(
-        F.sum(to_units(F.col("liters_consumed"))).alias("drawn"))
-    all_demand = demand.groupBy("village_ward").agg(F.sum("drawn").alias("all_drawn"))
-    grid = wards.join(all_demand, "village_ward", "left").select(
+        F.sum(to_units(F.col("liters_consumed"))).alias("drawn")).groupBy("village_ward").agg(
+        F.sum("drawn").alias("all_drawn"), F.map_from_entries(hours).alias("drawn"))
+    grid = wards.join(demand, "village_ward", "left").select(
         "*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(23).cast("bigint"))).alias("hour"))
-    share = F.try_divide(F.coalesce("drawn", F.lit(0)), F.col("all_drawn"))
+    share = F.try_divide(F.coalesce(F.try_element_at("drawn", F.col("hour")), F.lit(0)), F.col("all_drawn"))
     daily = F.col("all_units") / (F.col("days") * 100)
-    return grid.join(pumped, ["village_ward", "hour"], "left").join(demand, ["village_ward", "hour"], "left").select(
+    return grid.join(pumped, ["village_ward", "hour"], "left").select(
         "village_ward", "hour",
         (F.coalesce("units", F.lit(0)) / (F.col("days") * 100)).alias("usual_pumped"),
         share.alias("demand_share"), (share * daily).alias("planned_liters"))

@@ -40,6 +40,13 @@ def test_households_are_compared_in_one_shuffle_by_day_and_one_in_all(meters):
     assert shuffles(households.compare_households(readings.settle_readings(meters))) == 3
 
 
+def test_a_pump_plan_settles_the_readings_once(spark, meters):
+    pumps = spark.createDataFrame([(DAY, 1, "Ward_A", "P1", 4.0, 0.0)], schemas.PUMP_INFLOW)
+    plan = households.plan_pumping(pumps, readings.settle_readings(meters))
+    assert plan._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_COL") == 1
+    assert [(r.hour, r.planned_liters) for r in plan.collect() if r.planned_liters] == [(1, 4.0)]
+
+
 def test_merged_rows_are_written_without_another_join(spark, meters, tmp_path):
     store.replace_partitioned(meters, str(tmp_path / "meters"))
     feed = spark.createDataFrame([("f", 1, dt.datetime(2025, 3, 2), "2025-03-01", "1", "Ward_A", "M1", "H1", "3")],
