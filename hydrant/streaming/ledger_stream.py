@@ -6,7 +6,7 @@ file stream with a declared schema.  Each micro-batch, in ``foreachBatch``:
 1. checks every line once (the rules of the batch loads);
 2. writes rejected lines to ``quarantine/feed=<feed>/batch=<id>``;
 3. writes valid readings to ``<feed>_readings/batch=<id>/date=<day>``;
-4. recomputes the derived relations for the hours and days the batch touched
+4. recomputes the derived relations for the days the batch touched
    and overwrites just those partitions.
 
 Exactly once: a micro-batch that is retried after a failure (Spark re-runs
@@ -19,7 +19,7 @@ the greatest (received_at, source_file, line_no) over all batch folders.  That
 order belongs to the lines themselves, so the result is the same for any
 number of batches and any order of files, and no late line is ever dropped.
 Derived partitions are recomputed from those current readings, so the last
-recomputation of an hour reflects every line received for it.
+recomputation of a day reflects every line received for it.
 """
 
 from __future__ import annotations
@@ -253,13 +253,12 @@ def hourly_loss_of(pumps: DataFrame, meters: DataFrame) -> DataFrame:
                     from_units(F.col("p_units") - F.col("c_units")).alias("loss"), "p_units", "c_units")
 
 
-def _refresh_hourly_loss(spark: SparkSession, layout: StreamLayout, hours: DataFrame) -> None:
-    days = hours.select("date").distinct()
-    pumps = current_readings(spark, layout, feeds.PUMP, days).join(hours, ["date", "hour"], "left_semi")
-    meters = current_readings(spark, layout, feeds.METER, days).join(hours, ["date", "hour"], "left_semi")
-    loss = hourly_loss_of(pumps, meters)
-    (loss.repartition("date", "hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date", "hour").parquet(layout.derived(HOURLY_LOSS)))
+def _refresh_hourly_loss(spark: SparkSession, layout: StreamLayout, days: DataFrame) -> None:
+    loss = hourly_loss_of(current_readings(spark, layout, feeds.PUMP, days),
+                          current_readings(spark, layout, feeds.METER, days))
+    # Whole days: a folder per hour would make hundreds of tiny files in every micro-batch.
+    (loss.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("date").parquet(layout.derived(HOURLY_LOSS)))
 
 
 def _refresh_night_flow(spark: SparkSession, layout: StreamLayout, days: DataFrame) -> None:
@@ -289,7 +288,8 @@ def _process(spark: SparkSession, layout: StreamLayout, kinds: Sequence[feeds.Fe
                 bad = feeds.rejected_lines(checked)
                 bad.write.mode("overwrite").parquet(f"{layout.quarantine}/feed={kind.name}/batch={batch_id}")
                 good = feeds.valid_readings(checked, kind, with_arrival=True)
-                (good.write.mode("overwrite").partitionBy("date")
+                # Files follow the size of a day, not the number of tasks times days.
+                (good.hint("rebalance", "date").write.mode("overwrite").partitionBy("date")
                  .parquet(f"{layout.readings(kind)}/batch={batch_id}"))
                 touched.append(good.select("date", "hour"))
             if hook is not None:
@@ -301,7 +301,7 @@ def _process(spark: SparkSession, layout: StreamLayout, kinds: Sequence[feeds.Fe
                 # The touched hours of one micro-batch are bounded by its calendar span (days x 24).
                 hours = spark.createDataFrame(hours.distinct().collect(), "date date, hour bigint")
                 if HOURLY_LOSS in outputs and hours.count() > 0:
-                    _refresh_hourly_loss(spark, layout, hours)
+                    _refresh_hourly_loss(spark, layout, hours.select("date").distinct())
                 if NIGHT_FLOW in outputs:
                     night_days = hours.where(F.col("hour").between(*demand.NIGHT_HOURS)).select("date").distinct()
                     if night_days.count() > 0:
