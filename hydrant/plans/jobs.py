@@ -3,7 +3,8 @@
 Every job writes with Spark's own overwrite modes and is idempotent: running
 it again after a failure, with the same inputs, leaves the same tables.  Jobs
 that overwrite data they also read first cut the lineage by writing the new
-content as a table in the session's shared checkpoint folder.
+content as a table in the session's shared checkpoint folder.  Merges do so for
+the rows they change only: Spark replaces partitions after all rows are written.
 """
 
 from __future__ import annotations
