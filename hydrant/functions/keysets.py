@@ -31,6 +31,12 @@ def key_bits(keys: DataFrame, columns: list[str], blocks: int) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("word", "bits")))["bits"].alias("words"))
 
 
+def possible_partners(rows: DataFrame, keys: DataFrame, columns: list[str]) -> DataFrame:
+    """``rows`` that may have a partner in ``keys``, a stored table with the same ``columns``."""
+    blocks = block_count(keys.count())
+    return split_by_bits(rows, columns, key_bits(keys, columns, blocks), blocks)[1]
+
+
 def split_by_bits(rows: DataFrame, columns: list[str], bits: DataFrame, blocks: int) -> tuple[DataFrame, DataFrame]:
     """``rows`` that surely have no partner, and those that may have one; ``columns`` need the types of the keys."""
     bit = F.pmod(F.xxhash64(*columns), F.lit(blocks * WORDS * 64))

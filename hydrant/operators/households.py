@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hydrant.functions import keysets
 from hydrant.functions.exact import from_units, to_units
 from hydrant.functions.text import conform_ward
 from hydrant.operators.hourly import METER_SPIKE, MIDNIGHT_FLOW
+from hydrant.operators.readings import hour_of_day, usable_readings
 from hydrant.schemas import KEY_DAY, KEY_HOUR
+from hydrant.session import materialize
 
 #: Flag types that more consumption than usual explains.
 CONSUMPTION_FLAGS = (METER_SPIKE, MIDNIGHT_FLOW)
@@ -20,6 +23,31 @@ CONSUMPTION_FLAGS = (METER_SPIKE, MIDNIGHT_FLOW)
 NOISE = 1e-7
 
 
+def flagged_incidents(flags: DataFrame) -> DataFrame:
+    """The ward-hours flagged for high consumption, once for each type."""
+    return flags.where(F.col("anomaly_type").isin(*CONSUMPTION_FLAGS)).select(
+        "date", "hour", conform_ward(F.col("village_ward")).alias("village_ward"), "anomaly_type").distinct()
+
+
+def readings_to_trace(flags: DataFrame, meters: DataFrame) -> DataFrame:
+    """The stored readings that matter for :func:`trace_flags`, to be settled for it.
+
+    A meter read in an incident is compared with its own readings at that hour of day, so
+    all of these stay, and no other reading has a part in the result.  The keys are told
+    apart where the readings lie; a few readings too many may stay.
+    """
+    # Each stored spelling of a ward is conformed once, not with every reading.
+    spellings = materialize(meters.select("village_ward").distinct(), "wards").select(
+        F.col("village_ward").alias("stored"), conform_ward(F.col("village_ward")).alias("village_ward"))
+    incidents = materialize(flagged_incidents(flags).join(spellings, "village_ward").select(
+        "date", "hour", F.col("stored").alias("village_ward")).distinct(), "incidents")
+    seen = keysets.possible_partners(usable_readings(meters).select(*KEY_HOUR, "meter_id"), incidents, KEY_HOUR)
+    suspects = materialize(seen.join(incidents, KEY_HOUR, "left_semi").select(
+        "meter_id", F.col("hour").alias("_hour")).distinct(), "suspects")
+    return keysets.possible_partners(meters.withColumn("_hour", hour_of_day()), suspects, ["meter_id", "_hour"]).drop(
+        "_hour")
+
+
 def trace_flags(flags: DataFrame, readings: DataFrame, k: int = 3) -> DataFrame:
     """For each flagged consumption incident, the ``k`` meters that rose most above their usual reading.
 
@@ -28,8 +56,7 @@ def trace_flags(flags: DataFrame, readings: DataFrame, k: int = 3) -> DataFrame:
     ranked; equal excess shares a rank.  Incidents that no meter explains have no row, and
     repeated flags change nothing.
     """
-    incidents = flags.where(F.col("anomaly_type").isin(*CONSUMPTION_FLAGS)).select(
-        "date", "hour", conform_ward(F.col("village_ward")).alias("village_ward"), "anomaly_type").distinct()
+    incidents = flagged_incidents(flags)
     units = readings.withColumn("units", to_units(F.col("liters_consumed")))
     habit = units.groupBy("meter_id", "hour").agg(F.sum("units").alias("all_units"), F.count("units").alias("days"))
     suspects = units.join(incidents, KEY_HOUR).join(habit, ["meter_id", "hour"]).where(F.col("days") > 1)

@@ -34,6 +34,19 @@ def set_aside(meters: DataFrame) -> DataFrame:
     return meters.withColumn("reason", unusable_reason()).where(F.col("reason").isNotNull())
 
 
+def usable_readings(meters: DataFrame) -> DataFrame:
+    """The stored rows that count, with hour 24 as hour 0 of the next day and names as they are stored."""
+    late = F.col("hour") == 24
+    return meters.where(unusable_reason().isNull()).select(
+        F.when(late, F.date_add("date", 1)).otherwise(F.col("date")).alias("date"), hour_of_day().alias("hour"),
+        "village_ward", "meter_id", "household_id", "liters_consumed")
+
+
+def hour_of_day() -> Column:
+    """The hour that a stored reading counts for: midnight may be written as hour 24."""
+    return F.when(F.col("hour") == 24, F.lit(0)).otherwise(F.col("hour")).cast("bigint")
+
+
 def settle_readings(meters: DataFrame) -> DataFrame:
     """One row per date, hour and meter that has a usable reading.
 
@@ -42,12 +55,9 @@ def settle_readings(meters: DataFrame) -> DataFrame:
     or household, the first name in code point order is taken.  Repeats and row order
     change nothing.
     """
-    late = F.col("hour") == 24
-    usable = meters.where(unusable_reason().isNull()).select(
-        F.when(late, F.date_add("date", 1)).otherwise(F.col("date")).alias("date"),
-        F.when(late, F.lit(0)).otherwise(F.col("hour")).cast("bigint").alias("hour"),
-        blank_to_null(conform_ward(F.col("village_ward"))).alias("village_ward"), "meter_id",
-        blank_to_null(F.col("household_id")).alias("household_id"), "liters_consumed")
+    usable = usable_readings(meters).withColumns({
+        "village_ward": blank_to_null(conform_ward(F.col("village_ward"))),
+        "household_id": blank_to_null(F.col("household_id"))})
     # Nearly every reading is a meter-hour of its own, so combining before the shuffle would only fill memory.
     # Shuffled once by meter and hour of day, the rows serve both steps and later sums over a meter's days.
     usable = usable.repartition("meter_id", "hour")

@@ -142,6 +142,22 @@ def test_repeated_flags_change_no_trace(spark, folder):
                rows(households.trace_flags(t.flags, settled)))
 
 
+def test_a_trace_settles_the_readings_of_suspects_alone(spark):
+    meters = spark.range(60_000).selectExpr(
+        "date_add(date'2025-03-01', int(id % 3)) AS date", "if(id div 3 % 20 = 0, 24, id div 3 % 20) AS hour",
+        "concat(if(id % 2 = 0, 'ward_', 'Ward_'), id div 60 % 100) AS village_ward", "concat('m', id div 60) AS meter_id",
+        "concat('h', id div 60) AS household_id", "double(id % 7) AS liters_consumed")
+    flags = spark.createDataFrame([(D2, 0, "Ward_7", "midnight_flow"), (D2, 5, "ward_8", "meter_spike"),
+                                   (D2, 5, "Ward_9", "pump_dropout"), (None, 5, "Ward_9", "meter_spike")],
+                                  "date date, hour bigint, village_ward string, anomaly_type string")
+    needed = households.readings_to_trace(flags, meters)
+    # Ten meters of each ward on three days, and at most the tenth that can't be told apart where the readings lie.
+    assert 60 <= needed.count() < 6000
+    found = rows(households.trace_flags(flags, readings.settle_readings(needed)))
+    assert {r[2] for r in found} == {"Ward_7", "Ward_8"}
+    assert found == rows(households.trace_flags(flags, readings.settle_readings(meters)))
+
+
 def test_planted_faults_are_labelled_on_exact_litres(spark):
     pumps = spark.createDataFrame([(D1, 8, "Ward_A", "p", 0.004, 0.0), (D1, 9, "Ward_A", "p", 0.0, 0.0)],
                                   "date date, hour bigint, village_ward string, pump_id string, liters_pumped double, "
