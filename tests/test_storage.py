@@ -51,3 +51,15 @@ def test_any_text_survives_csv(spark, tmp_path):
     df = spark.createDataFrame(list(enumerate(texts)), "n bigint, t string")
     csv.write_csv(df, str(tmp_path / "texts"))
     assert sorted(map(tuple, csv.read_csv(spark, str(tmp_path / "texts"), df.schema).collect())) == list(enumerate(texts))
+
+
+def test_device_names_take_little_room_in_each_file(spark, tmp_path):
+    day = spark.range(0, 80_000, 1, 8).selectExpr(
+        "date'2025-03-01' AS date", "id div 10000 AS hour", "'Ward_A' AS village_ward",
+        "format_string('MTR_%010d', id % 10000 * 7919 % 1000003) AS meter_id",
+        "format_string('HH_%010d', id % 10000 * 7919 % 1000003) AS household_id", "1.5D AS liters_consumed")
+    for write in (store.replace_partitioned, store.overwrite_partitions, store.replace_table):
+        target = tmp_path / write.__name__
+        write(day, str(target), schemas.HOUSEHOLD_CONSUMPTION)
+        files = [p.stat().st_size for p in target.rglob("*.parquet")]
+        assert len(files) == 8 and sum(files) < 10 * 80_000, (write.__name__, sum(files))
