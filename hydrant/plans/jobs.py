@@ -37,7 +37,7 @@ def _table_name(kind: feeds.FeedKind) -> str:
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    return materialize(df, "merge")
+    return materialize(df, "merge", store.WRITE_OPTIONS)
 
 
 def load_readings(spark: SparkSession, feed: DataFrame, kind: feeds.FeedKind, target: str,
@@ -62,9 +62,12 @@ def quarantine(spark: SparkSession, feed: DataFrame, kind: feeds.FeedKind, targe
     When ``target`` is given the lines are appended to the quarantine table
     there, one folder per ``batch_id`` written in overwrite mode, so a retried
     batch replaces its own output instead of appending twice.  Counts per
-    reason are logged.  ``checked`` reuses lines already checked by the caller.
+    reason are logged.  ``checked`` reuses lines already checked by the caller, which
+    may hold copies.
     """
-    bad = feeds.rejected_lines(checked if checked is not None else feeds.checked(feed, kind))
+    if checked is None:
+        checked = feeds.checked(feed, kind, distinct_lines=False)
+    bad = feeds.rejected_lines(checked).dropDuplicates(feeds.LINE_KEY)
     if target is not None:
         batch = batch_id or _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         bad.write.mode("overwrite").parquet(f"{target}/batch={batch}")
@@ -87,7 +90,8 @@ def merge_lines(spark: SparkSession, feed: DataFrame, kind: feeds.FeedKind, targ
     """
     schema = _table_schema(kind)
     # Lines are checked once; quarantine and merge both read the checked table.
-    checked = _cut(feeds.checked(feed, kind))
+    # Each of them drops the copies of a line.
+    checked = _cut(feeds.checked(feed, kind, distinct_lines=False))
     quarantine(spark, feed, kind, quarantine_target, batch_id, checked)
     latest = _cut(conform(feeds.latest_per_key(feeds.valid_readings(checked, kind, with_arrival=True), kind), schema))
     key = ["date", "hour", kind.device]

@@ -51,10 +51,22 @@ class ReportStore:
         return self.spark.read.parquet(self.path(name))
 
     def compute(self, days: list[_dt.date] | None = None) -> dict[str, DataFrame]:
-        """The hourly meter summary and the relations that go by day, for ``days`` or for all readings."""
-        hours = materialize(balance.meter_hour_stats(self.readings(feeds.METER, days)), HOURS)
-        days_balance = materialize(balance.balance_from_stats(self.readings(feeds.PUMP, days), hours), "balance")
-        return {HOURS: hours, "v_water_balance": days_balance, "v_midnight_flow": demand.night_from_stats(hours),
+        """The relations that go by day, for ``days`` or for all readings, from the hourly meter summary.
+
+        The summary is stored at once and read back, rather than written here and stored later:
+        nothing compares it with the one before.
+        """
+        hours = balance.meter_hour_stats(self.readings(feeds.METER, days))
+        self.schemas[HOURS] = hours.schema
+        if days is None:
+            store.replace_partitioned(hours, self.path(HOURS))
+            hours = self.relation(HOURS)
+        else:
+            self.replace_days(HOURS, hours)
+            hours = self.relation(HOURS).where(F.col("date").isin(days))
+        days_balance = materialize(balance.balance_from_stats(self.readings(feeds.PUMP, days), hours), "balance",
+                                   store.WRITE_OPTIONS)
+        return {"v_water_balance": days_balance, "v_midnight_flow": demand.night_from_stats(hours),
                 "v_waste_index": balance.waste_index(days_balance)}
 
     def build(self, pumps: DataFrame, meters: DataFrame) -> None:

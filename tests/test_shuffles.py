@@ -66,3 +66,20 @@ def test_only_rows_that_may_be_replaced_are_left_to_the_join(spark):
     assert kept.join(keys, "id").count() == 0
     assert kept.count() + candidates.count() == 100_000
     assert keys.count() <= candidates.count() < 12_000
+
+
+def test_few_rows_without_a_partner_are_left_to_the_join(spark):
+    stored = spark.range(100_000).selectExpr("id", "id % 7 AS device")
+    keys = stored.where("id % 50 = 0")
+    assert 2000 <= keysets.possible_partners(stored, keys, ["id", "device"]).count() < 3500
+
+
+def test_copies_of_a_line_are_merged_and_quarantined_once(spark, meters, tmp_path):
+    store.replace_partitioned(meters, str(tmp_path / "meters"))
+    # Made-up lines: a valid one and one with a bad hour, each landed twice.
+    lines = [("f", n, dt.datetime(2025, 3, 2), "2025-03-01", hour, "Ward_A", "M1", "H1", "3")
+             for n, hour in ((1, "1"), (2, "77"))]
+    feed = spark.createDataFrame(lines + lines, schemas.METER_FEED)
+    merged = jobs.merged_partitions(spark, feed, feeds.METER, str(tmp_path / "meters"), str(tmp_path / "bad"))
+    assert [tuple(r) for r in merged.collect()] == [(DAY, 1, "Ward_A", "M1", "H1", 3.0)]
+    assert [(r.line_no, r.reason) for r in spark.read.parquet(str(tmp_path / "bad")).collect()] == [(2, "bad_hour")]
