@@ -24,6 +24,7 @@ recomputation of a day reflects every line received for it.
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -133,12 +134,13 @@ def _latest_base(spark: SparkSession, layout: StreamLayout, kind: feeds.FeedKind
 
 
 def current_readings(spark: SparkSession, layout: StreamLayout, kind: feeds.FeedKind,
-                     days: DataFrame | None = None) -> DataFrame:
+                     days: list[_dt.date] | None = None) -> DataFrame:
     """The latest valid reading per device-hour (merge on read).
 
     Reads the newest compacted snapshot, if any, plus the batch folders after
-    it (batch partitions are pruned by the filter).  ``days`` (a one-column
-    ``date`` frame) restricts the scan to those date partitions.
+    it (batch partitions are pruned by the filter).  ``days`` restricts the scan to
+    those date partitions.  It is a filter, not a join: a join would deal the readings
+    by date, and most lines of a feed are of one day.
     """
     base, upto = _latest_base(spark, layout, kind)
     raw = _read_batches(spark, layout.readings(kind), _readings_schema(kind))
@@ -146,7 +148,7 @@ def current_readings(spark: SparkSession, layout: StreamLayout, kind: feeds.Feed
     if base is not None:
         raw = base.unionByName(raw)
     if days is not None:
-        raw = raw.join(days, "date", "left_semi")
+        raw = raw.where(F.col("date").isin(days))
     latest = feeds.latest_per_key(raw, kind)
     return latest.select(*kind.table_columns, "received_at")
 
@@ -253,7 +255,7 @@ def hourly_loss_of(pumps: DataFrame, meters: DataFrame) -> DataFrame:
                     from_units(F.col("p_units") - F.col("c_units")).alias("loss"), "p_units", "c_units")
 
 
-def _refresh_hourly_loss(spark: SparkSession, layout: StreamLayout, days: DataFrame) -> None:
+def _refresh_hourly_loss(spark: SparkSession, layout: StreamLayout, days: list[_dt.date]) -> None:
     loss = hourly_loss_of(current_readings(spark, layout, feeds.PUMP, days),
                           current_readings(spark, layout, feeds.METER, days))
     # Whole days: a folder per hour would make hundreds of tiny files in every micro-batch.
@@ -261,7 +263,7 @@ def _refresh_hourly_loss(spark: SparkSession, layout: StreamLayout, days: DataFr
      .partitionBy("date").parquet(layout.derived(HOURLY_LOSS)))
 
 
-def _refresh_night_flow(spark: SparkSession, layout: StreamLayout, days: DataFrame) -> None:
+def _refresh_night_flow(spark: SparkSession, layout: StreamLayout, days: list[_dt.date]) -> None:
     meters = current_readings(spark, layout, feeds.METER, days)
     night = demand.midnight_flow(meters)
     (night.repartition("date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -281,9 +283,11 @@ def _process(spark: SparkSession, layout: StreamLayout, kinds: Sequence[feeds.Fe
         try:
             touched = []
             for kind in kinds:
-                lines = _from_common(batch, kind)
-                # Both writes below read the checked lines; a lost executor recomputes them from the batch.
-                checked = feeds.checked(lines, kind).persist()
+                # A batch may be a few large files; its lines are spread, as checking them takes most of the time.
+                lines = _from_common(batch, kind).repartition(*feeds.LINE_KEY)
+                # Both writes below read the checked lines; a lost executor recomputes them from the batch.  Copies of a
+                # line are dropped when the tables are read, as they may also lie in different batches.
+                checked = feeds.checked(lines, kind, distinct_lines=False).persist()
                 cached.append(checked)
                 bad = feeds.rejected_lines(checked)
                 bad.write.mode("overwrite").parquet(f"{layout.quarantine}/feed={kind.name}/batch={batch_id}")
@@ -299,12 +303,14 @@ def _process(spark: SparkSession, layout: StreamLayout, kinds: Sequence[feeds.Fe
                 for t in touched[1:]:
                     hours = hours.unionByName(t)
                 # The touched hours of one micro-batch are bounded by its calendar span (days x 24).
-                hours = spark.createDataFrame(hours.distinct().collect(), "date date, hour bigint")
-                if HOURLY_LOSS in outputs and hours.count() > 0:
-                    _refresh_hourly_loss(spark, layout, hours.select("date").distinct())
+                hours = hours.distinct().collect()
+                days = sorted({row["date"] for row in hours})
+                if HOURLY_LOSS in outputs and days:
+                    _refresh_hourly_loss(spark, layout, days)
                 if NIGHT_FLOW in outputs:
-                    night_days = hours.where(F.col("hour").between(*demand.NIGHT_HOURS)).select("date").distinct()
-                    if night_days.count() > 0:
+                    first, last = demand.NIGHT_HOURS
+                    night_days = sorted({row["date"] for row in hours if first <= row["hour"] <= last})
+                    if night_days:
                         _refresh_night_flow(spark, layout, night_days)
             if compact_every and (batch_id + 1) % compact_every == 0:
                 for kind in kinds:
