underserved_households: settle readings without repeats where they lie

Symptom: Comparing households shuffled seven times as much as it read: every reading was moved once to find repeats of its meter-hour, and once more to be compared within its ward.
Evidence: On 15.6 million readings (0.08 GB) the step that looks for repeats shuffled 367 of 594 MB, yet only a sixth of the readings were of a meter-day that has any repeated hour.
Fix: A row count and a bit for each hour now tell per meter-day whether an hour repeats. Only readings of such days are shuffled to be settled; a table of key bits, at most 32 MB at any data size, picks them out. Ward names that are already spelled right skip the clean-up.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2216 -> 2041 s, shuffle 7.11 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 2.20 GB, longest task 31 -> 34 s, peak JVM execution memory of a task 1659 -> 2303 MB; at 6 GB of input CPU 15748 -> 10625 s, shuffle 46.20 -> 18.61 GB, spill 21.76 -> 5.70 GB, read 5.00 -> 13.20 GB, longest task 92 -> 76 s, peak JVM execution memory of a task 2920 -> 2919 MB; with hot keys, at 1 GB of input CPU 1785 -> 2268 s, shuffle 6.46 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 2.41 GB, longest task 33 -> 39 s, peak JVM execution memory of a task 1887 -> 2567 MB.

@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hydrant.session import materialize
+
 WORDS = 512  # of 64 bits in a block, which is a row of the table
 BITS_PER_KEY = 16  # in the table; three of them are set
 SHIFTS = (19, 34, 49)  # where the bits of a key stand in its hash, 15 binary digits each
@@ -49,6 +51,14 @@ def possible_partners(rows: DataFrame, keys: DataFrame, columns: list[str]) -> D
     return split_by_bits(rows, columns, key_bits(keys, columns, blocks), blocks)[1]
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """``rows`` that surely have no partner in ``keys``, and those that may have one; both have these ``columns``."""
+    keys = materialize(keys, "keys")
+    blocks = block_count(keys.count())
+    # Written once, as both parts read the bits.
+    return split_by_bits(rows, columns, materialize(key_bits(keys, columns, blocks), "key-bits"), blocks)
+
+
 def split_by_bits(rows: DataFrame, columns: list[str], bits: DataFrame, blocks: int) -> tuple[DataFrame, DataFrame]:
     """``rows`` that surely have no partner, and those that may have one; ``columns`` need the types of the keys."""
     places = [f"_bit{i}" for i in range(len(SHIFTS))]

@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hydrant.functions import keysets
 from hydrant.functions.text import blank_to_null, conform_ward
 
 #: What a stuck meter reports.
 STUCK_LITRES = 99999.99
+#: Ward names that :func:`conform_ward` would keep; most are, and testing once is cheaper than cleaning.
+CONFORMED_WARD = r"^Ward_[A-Z0-9][a-z0-9]*$"
 
 
 def unusable_reason() -> Column:
@@ -47,6 +50,18 @@ def hour_of_day() -> Column:
     return F.when(F.col("hour") == 24, F.lit(0)).otherwise(F.col("hour")).cast("bigint")
 
 
+def split_by_repeats(meters: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The readings that are surely alone in their meter-hour, and those that may share it with others.
+
+    A meter's day has no repeat when it has as many different hours as rows.  Counting that moves
+    one short row for each meter-day instead of its readings.
+    """
+    days = meters.groupBy("meter_id", "date").agg(
+        F.count(F.lit(1)).alias("rows"), F.expr("bit_or(shiftleft(1L, int(pmod(hour, 64))))").alias("hours"))
+    repeated = days.where(F.coalesce(F.bit_count("hours"), F.lit(0)) < F.col("rows")).select("meter_id", "date")
+    return keysets.split_by_keys(meters, repeated, ["meter_id", "date"])
+
+
 def settle_readings(meters: DataFrame) -> DataFrame:
     """One row per date, hour and meter that has a usable reading.
 
@@ -55,18 +70,21 @@ def settle_readings(meters: DataFrame) -> DataFrame:
     or household, the first name in code point order is taken.  Repeats and row order
     change nothing.
     """
-    usable = usable_readings(meters).withColumns({
-        "village_ward": blank_to_null(conform_ward(F.col("village_ward"))),
-        "household_id": blank_to_null(F.col("household_id"))})
-    # Nearly every reading is a meter-hour of its own, so combining before the shuffle would only fill memory.
-    # Shuffled once by meter and hour of day, the rows serve both steps and later sums over a meter's days.
-    usable = usable.repartition("meter_id", "hour")
-    values = usable.groupBy("date", "hour", "meter_id", "liters_consumed").agg(
+    ward = F.col("village_ward")
+    names = {"village_ward": F.when(ward.rlike(CONFORMED_WARD), ward).otherwise(blank_to_null(conform_ward(ward))),
+             "household_id": blank_to_null(F.col("household_id"))}
+    single, shared = (part.withColumns(names) for part in split_by_repeats(usable_readings(meters)))
+    # Nearly every reading is settled as it is.  Of the others, most are a meter-hour of their own too, so
+    # combining before the shuffle would only fill memory; shuffled once, the rows serve both steps.
+    values = shared.repartition("meter_id", "hour").groupBy("date", "hour", "meter_id", "liters_consumed").agg(
         F.min("village_ward").alias("village_ward"), F.min("household_id").alias("household_id"))
-    return values.groupBy("date", "hour", "meter_id").agg(
+    settled = values.groupBy("date", "hour", "meter_id").agg(
         F.min("village_ward").alias("village_ward"), F.min("household_id").alias("household_id"),
-        F.max("liters_consumed").alias("liters_consumed"), F.count(F.lit(1)).alias("distinct_values"),
-    ).select("date", "hour", "village_ward", "meter_id", "household_id", "liters_consumed", "distinct_values")
+        F.max("liters_consumed").alias("liters_consumed"), F.count(F.lit(1)).alias("distinct_values"))
+    # abs: a stored -0.0 is 0.0, as it is among compared values.
+    return single.withColumns({"liters_consumed": F.abs("liters_consumed"), "distinct_values": F.lit(1).cast("bigint")}
+                              ).unionByName(settled).select(
+        "date", "hour", "village_ward", "meter_id", "household_id", "liters_consumed", "distinct_values")
 
 
 def settle_pump_readings(pumps: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from hydrant import schemas
 from hydrant.functions import keysets
@@ -32,6 +33,15 @@ def test_readings_are_settled_in_one_shuffle(meters):
     assert shuffles(readings.settle_readings(meters)) == 1
 
 
+def test_only_days_with_a_repeated_hour_are_shuffled_to_be_settled(spark):
+    day = spark.range(24).selectExpr("DATE'2025-03-01' AS date", "id AS hour", "'Ward_A' AS village_ward")
+    meters = day.crossJoin(spark.range(500).selectExpr("'M' || id AS meter_id", "'H' || id AS household_id"))
+    meters = meters.withColumn("liters_consumed", F.lit(2.0))
+    single, shared = readings.split_by_repeats(meters.union(meters.where("meter_id = 'M7' AND hour = 3")))
+    assert shuffles(single) == 0 and single.where("meter_id = 'M7'").isEmpty()
+    assert 25 <= shared.count() < 1000 and single.count() + shared.count() == 12_001
+
+
 def test_quality_counts_shuffle_rows_once_and_then_wards(meters):
     assert shuffles(quality.reading_quality(meters)) == 2
 

@@ -125,6 +125,17 @@ def test_every_reading_is_settled_or_set_aside(spark):
                                   "bad_liters", "missing_liters", "bad_liters", "stuck_meter"])
 
 
+def test_readings_without_a_repeat_are_settled_like_the_others(spark):
+    raw = [(D1, 24, "ward_north ", "m", "h ", 1.5), (D2, 1, " ", "m", " ", 2.0), (D2, 2, None, "m", None, -0.0),
+           (D2, 3, "Ward_\uff21", "m", "h", 0.004), (D2, 4, "Tank 3", "m", "h", 3.0), (D2, 5, "Ward_AB", "m", "h", 3.0)]
+    once = rows(readings.settle_readings(spark.createDataFrame(raw, METERS)))
+    twice = rows(readings.settle_readings(spark.createDataFrame(raw + raw, METERS)))
+    assert sorted(once, key=str) == sorted(twice, key=str)
+    assert sorted((r[1], r[2], r[4], str(r[5])) for r in once) == [
+        (0, "Ward_North", "h", "1.5"), (1, None, None, "2.0"), (2, None, None, "0.0"), (3, "Ward_A", "h", "0.004"),
+        (4, "Tank 3", "h", "3.0"), (5, "Ward_Ab", "h", "3.0")]
+
+
 def test_household_totals_and_planned_volume_are_kept(spark, folder):
     totals = runs.underserved_households(spark, folder).groupBy("village_ward").agg(
         F.sum("liters_consumed"), F.sum("ward_liters")).collect()
