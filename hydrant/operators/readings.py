@@ -50,16 +50,16 @@ def hour_of_day() -> Column:
     return F.when(F.col("hour") == 24, F.lit(0)).otherwise(F.col("hour")).cast("bigint")
 
 
-def split_by_repeats(meters: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The readings that are surely alone in their meter-hour, and those that may share it with others.
+def split_by_repeats(rows: DataFrame, device: str = "meter_id") -> tuple[DataFrame, DataFrame]:
+    """The readings that are surely alone in their device's hour, and those that may share it with others.
 
-    A meter's day has no repeat when it has as many different hours as rows.  Counting that moves
-    one short row for each meter-day instead of its readings.
+    A device's day has no repeat when it has as many different hours as rows.  Counting that moves
+    one short row for each device and day instead of its readings.
     """
-    days = meters.groupBy("meter_id", "date").agg(
+    days = rows.groupBy(device, "date").agg(
         F.count(F.lit(1)).alias("rows"), F.expr("bit_or(shiftleft(1L, int(pmod(hour, 64))))").alias("hours"))
-    repeated = days.where(F.coalesce(F.bit_count("hours"), F.lit(0)) < F.col("rows")).select("meter_id", "date")
-    return keysets.split_by_keys(meters, repeated, ["meter_id", "date"])
+    repeated = days.where(F.coalesce(F.bit_count("hours"), F.lit(0)) < F.col("rows")).select(device, "date")
+    return keysets.split_by_keys(rows, repeated, [device, "date"])
 
 
 def settle_readings(meters: DataFrame) -> DataFrame:
@@ -90,7 +90,8 @@ def settle_readings(meters: DataFrame) -> DataFrame:
 def settle_pump_readings(pumps: DataFrame) -> DataFrame:
     """Usable pump readings under conformed ward names, exact repeats once; rows without a ward are left out."""
     litres = F.col("liters_pumped")
-    return pumps.distinct().where(
-        F.col("date").isNotNull() & F.col("hour").between(0, 23) & (litres >= 0) & (litres < F.lit(float("inf"))),
-    ).withColumn("village_ward", blank_to_null(conform_ward(F.col("village_ward")))).where(
-        F.col("village_ward").isNotNull())
+    single, shared = split_by_repeats(pumps.where(
+        F.col("date").isNotNull() & F.col("hour").between(0, 23) & (litres >= 0) & (litres < F.lit(float("inf")))),
+        "pump_id")
+    return single.unionByName(shared.distinct()).withColumn(
+        "village_ward", blank_to_null(conform_ward(F.col("village_ward")))).where(F.col("village_ward").isNotNull())

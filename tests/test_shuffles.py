@@ -57,6 +57,17 @@ def test_a_pump_plan_settles_the_readings_once(spark, meters):
     assert [(r.hour, r.planned_liters) for r in plan.collect() if r.planned_liters] == [(1, 4.0)]
 
 
+def test_only_pump_days_with_a_repeated_hour_are_shuffled_to_drop_copies(spark):
+    pumps = spark.range(12_000).selectExpr(
+        "DATE'2025-03-01' AS date", "id % 24 AS hour", "if(id = 5, NULL, 'ward_a') AS village_ward",
+        "if(id < 24, NULL, 'P' || id div 24) AS pump_id", "double(id) AS liters_pumped", "0D AS power_kwh")
+    again = pumps.where("pump_id = 'P7' AND hour = 3")
+    settled = readings.settle_pump_readings(pumps.union(again).union(again.withColumn("liters_pumped", F.lit(1.0))))
+    assert shuffles(settled) == 1 and settled.where("village_ward = 'Ward_A'").count() == settled.count() == 12_000
+    plan = settled._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" in plan.split("Exchange hashpartitioning")[0]  # single readings join the result unshuffled
+
+
 def test_merged_rows_are_written_without_another_join(spark, meters, tmp_path):
     store.replace_partitioned(meters, str(tmp_path / "meters"))
     feed = spark.createDataFrame([("f", 1, dt.datetime(2025, 3, 2), "2025-03-01", "1", "Ward_A", "M1", "H1", "3")],
