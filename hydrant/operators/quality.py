reading_quality_report: look for copies only on days with a repeated hour

Symptom: Counting dirty readings per ward shuffled over four times as much as it read, all six columns of every reading.
Evidence: On 15.6 million readings (0.08 GB) one shuffle moved 369 MB, only to find copies and re-sent values. A sixth of the readings were of a meter-day with any repeated hour; the other counts need no shuffle of readings.
Fix: Missing, NaN and negative litres and bad hours are summed per ward where the rows lie. Only readings of meter-days with a repeated hour are shuffled to count copies and conflicting values.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 970 -> 569 s, shuffle 4.19 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 1.41 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 2081 -> 1376 MB; at 6 GB of input CPU 8364 -> 2360 s, shuffle 25.24 -> 5.77 GB, spill 97.41 -> 0.00 GB, read 5.00 -> 8.46 GB, longest task 44 -> 10 s, peak JVM execution memory of a task 4061 -> 1108 MB; with hot keys, at 1 GB of input CPU 816 -> 658 s, shuffle 4.05 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 1.59 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 1846 -> 1611 MB.

@@ -9,6 +9,7 @@ from hydrant.functions.exact import nan_to_null, round_ratio, to_units
 from hydrant.functions.grid import hourly_grid
 from hydrant.functions.text import conform_ward
 from hydrant.operators.balance import meter_hours
+from hydrant.operators.readings import split_by_repeats
 from hydrant.session import materialize
 from hydrant.schemas import HOUSEHOLD_CONSUMPTION, KEY_HOUR
 
@@ -30,34 +31,33 @@ def dedup_readings(meters: DataFrame) -> DataFrame:
 def reading_quality(meters: DataFrame) -> DataFrame:
     """Per ward: rows, NULL / NaN / negative litres, bad hours, extra copies and conflicting re-sends.
 
-    Rows are reduced to distinct rows with their copy count, those to meter-hours,
-    and those to wards.  The table is read once and its rows are shuffled once, by
-    the key of the meter-hours.
+    Marks of single rows are counted where the rows lie.  Copies and re-sends share a
+    meter-hour, so only readings of meter-days with a repeated hour are shuffled to find
+    them, once, by the key of the meter-hours.
     """
-    litres, copies = F.col("liters_consumed"), F.col("copies")
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, copies).otherwise(0))
-
-    rows = meters.repartition("village_ward", "date", "hour", "meter_id").groupBy(*METER_COLUMNS).agg(
-        F.count(F.lit(1)).alias("copies"))
-    meter_hours = rows.groupBy("village_ward", "date", "hour", "meter_id").agg(
-        F.sum(copies).alias("rows"),
-        rows_where(litres.isNull()).alias("null_liters"),
-        rows_where(F.isnan(litres)).alias("nan_liters"),
-        rows_where(nan_to_null(litres) < 0).alias("negative_liters"),
-        rows_where(~F.col("hour").between(0, 23) | F.col("hour").isNull()).alias("bad_hour"),
-        F.sum(copies - 1).alias("extra_copies"),
-        # At least two values: the extremes differ, or some are missing and some are not.
-        (F.coalesce(F.min(litres) != F.max(litres), F.lit(False))
-         | (F.count(litres).between(1, F.count(F.lit(1)) - 1))).alias("differ"),
-    )
-    keyed = F.col("date").isNotNull() & F.col("hour").isNotNull() & F.col("meter_id").isNotNull()
-    return meter_hours.groupBy("village_ward").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in
-          ("rows", "null_liters", "nan_liters", "negative_liters", "bad_hour", "extra_copies")],
-        F.count_if(keyed & F.col("differ")).cast("bigint").alias("conflicting_meter_hours"),
-    )
+    litres, hour, copies = F.col("liters_consumed"), F.col("hour"), F.col("copies")
+
+    def mark(condition: Column) -> Column:
+        return F.when(condition, 1).otherwise(0)
+
+    marks = meters.select(
+        "village_ward", F.lit(1).alias("rows"), mark(litres.isNull()).alias("null_liters"),
+        mark(F.isnan(litres)).alias("nan_liters"), mark(nan_to_null(litres) < 0).alias("negative_liters"),
+        mark(~hour.between(0, 23) | hour.isNull()).alias("bad_hour"),
+        F.lit(0).alias("extra_copies"), F.lit(0).alias("conflicting_meter_hours"))
+    _, shared = split_by_repeats(meters)
+    key = ["village_ward", "date", "hour", "meter_id"]
+    distinct = shared.repartition(*key).groupBy(*METER_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    # At least two values: the extremes differ, or some are missing and some are not.
+    differ = (F.coalesce(F.min(litres) != F.max(litres), F.lit(False))
+              | F.count(litres).between(1, F.count(F.lit(1)) - 1))
+    keyed = F.col("date").isNotNull() & hour.isNotNull() & F.col("meter_id").isNotNull()
+    repeats = distinct.groupBy(*key).agg(
+        F.sum(copies - 1).alias("extra_copies"), differ.alias("differ")).select(
+        "village_ward", "extra_copies", mark(keyed & F.col("differ")).alias("conflicting_meter_hours"))
+    # Every ward has marks, so no sum is NULL.
+    return marks.unionByName(repeats, allowMissingColumns=True).groupBy("village_ward").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in marks.columns[1:]])
 
 
 def grid_gaps(pumps: DataFrame) -> DataFrame:

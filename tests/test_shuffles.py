@@ -46,6 +46,19 @@ def test_quality_counts_shuffle_rows_once_and_then_wards(meters):
     assert shuffles(quality.reading_quality(meters)) == 2
 
 
+def test_quality_counts_shuffle_only_days_with_a_repeated_hour(spark):
+    # Made up for the test: missing keys, bad hours and values, a copy and a re-sent value.
+    raw = [(DAY, 1, "A", "M1", "H", None), (DAY, 2, "A", "M1", "H", float("nan")), (DAY, 3, "A", "M1", "H", -1.0),
+           (DAY, 99, "A", "M1", "H", 1.0), (DAY, None, "A", "M2", "H", 1.0), (DAY, None, "A", "M2", "H", 2.0),
+           (None, 1, "A", None, None, 1.0), (None, 1, "A", None, None, 1.0), (DAY, 1, None, "M3", "H", 0.0),
+           (DAY, 1, None, "M3", "H", -0.0), (DAY, 1, None, "M3", "H", None), (DAY, 65, "B", "M4", "H", 1.0),
+           (DAY, 1, "B", "M4", "H", 2.0)]
+    report = quality.reading_quality(spark.createDataFrame(raw, schemas.HOUSEHOLD_CONSUMPTION))
+    assert {tuple(r) for r in report.collect()} == {
+        ("A", 8, 1, 1, 1, 3, 1, 0), (None, 3, 1, 0, 0, 0, 1, 1), ("B", 2, 0, 0, 0, 1, 0, 0)}
+    assert "LeftSemi" in report._jdf.queryExecution().executedPlan().toString()
+
+
 def test_households_are_compared_in_one_shuffle_by_day_and_one_in_all(meters):
     assert shuffles(households.compare_households(readings.settle_readings(meters))) == 3
 
